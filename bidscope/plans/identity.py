@@ -12,6 +12,7 @@ from bidscope.functions.ids import id_columns
 from bidscope.operators import identity as I
 from bidscope.plans import common
 from bidscope.plans.profiling import TAG_COLUMNS
+from bidscope.plans.sql_parts import USER_IDS_SQL
 from bidscope.session import param
 
 
@@ -58,3 +59,9 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     n = int(param(spark, "identity.preview", "20"))
     return I.profile_preview(unified_profiles(spark, data_dir), n)
+
+
+IDENTITY_EDGES_SQL = (
+    f"SELECT DISTINCT src, dst FROM (SELECT ids[1] AS src, unnest(ids) AS dst FROM "
+    f"(SELECT {USER_IDS_SQL} AS ids FROM bid_log) WHERE len(ids) > 0)"
+)

@@ -15,6 +15,7 @@ from bidscope.functions.ids import id_columns
 from bidscope.functions.ids import primary_user_id as primary_id_col
 from bidscope.operators.tags import app_name_backfill as backfill
 from bidscope.plans import common
+from bidscope.plans.sql_parts import APP_DICT_SQL, HAS_ID_SQL, USER_IDS_SQL, not_blank_sql
 from bidscope.schema import LOG_SCHEMA
 from bidscope.session import fresh_path
 from bidscope.sinks.files import lookup_publish, parquet_sink as write_parquet, quarantine_sink
@@ -107,3 +108,16 @@ def primary_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     log = common.log(spark, data_dir, ["sessionid", "uuid", *id_columns()])
     return log.select("sessionid", "uuid", all_ids_col().alias("user_ids"))
+
+
+HAS_DEVICE_ID_SQL = f"SELECT sessionid, uuid FROM bid_log WHERE {HAS_ID_SQL}"
+
+PRIMARY_USER_ID_SQL = f"SELECT sessionid, uuid, {USER_IDS_SQL}[1] AS user_id FROM bid_log"
+
+ALL_USER_IDS_SQL = f"SELECT sessionid, uuid, {USER_IDS_SQL} AS user_ids FROM bid_log"
+
+APP_NAME_BACKFILL_SQL = (
+    f"SELECT l.sessionid, l.uuid, l.appid, CASE WHEN {not_blank_sql('l.appname')} THEN l.appname "
+    f"WHEN {not_blank_sql('d.appname')} THEN d.appname ELSE '' END AS appname "
+    f"FROM bid_log l LEFT JOIN ({APP_DICT_SQL}) d ON l.appid = d.appid"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidscope.operators import geo as G
 from bidscope.operators import poi as P
 from bidscope.plans import common
+from bidscope.plans.sql_parts import IN_BOX_SQL, LAT_SQL, LON_SQL, cells_sql
 from bidscope.schema import GEO_CACHE_SCHEMA
 from bidscope.session import fresh_path
 from bidscope.sinks.files import read_latest, write_version
@@ -71,3 +72,14 @@ def poi_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.poi_type_counts(poi_explode(spark, data_dir))
+
+
+GEO_BBOX_FILTER_SQL = (
+    f"SELECT sessionid, uuid, long, lat, {LON_SQL} AS lon_value, {LAT_SQL} AS lat_value FROM bid_log WHERE {IN_BOX_SQL}"
+)
+
+GEO_CELLS_SQL = cells_sql("bid_log", "sessionid, uuid, long, lat")
+
+GEO_CACHE_LOOKUP_SQL = (
+    f"SELECT c.sessionid, c.uuid, c.geohash, g.areas FROM ({GEO_CELLS_SQL}) c LEFT JOIN geo_cache g ON c.geohash = g.geohash"
+)

@@ -18,6 +18,7 @@ from bidscope.operators import estimates as E
 from bidscope.operators import profiles as Pr
 from bidscope.operators.tags import CustomFamily, Lookups, tag_stream
 from bidscope.plans import common
+from bidscope.plans.sql_parts import HAS_ID_SQL, tag_rows_sql
 from bidscope.session import fresh_path, param
 from bidscope.sinks.profile_store import import_profiles, read_store, upsert_day
 from bidscope.sources.tables import read_table
@@ -48,6 +49,14 @@ TOP_KEYWORDS_SQL = r"""
   FROM counted ORDER BY ct DESC, keyword LIMIT 100"""
 
 
+TAG_ALL_SQL = f"SELECT sessionid, tag, CAST(1 AS BIGINT) AS weight FROM ({tag_rows_sql('bid_log', 'sessionid')})"
+
+SESSION_PROFILES_SQL = (
+    "SELECT sessionid AS key, tag, CAST(COUNT(*) AS BIGINT) AS weight FROM ("
+    f"{tag_rows_sql(f'(SELECT * FROM bid_log WHERE {HAS_ID_SQL})', 'sessionid')}) GROUP BY sessionid, tag"
+)
+
+
 def _tag_log(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     return common.log(spark, data_dir, [*TAG_COLUMNS, *extra])
 

@@ -184,3 +184,37 @@ def exposure_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bid_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.bid_measures(common.log(spark, data_dir, ["sessionid", "uuid", *FUNNEL_INPUT_COLUMNS]))
+
+
+_WIN_FLAG = f"CASE WHEN {_WIN} THEN 1 ELSE 0 END"
+
+REQUEST_FLAGS_SQL = (
+    "SELECT sessionid, uuid, CASE WHEN requestmode = 1 THEN 1 ELSE 0 END AS raw_requests, "
+    "CASE WHEN requestmode = 1 AND processnode IN (2, 3) THEN 1 ELSE 0 END AS valid_requests, "
+    "CASE WHEN requestmode = 1 AND processnode = 3 THEN 1 ELSE 0 END AS ad_requests FROM bid_log"
+)
+
+EXPOSURE_FLAGS_SQL = (
+    "SELECT sessionid, uuid, CASE WHEN iseffective = 1 AND requestmode = 2 THEN 1 ELSE 0 END AS impressions, "
+    "CASE WHEN iseffective = 1 AND requestmode = 3 THEN 1 ELSE 0 END AS clicks FROM bid_log"
+)
+
+BID_MEASURES_SQL = (
+    "SELECT sessionid, uuid, CASE WHEN iseffective = 1 AND isbilling = 1 THEN 1 ELSE 0 END "
+    "+ CASE WHEN iseffective = 1 AND isbid = 1 THEN 1 ELSE 0 END AS bids, "
+    f"{_WIN_FLAG} AS wins, CASE WHEN {_WIN} THEN winprice / 1000.0 ELSE 0 END AS spend, "
+    f"CASE WHEN {_WIN} THEN adpayment / 1000.0 ELSE 0 END AS cost FROM bid_log"
+)
+
+FUNNEL_FLAGS_SQL = (
+    "SELECT sessionid, uuid, provincename, cityname, "
+    "CASE WHEN requestmode = 1 AND processnode >= 1 THEN 1 ELSE 0 END AS raw_requests, "
+    "CASE WHEN requestmode = 1 AND processnode >= 2 THEN 1 ELSE 0 END AS valid_requests, "
+    "CASE WHEN requestmode = 1 AND processnode = 3 THEN 1 ELSE 0 END AS ad_requests, "
+    "CASE WHEN iseffective = 1 THEN 1 ELSE 0 END AS bids, "
+    f"{_WIN_FLAG} AS wins, "
+    "CASE WHEN iseffective = 1 AND requestmode = 2 THEN 1 ELSE 0 END AS impressions, "
+    "CASE WHEN iseffective = 1 AND requestmode = 3 THEN 1 ELSE 0 END AS clicks, "
+    f"CASE WHEN {_WIN} THEN winprice ELSE 0 END AS spend, CASE WHEN {_WIN} THEN adpayment ELSE 0 END AS cost "
+    "FROM bid_log"
+)
