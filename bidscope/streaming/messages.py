@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bidscope.functions.funnel import aggregate_measures
@@ -27,6 +28,9 @@ TOPICS = ("ad-log", "ad-log.retry")
 BATCH_INTERVAL = "3 seconds"
 RECORDS_PER_SECOND_PER_PARTITION = 100
 
+# Ledger snapshots also record which rows this consumer has advanced itself.
+_TRACKED_LEDGER = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("consumed", T.BooleanType())])
+
 
 @dataclass
 class MessageSource:
@@ -100,8 +104,22 @@ def ledger_update(batch: DataFrame, group_id: str) -> DataFrame:
 
 
 def merge_ledger(previous: DataFrame, update: DataFrame) -> DataFrame:
+    """Apply a batch's next offsets to the ledger.
+
+    ``previous`` carries a ``consumed`` flag: True for rows this consumer has
+    already advanced. Such rows only move forward (a later batch may hold
+    smaller offsets of a partition, as file replays can), while rows carried
+    over from the stored ledger are replaced by what was actually consumed.
+    """
     keys = ["group_id", "topic", "partition"]
-    return previous.join(update.select(*keys), keys, "left_anti").unionByName(update)
+    prev = previous.select(*keys, F.col("until_offset").alias("_prev"), F.col("consumed").alias("_seen"))
+    advanced = update.join(prev, keys, "left").select(
+        *keys,
+        F.when(F.coalesce(F.col("_seen"), F.lit(False)), F.greatest("until_offset", "_prev"))
+        .otherwise(F.col("until_offset")).alias("until_offset"),
+        F.lit(True).alias("consumed"),
+    )
+    return previous.join(update.select(*keys), keys, "left_anti").unionByName(advanced)
 
 
 class LedgeredWriter:
@@ -122,12 +140,14 @@ class LedgeredWriter:
         self._have_versions = False
 
     def current_ledger(self) -> DataFrame:
+        """The latest snapshot with its ``consumed`` flags, or the stored ledger before the first batch."""
         if self._have_versions or path_exists(self.spark, self.ledger_path):
             self._have_versions = True
-            return read_latest(self.spark, self.ledger_path, LEDGER_SCHEMA)
-        if self.initial_ledger is not None:
-            return self.initial_ledger.select(*[f.name for f in LEDGER_SCHEMA.fields])
-        return self.spark.createDataFrame([], LEDGER_SCHEMA)
+            return read_latest(self.spark, self.ledger_path, _TRACKED_LEDGER)
+        names = [f.name for f in LEDGER_SCHEMA.fields]
+        initial = self.initial_ledger.select(*names) if self.initial_ledger is not None \
+            else self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return initial.withColumn("consumed", F.lit(False))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.transform(batch).write.mode("overwrite").parquet(f"{self.output_path}/batch={batch_id}")
