@@ -3,9 +3,11 @@
 A geohash of precision p interleaves the bits of longitude and latitude,
 longitude first, and reads the result in 5-bit groups through a base-32
 alphabet. With b = 5p bits, longitude gets ceil(b / 2) bits and latitude
-floor(b / 2). Each coordinate is scaled to an integer grid index, the two
-indexes are bit-interleaved with the usual "spread bits" masks, and the 5-bit
-groups are looked up in the alphabet with substr.
+floor(b / 2). Each coordinate is scaled to an integer grid index; bit j of
+the code (counting from the most significant) is bit j / 2 of the longitude
+index when j is even and bit (j - 1) / 2 of the latitude index when j is odd.
+Every character is built from its five bits directly, so the expression grows
+linearly with the precision and stays inside generated code.
 """
 
 from __future__ import annotations
@@ -16,15 +18,6 @@ from pyspark.sql import functions as F
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
-# Masks that spread the low 32 bits of a value onto the even bit positions.
-_SPREAD = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
-
 
 def _grid(value: Column, low: float, span: float, bits: int) -> Column:
     cells = 1 << bits
@@ -32,10 +25,8 @@ def _grid(value: Column, low: float, span: float, bits: int) -> Column:
     return F.greatest(F.lit(0).cast("long"), F.least(idx, F.lit(cells - 1).cast("long")))
 
 
-def _spread(v: Column) -> Column:
-    for shift, mask in _SPREAD:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
+def _bit(v: Column, index_from_top: int, width: int) -> Column:
+    return F.shiftright(v, width - 1 - index_from_top).bitwiseAND(F.lit(1))
 
 
 def geohash(lon: Column, lat: Column, precision: int = 9) -> Column:
@@ -47,14 +38,13 @@ def geohash(lon: Column, lat: Column, precision: int = 9) -> Column:
     lat_bits = bits // 2
     x = _grid(lon, -180.0, 360.0, lon_bits)
     y = _grid(lat, -90.0, 180.0, lat_bits)
-    # The last bit of the code is a longitude bit when the bit count is odd,
-    # a latitude bit when it is even.
-    if bits % 2 == 1:
-        code = _spread(x).bitwiseOR(F.shiftleft(_spread(y), 1))
-    else:
-        code = _spread(y).bitwiseOR(F.shiftleft(_spread(x), 1))
     chars = []
     for k in range(precision):
-        group = F.shiftright(code, bits - 5 * (k + 1)).bitwiseAND(F.lit(31))
+        group = None
+        for t in range(5):
+            j = 5 * k + t
+            b = _bit(x, j // 2, lon_bits) if j % 2 == 0 else _bit(y, j // 2, lat_bits)
+            term = F.shiftleft(b, 4 - t)
+            group = term if group is None else group.bitwiseOR(term)
         chars.append(F.substr(F.lit(GEOHASH_ALPHABET), (group + 1).cast("int"), F.lit(1)))
     return F.concat(*chars)

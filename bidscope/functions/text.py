@@ -17,9 +17,13 @@ _NOT_SPACE = r"[^\t\n\x0B\f\r\x1C-\x1F\p{Z}\x{85}]"
 # Grammar of a decimal floating-point literal as the JVM parses it after
 # trimming control characters and spaces: optional sign, then NaN, Infinity or
 # digits with an optional fraction, exponent and type suffix.
-_JVM_DOUBLE = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+_JVM_DOUBLE = (
+    r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
+)
 _JVM_INT = r"^[+-]?[0-9]+$"
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters the JVM trims around a number: controls and the space.
+_CONTROL_AND_SPACE = "".join(chr(i) for i in range(33))
 
 
 def col_of(c: Column | str) -> Column:
@@ -64,15 +68,10 @@ def parse_int(c: Column | str) -> Column:
 def parse_double(c: Column | str) -> Column:
     """Text to a double the way the JVM's double parser reads it; anything else is 0.0.
 
-    Leading and trailing spaces and control characters are ignored; NaN and
-    Infinity are accepted, but forms such as "inf" or "nan" are not numbers.
+    Leading and trailing spaces and control characters are ignored. The text
+    must match the JVM's literal grammar (so "inf" or "nan" are not numbers,
+    while NaN, Infinity and a trailing type suffix are); Spark's cast then
+    reads every form that grammar allows.
     """
-    c = F.regexp_replace(col_of(c), _EDGE_CONTROL, "")
-    numeric = F.regexp_replace(c, "[fFdD]$", "")
-    value = (
-        F.when(c.rlike(r"^[+-]?NaN$"), F.lit(float("nan")))
-        .when(c.rlike(r"^\+?Infinity$"), F.lit(float("inf")))
-        .when(c == F.lit("-Infinity"), F.lit(float("-inf")))
-        .when(c.rlike(_JVM_DOUBLE), numeric.try_cast("double"))
-    )
-    return F.coalesce(value, F.lit(0.0))
+    trimmed = F.btrim(col_of(c), F.lit(_CONTROL_AND_SPACE))
+    return F.coalesce(F.when(trimmed.rlike(_JVM_DOUBLE), trimmed.try_cast("double")), F.lit(0.0))

@@ -23,10 +23,15 @@ GEOHASH_PRECISION = 9
 def located(log: DataFrame, box: tuple[float, float, float, float] = CHINA_BOX) -> DataFrame:
     """Rows whose coordinates parse inside the box, with ``lon_value`` and ``lat_value`` added."""
     lon_min, lon_max, lat_min, lat_max = box
+    point = F.struct(parse_double("long").alias("lon"), parse_double("lat").alias("lat"))
+    # The test runs inside a lambda over the parsed point, so each coordinate is
+    # parsed once for the filter instead of once per bound.
+    in_box = F.exists(F.array(point), lambda p: p.getField("lon").between(lon_min, lon_max)
+                      & p.getField("lat").between(lat_min, lat_max))
     return (
-        log.withColumn("lon_value", parse_double("long"))
+        log.where(in_box)
+        .withColumn("lon_value", parse_double("long"))
         .withColumn("lat_value", parse_double("lat"))
-        .where(F.col("lon_value").between(lon_min, lon_max) & F.col("lat_value").between(lat_min, lat_max))
     )
 
 

@@ -59,8 +59,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest id of the node's neighbourhood."""
     both = _both_ways(edges)
     mins = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    # Repeated edges are removed by the small-star step that always follows.
     return both.where(F.col("dst") > F.col("src")).join(mins, "src") \
-        .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct()
+        .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -81,13 +82,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    current_count = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        # Converged when a full round leaves the edge set unchanged.
-        if nxt.count() == current.count() and nxt.exceptAll(current).isEmpty():
-            current = nxt
+        nxt_count = nxt.count()
+        # Converged when a full round leaves the (distinct) edge set unchanged.
+        done = nxt_count == current_count and nxt.join(current, ["src", "dst"], "left_anti").isEmpty()
+        current, current_count = nxt, nxt_count
+        if done:
             break
-        current = nxt
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = _both_ways(current).groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("component")) \
