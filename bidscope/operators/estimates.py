@@ -1,8 +1,11 @@
-"""Approximate and ranked summaries of the log: distinct devices, price quantiles, top keywords.
-
-The estimates are mergeable sketches computed by Spark's own aggregates
-(HyperLogLog++ and the Greenwald-Khanna quantile summary), so they are
-partially aggregated per task and never gather a group's rows in one place.
+"""Estimated and ranked summaries of the log: distinct devices, price quantiles, top keywords.
+
+Quantiles use Spark's Greenwald-Khanna summary, a mergeable sketch that is
+partially aggregated per task. Distinct devices are counted from the distinct
+(app, device) pairs by default: HyperLogLog++ in Spark keeps dense registers
+per group (about 12 KB per app per task at 1% error) and, on small groups, a
+single register collision already moves the count by more than 5%; the
+pair count is exact and shuffles only distinct pairs, spread by both keys.
 """
 
 from __future__ import annotations
@@ -13,17 +16,21 @@ from pyspark.sql import functions as F
 from bidscope.functions.ids import primary_user_id
 from bidscope.operators.tags import keyword_pieces
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps
-# estimates well inside a 5% error.
-DISTINCT_RSD = 0.01
 # Quantile-summary accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_devices_by_app(log: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(appid, devices): estimated distinct primary device ids per app."""
+def approx_distinct_devices_by_app(log: DataFrame, rsd: float | None = None) -> DataFrame:
+    """(appid, devices): distinct primary device ids per app.
+
+    With ``rsd`` the count is a HyperLogLog++ estimate of that relative
+    standard deviation; without it, the exact count of distinct pairs.
+    """
     ids = log.select("appid", primary_user_id().alias("_uid")).where(F.col("_uid").isNotNull())
-    return ids.groupBy("appid").agg(F.approx_count_distinct("_uid", rsd).cast("double").alias("devices"))
+    if rsd is not None:
+        return ids.groupBy("appid").agg(F.approx_count_distinct("_uid", rsd).cast("double").alias("devices"))
+    pairs = ids.distinct()
+    return pairs.groupBy("appid").agg(F.count(F.lit(1)).cast("double").alias("devices"))
 
 
 def approx_winprice_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidscope.plans import identity, ingest, places, profiling, reports
+from bidscope.plans import estimates, identity, ingest, places, profiling, reports
 from conftest import assert_same
 
 CASES = [
@@ -28,6 +28,7 @@ CASES = [
     (profiling.profile_window_sum, profiling.PROFILE_WINDOW_SUM_SQL),
     (profiling.top_keywords, profiling.TOP_KEYWORDS_SQL),
     (identity.identity_edges, identity.IDENTITY_EDGES_SQL),
+    (estimates.approx_distinct_devices_by_app, estimates.APPROX_DISTINCT_DEVICES_BY_APP_SQL),
 ]
 
 
