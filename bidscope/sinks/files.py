@@ -99,9 +99,11 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
 
 
-def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest snapshot written by ``write_version``."""
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest snapshot written by ``write_version`` (the newest before version ``before`` if given)."""
     versions = spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.LongType())])).parquet(path)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
     newest = versions.agg(F.max("version").alias("version"))
     return versions.join(newest, "version", "left_semi").select(*[f.name for f in schema.fields])
 

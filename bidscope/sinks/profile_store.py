@@ -32,7 +32,10 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 def import_profiles(spark: SparkSession, profiles: DataFrame, path: str) -> None:
     """Create a store at ``path`` holding existing (key, tags, day) profile rows."""
-    profiles.select("key", "tags", "day").repartition("day").write.mode("errorifexists").partitionBy("day").parquet(path)
+    # Sorting by day within each task keeps one open file per task and day,
+    # without funnelling a whole day into a single task.
+    profiles.select("key", "tags", "day").sortWithinPartitions("day") \
+        .write.mode("errorifexists").partitionBy("day").parquet(path)
 
 
 def upsert_day(spark: SparkSession, path: str, profiles: DataFrame, day: str) -> None:

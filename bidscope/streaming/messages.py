@@ -137,13 +137,23 @@ class LedgeredWriter:
         self.group_id = group_id
         self.initial_ledger = initial_ledger
         self.transform = transform or decoded_values
-        self._have_versions = False
 
-    def current_ledger(self) -> DataFrame:
-        """The latest snapshot with its ``consumed`` flags, or the stored ledger before the first batch."""
-        if self._have_versions or path_exists(self.spark, self.ledger_path):
-            self._have_versions = True
-            return read_latest(self.spark, self.ledger_path, _TRACKED_LEDGER)
+    def current_ledger(self, batch_id: int) -> DataFrame:
+        """The snapshot before ``batch_id`` with its ``consumed`` flags, or the stored ledger before any batch.
+
+        Batch ids follow each other, so the previous snapshot is read directly
+        by its version; the folder is listed only after a gap (a restart from
+        an older checkpoint), never once per batch.
+        """
+        previous = f"{self.ledger_path}/version={batch_id - 1}"
+        if batch_id > 0 and path_exists(self.spark, previous):
+            return self.spark.read.schema(_TRACKED_LEDGER).parquet(previous)
+        if path_exists(self.spark, self.ledger_path):
+            earlier = read_latest(self.spark, self.ledger_path, _TRACKED_LEDGER, before=batch_id)
+            # A run started without its checkpoint begins at batch 0 again; it
+            # then starts from the ledger it was given.
+            if not earlier.isEmpty():
+                return earlier
         names = [f.name for f in LEDGER_SCHEMA.fields]
         initial = self.initial_ledger.select(*names) if self.initial_ledger is not None \
             else self.spark.createDataFrame([], LEDGER_SCHEMA)
@@ -153,9 +163,8 @@ class LedgeredWriter:
         self.transform(batch).write.mode("overwrite").parquet(f"{self.output_path}/batch={batch_id}")
         # The ledger is tiny (one row per group, topic and partition), so a
         # full snapshot per batch is cheap and keeps every version readable.
-        ledger = merge_ledger(self.current_ledger(), ledger_update(batch, self.group_id))
+        ledger = merge_ledger(self.current_ledger(batch_id), ledger_update(batch, self.group_id))
         write_version(ledger.coalesce(1), self.ledger_path, batch_id)
-        self._have_versions = True
 
 
 def resume_filter(stream: DataFrame, ledger: DataFrame, group_id: str) -> DataFrame:
