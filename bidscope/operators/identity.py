@@ -73,6 +73,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when small-star output (every edge points to a smaller id) is a forest of stars.
+
+    Then every id has one edge, to a centre that has none of its own, and the
+    centre is the smallest id of its component.
+    """
+    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
+    if not out_degree.where(F.col("k") > 1).isEmpty():
+        return False
+    centres = edges.select(F.col("dst").alias("src")).distinct()
+    return centres.join(out_degree, "src", "left_semi").isEmpty()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, component) for every vertex; component = smallest id of its undirected component.
 
@@ -82,14 +95,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
-    current_count = current.count()
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        nxt_count = nxt.count()
-        # Converged when a full round leaves the (distinct) edge set unchanged.
-        done = nxt_count == current_count and nxt.join(current, ["src", "dst"], "left_anti").isEmpty()
-        current, current_count = nxt, nxt_count
-        if done:
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
