@@ -12,14 +12,15 @@ from bidscope.operators.tags import CustomFamily, Lookups, tag_stream
 
 
 def session_profiles(log: DataFrame, lookups: Lookups, key: str = "sessionid",
-                     custom: Sequence[CustomFamily] = ()) -> DataFrame:
+                     custom: Sequence[CustomFamily] = (), compat: bool = False) -> DataFrame:
     """(key, tag, weight): tag occurrences summed per key over rows that carry a device id.
 
     The sum is partially aggregated in every branch of the tag stream, so a
-    hot session costs one row per tag per task in the shuffle.
+    hot session costs one row per tag per task in the shuffle. ``compat``
+    uses the original id test and tag values (see ``tag_stream``).
     """
-    rows = log.where(has_device_id())
-    tags = tag_stream(rows, lookups, keys=[key], custom=custom)
+    rows = log.where(has_device_id(compat))
+    tags = tag_stream(rows, lookups, keys=[key], custom=custom, compat=compat)
     return tags.groupBy(F.col(key).alias("key"), "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 

@@ -87,12 +87,22 @@ def network_funnel(log: DataFrame) -> DataFrame:
     return funnel(log, ["networkmannername"], "standard")
 
 
-def device_type_funnel(log: DataFrame) -> DataFrame:
+def device_type_funnel(log: DataFrame, compat: bool = False) -> DataFrame:
+    """Funnel per device-type label; ``compat`` groups by the raw code first, so labels can repeat."""
+    if compat:
+        per_code = funnel(log, ["devicetype"], "standard")
+        return per_code.select(label("devicetype", DEVICE_TYPE_LABELS, DEVICE_TYPE_OTHER).alias("device_type"),
+                               *FUNNEL_MEASURES)
     dev = label("devicetype", DEVICE_TYPE_LABELS, DEVICE_TYPE_OTHER).alias("device_type")
     return funnel(log, [dev], "standard")
 
 
-def os_funnel(log: DataFrame) -> DataFrame:
+def os_funnel(log: DataFrame, compat: bool = False) -> DataFrame:
+    """Funnel per OS label; ``compat`` groups by the raw code and labels every code but 1 and 2 'wp'."""
+    if compat:
+        per_code = funnel(log, ["client"], "standard")
+        return per_code.select(label("client", {1: OS_LABELS[1], 2: OS_LABELS[2]}, OS_LABELS[3]).alias("os"),
+                               *FUNNEL_MEASURES)
     os_label = label("client", OS_LABELS, OS_OTHER).alias("os")
     return funnel(log, [os_label], "standard")
 
@@ -100,8 +110,10 @@ def os_funnel(log: DataFrame) -> DataFrame:
 def media_funnel(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     """Funnel per app id with its dictionary name; ids missing from the dictionary are dropped.
 
-    ``app_dict`` must hold one row per appid. The log is aggregated per appid
-    first, so only one row per app meets the dictionary in the join.
+    ``app_dict`` should hold one row per appid (``app_dict_unique``); given
+    every dictionary line instead (``app_dict_scan``), an id listed twice gets
+    its totals twice, as the original report did. The log is aggregated per
+    appid first, so only one row per app meets the dictionary in the join.
     """
     totals = funnel(log, ["appid"], "standard")
     return totals.join(app_dict.select("appid", "appname"), "appid", "inner") \

@@ -18,6 +18,11 @@ It is a union of narrow branches over the same log: the row-local families
 are one ``explode``; only rows with a blank app name meet the dictionary,
 only keyword pieces meet the stop words (a small list), and only located
 rows meet the geo cache. Nothing but those narrow projections is shuffled.
+
+With ``compat=True`` it gives the original jobs' values instead: a bare
+``APP`` + name tag with no dictionary fallback, the channel tag twice, only
+the first keyword piece and the whole keyword text tested (lengths in UTF-16
+units), and the city tag built from the province.
 """
 
 from __future__ import annotations
@@ -28,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.text import not_blank
+from bidscope.functions.text import not_blank, split_drop_trailing
 from bidscope.operators.geo import with_cells
 from bidscope.operators.reports import label
 from bidscope.schema import (
@@ -79,9 +84,10 @@ def device_tags() -> list[Column]:
     ]
 
 
-def region_tags() -> list[Column]:
+def region_tags(compat: bool = False) -> list[Column]:
     zp = F.when(not_blank("rtbprovince"), F.concat(F.lit("ZP"), F.col("rtbprovince")))
-    zc = F.when(not_blank("rtbcity"), F.concat(F.lit("ZC"), F.col("rtbcity")))
+    city = "rtbprovince" if compat else "rtbcity"
+    zc = F.when(not_blank(city), F.concat(F.lit("ZC"), F.col(city)))
     return [zp, zc]
 
 
@@ -91,18 +97,30 @@ def keyword_pieces(keywords: Column | str = "keywords") -> Column:
     return F.filter(F.split(kw, r"\|", -1), lambda p: F.length(p).between(3, 8))
 
 
-def _local_tags(families: Sequence[str]) -> list[Column]:
+def _utf16_length(c: Column) -> Column:
+    return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
+
+
+def keyword_pieces_compat(keywords: Column | str = "keywords") -> Column:
+    """The original keyword test: the first piece (when there is a '|') and the whole text."""
+    kw = F.col(keywords) if isinstance(keywords, str) else keywords
+    parts = split_drop_trailing(kw, "|")
+    first = F.when(kw.contains("|") & (F.size(parts) > 0), parts.getItem(0))
+    return F.filter(F.array(first, kw), lambda p: p.isNotNull() & _utf16_length(p).between(3, 8))
+
+
+def _local_tags(families: Sequence[str], compat: bool = False) -> list[Column]:
     cols: list[Column] = []
     if "slot" in families:
         cols += slot_tags()
     if "app" in families:
-        cols.append(app_tag_given())
+        cols.append(F.concat(F.lit("APP"), F.col("appname")) if compat else app_tag_given())
     if "channel" in families:
-        cols.append(channel_tag())
+        cols += [channel_tag(), channel_tag()] if compat else [channel_tag()]
     if "device" in families:
         cols += device_tags()
     if "region" in families:
-        cols += region_tags()
+        cols += region_tags(compat)
     return cols
 
 
@@ -111,7 +129,8 @@ def _weighted(df: DataFrame, keys: Sequence[str], tag: Column, weight: Column |
 
 
 def tag_stream(log: DataFrame, lookups: Lookups, keys: Sequence[str] = ("sessionid",),
-               families: Sequence[str] = FAMILIES, custom: Sequence[CustomFamily] = ()) -> DataFrame:
+               families: Sequence[str] = FAMILIES, custom: Sequence[CustomFamily] = (),
+               compat: bool = False) -> DataFrame:
     """All tags of every row of ``log`` as ``(keys..., tag, weight)``, one row per tag occurrence."""
     keys = list(keys)
     unknown = set(families) - set(FAMILIES)
@@ -119,12 +138,12 @@ def tag_stream(log: DataFrame, lookups: Lookups, keys: Sequence[str] = ("session
         raise ValueError(f"unknown tag families: {sorted(unknown)}")
     branches: list[DataFrame] = []
 
-    local = _local_tags(families)
+    local = _local_tags(families, compat)
     if local:
         exploded = log.select(*keys, F.explode(F.filter(F.array(*local), lambda t: t.isNotNull())).alias("_t"))
         branches.append(_weighted(exploded, keys, F.col("_t")))
 
-    if "app" in families and lookups.app_dict is not None:
+    if "app" in families and lookups.app_dict is not None and not compat:
         blank_rows = log.where(~not_blank("appname")).select(*keys, "appid")
         names = lookups.app_dict.select("appid", F.col("appname").alias("_dict_name")) \
             .where(not_blank("_dict_name"))
@@ -132,7 +151,8 @@ def tag_stream(log: DataFrame, lookups: Lookups, keys: Sequence[str] = ("session
         branches.append(_weighted(filled, keys, F.concat(F.lit("APP"), F.col("_dict_name"))))
 
     if "keywords" in families:
-        pieces = log.select(*keys, F.explode(keyword_pieces()).alias("_kw"))
+        candidates = keyword_pieces_compat() if compat else keyword_pieces()
+        pieces = log.select(*keys, F.explode(candidates).alias("_kw"))
         if lookups.stop_words is not None:
             stops = lookups.stop_words.select(F.col("word").alias("_kw"))
             pieces = pieces.join(stops, "_kw", "left_anti")
@@ -157,9 +177,9 @@ def tag_stream(log: DataFrame, lookups: Lookups, keys: Sequence[str] = ("session
 
 
 def family_tags(log: DataFrame, family: str, lookups: Lookups | None = None,
-                keys: Sequence[str] = ("sessionid",)) -> DataFrame:
+                keys: Sequence[str] = ("sessionid",), compat: bool = False) -> DataFrame:
     """Tags of one family: ``(keys..., tag, weight)``."""
-    return tag_stream(log, lookups or Lookups(), keys, families=[family])
+    return tag_stream(log, lookups or Lookups(), keys, families=[family], compat=compat)
 
 
 def app_name_backfill(log: DataFrame, app_dict: DataFrame,

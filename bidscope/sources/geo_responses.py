@@ -75,10 +75,11 @@ def business_areas_extract(responses: DataFrame) -> DataFrame:
     )
 
 
-def poi_explode(responses: DataFrame) -> DataFrame:
+def poi_explode(responses: DataFrame, compat: bool = False) -> DataFrame:
     """One row per point of interest of each usable answer: (geohash, id, businessarea, type).
 
     A ``businessarea`` written as ``[]`` or missing is NULL; ``""`` stays ``""``.
+    ``compat`` keeps ``[]`` as the text "[]", as the original reader did.
     """
     pois = successful(responses).select("geohash", F.explode("detail.pois").alias("_poi"))
     poi = F.from_json(F.col("_poi"), _POI_SCHEMA)
@@ -86,6 +87,7 @@ def poi_explode(responses: DataFrame) -> DataFrame:
     return pois.select(
         "geohash",
         poi.getField("id").alias("id"),
-        F.when(F.trim(area) == F.lit("[]"), F.lit(None).cast("string")).otherwise(area).alias("businessarea"),
+        (area if compat else F.when(F.trim(area) == F.lit("[]"), F.lit(None).cast("string")).otherwise(area))
+        .alias("businessarea"),
         poi.getField("type").alias("type"),
     )

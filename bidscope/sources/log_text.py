@@ -15,20 +15,24 @@ from bidscope.functions.text import parse_double, parse_int, split_keep_empty
 from bidscope.schema import LOG_FIELDS, LOG_WIDTH
 
 
-def _with_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    fields = split_keep_empty(value_col, ",")
+def _with_fields(lines: DataFrame, value_col: str = "value", compat: bool = False) -> DataFrame:
+    # ``compat``: the original split used the line's length as its piece limit,
+    # so a line of only 84 commas yields 84 pieces and is dropped.
+    fields = F.split(F.col(value_col), ",", F.length(value_col)) if compat else split_keep_empty(value_col, ",")
     return lines.select(F.col(value_col).alias("value"), fields.alias("fields")) \
         .withColumn("n_fields", F.size("fields").cast("int"))
 
 
-def log_scan(lines: DataFrame, value_col: str = "value", min_fields: int = LOG_WIDTH) -> DataFrame:
+def log_scan(lines: DataFrame, value_col: str = "value", min_fields: int = LOG_WIDTH,
+             compat: bool = False) -> DataFrame:
     """Lines with at least ``min_fields`` comma-separated fields: (fields, n_fields)."""
-    return _with_fields(lines, value_col).where(F.col("n_fields") >= min_fields).select("fields", "n_fields")
+    return _with_fields(lines, value_col, compat).where(F.col("n_fields") >= min_fields).select("fields", "n_fields")
 
 
-def log_rejects(lines: DataFrame, value_col: str = "value", min_fields: int = LOG_WIDTH) -> DataFrame:
+def log_rejects(lines: DataFrame, value_col: str = "value", min_fields: int = LOG_WIDTH,
+                compat: bool = False) -> DataFrame:
     """Lines that ingest drops, verbatim, with their field count: (value, n_fields)."""
-    return _with_fields(lines, value_col).where(F.col("n_fields") < min_fields).select("value", "n_fields")
+    return _with_fields(lines, value_col, compat).where(F.col("n_fields") < min_fields).select("value", "n_fields")
 
 
 def log_typed(fields: DataFrame, fields_col: str = "fields") -> DataFrame:
