@@ -126,3 +126,15 @@ def profile_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.top_keywords(common.log(spark, data_dir, ["keywords"]), common.stop_words(spark, data_dir))
+
+
+def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored profiles in their text cell form: ``tag,weight,...`` sorted by tag, per key and day."""
+    return Pr.profile_text(read_table(spark, data_dir, "profile_history", ["key", "tags", "day"]))
+
+
+PROFILE_TEXT_SQL = (
+    "SELECT key, day, string_agg(tag || ',' || CAST(weight AS VARCHAR), ',' ORDER BY tag) AS tags FROM ("
+    "  SELECT key, day, unnest(map_keys(tags)) AS tag, unnest(map_values(tags)) AS weight FROM profile_history"
+    ") GROUP BY key, day"
+)

@@ -27,6 +27,7 @@ CASES = [
     (profiling.session_profiles, profiling.SESSION_PROFILES_SQL),
     (profiling.profile_window_sum, profiling.PROFILE_WINDOW_SUM_SQL),
     (profiling.top_keywords, profiling.TOP_KEYWORDS_SQL),
+    (profiling.profile_text, profiling.PROFILE_TEXT_SQL),
     (identity.identity_edges, identity.IDENTITY_EDGES_SQL),
     (estimates.approx_distinct_devices_by_app, estimates.APPROX_DISTINCT_DEVICES_BY_APP_SQL),
 ]

@@ -69,3 +69,12 @@ def test_business_area_funnel_matches_row_level(spark, sf001):
         .where(F.col("area").isNotNull())
     want = R.funnel(brute, ["area"], "standard")
     assert rows_of(P.business_area_funnel(spark, sf001)) == rows_of(want)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from bidscope.plans import common
+
+    log = common.log(spark, sf001, P.REPORT_COLUMNS)
+    one = rows_of(R.region_funnel(log.repartition(1)))
+    many = rows_of(R.region_funnel(log.repartition(13, "winprice")))
+    assert one == many == rows_of(P.region_funnel(spark, sf001))
