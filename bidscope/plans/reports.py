@@ -16,6 +16,7 @@ from bidscope.functions.funnel import FUNNEL_INPUT_COLUMNS
 from bidscope.operators import reports as R
 from bidscope.operators.geo import with_cells
 from bidscope.plans import common
+from bidscope.plans.sql_parts import cells_sql
 from bidscope.sinks.files import jdbc_settings, report_jdbc_sink
 from bidscope.sources.tables import parquet_scan as scan_columns
 from bidscope.sources.tables import table_path
@@ -218,3 +219,11 @@ FUNNEL_FLAGS_SQL = (
     f"CASE WHEN {_WIN} THEN winprice ELSE 0 END AS spend, CASE WHEN {_WIN} THEN adpayment ELSE 0 END AS cost "
     "FROM bid_log"
 )
+
+
+BUSINESS_AREA_FUNNEL_SQL = (
+    f"SELECT area, {STANDARD_MEASURES_SQL} FROM ("
+    "  SELECT c.*, unnest(list_distinct(g.areas)) AS area"
+    f"  FROM ({cells_sql('bid_log', '*')}) c JOIN geo_cache g ON c.geohash = g.geohash"
+    ") WHERE area IS NOT NULL GROUP BY area"
+)

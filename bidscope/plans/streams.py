@@ -83,3 +83,24 @@ def stream_log_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = M.typed_records(M.message_stream(spark, _source(spark, data_dir)))
     M.run_to_end(M.start(typed, ckpt, sink_path=out))
     return spark.read.schema(LOG_SCHEMA).parquet(out)
+
+
+_SUBSCRIBED_SQL = "SELECT * FROM ad_messages WHERE topic IN ('ad-log', 'ad-log.retry')"
+
+STREAM_INGEST_SQL = f'SELECT key, value, topic, "partition", "offset", "timestamp" FROM ({_SUBSCRIBED_SQL})'
+
+STREAM_VALUES_SQL = f'SELECT topic, "partition", "offset", decode(value) AS value FROM ({_SUBSCRIBED_SQL})'
+
+STREAM_RESUME_SQL = (
+    f'SELECT m.topic, m."partition", m."offset", decode(m.value) AS value FROM ({_SUBSCRIBED_SQL}) m '
+    f"LEFT JOIN (SELECT * FROM offset_ledger WHERE group_id = '{DEFAULT_GROUP}') l "
+    'ON m.topic = l.topic AND m."partition" = l."partition" '
+    'WHERE m."offset" >= coalesce(l.until_offset, 0)'
+)
+
+STREAM_OFFSET_LEDGER_SQL = (
+    f"WITH consumed AS (SELECT '{DEFAULT_GROUP}' AS group_id, topic, \"partition\", "
+    f'CAST(max("offset") + 1 AS BIGINT) AS until_offset FROM ({_SUBSCRIBED_SQL}) GROUP BY topic, "partition") '
+    "SELECT * FROM consumed UNION ALL SELECT l.* FROM offset_ledger l WHERE NOT EXISTS ("
+    'SELECT 1 FROM consumed c WHERE c.group_id = l.group_id AND c.topic = l.topic AND c."partition" = l."partition")'
+)

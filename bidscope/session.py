@@ -13,8 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing,
-# skew-join splitting, runtime broadcast of small sides) and UTC times.
+# skew-join splitting, runtime broadcast of small sides), UTC times, day
+# partitions overwritten one at a time, and checkpoints removed once nothing
+# refers to them (each connected-components round writes one).
 JOB_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -6,6 +6,7 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -55,6 +56,9 @@ def duck(sf001):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime):
+        # Spark returns naive local times, DuckDB aware ones: compare both in UTC.
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):

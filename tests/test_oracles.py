@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidscope.plans import estimates, identity, ingest, places, profiling, reports
+from bidscope.plans import estimates, identity, ingest, places, profiling, reports, streams
 from conftest import assert_same
 
 CASES = [
@@ -28,6 +28,11 @@ CASES = [
     (profiling.profile_window_sum, profiling.PROFILE_WINDOW_SUM_SQL),
     (profiling.top_keywords, profiling.TOP_KEYWORDS_SQL),
     (profiling.profile_text, profiling.PROFILE_TEXT_SQL),
+    (reports.business_area_funnel, reports.BUSINESS_AREA_FUNNEL_SQL),
+    (streams.stream_ingest, streams.STREAM_INGEST_SQL),
+    (streams.stream_values, streams.STREAM_VALUES_SQL),
+    (streams.stream_resume, streams.STREAM_RESUME_SQL),
+    (streams.stream_offset_ledger, streams.STREAM_OFFSET_LEDGER_SQL),
     (identity.identity_edges, identity.IDENTITY_EDGES_SQL),
     (estimates.approx_distinct_devices_by_app, estimates.APPROX_DISTINCT_DEVICES_BY_APP_SQL),
 ]
