@@ -16,7 +16,8 @@ from bidscope.functions.funnel import FUNNEL_INPUT_COLUMNS
 from bidscope.operators import reports as R
 from bidscope.operators.geo import with_cells
 from bidscope.plans import common
-from bidscope.plans.sql_parts import cells_sql
+from bidscope.plans.sql_parts import APP_DICT_SQL, cells_sql, not_blank_sql
+from bidscope.session import param
 from bidscope.sinks.files import jdbc_settings, report_jdbc_sink
 from bidscope.sources.tables import parquet_scan as scan_columns
 from bidscope.sources.tables import table_path
@@ -52,16 +53,6 @@ CORE_MEASURES_SQL = f"""
   SUM(CASE WHEN {_WIN} THEN winprice / 1000.0 ELSE 0 END) AS spend,
   SUM(CASE WHEN {_WIN} THEN adpayment / 1000.0 ELSE 0 END) AS cost"""
 
-# Blank text: empty or only white space (Unicode spaces included).
-NOT_BLANK_SQL = r"regexp_matches({c}, '[^\t\n\x0B\f\r\x1C-\x1F\p{{Z}}\x{{85}}]')"
-
-# The app dictionary with one name per id (last listing wins), from its lines.
-APP_DICT_SQL = r"""
-  WITH parts AS (
-    SELECT line_no, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS p FROM app_dict_lines
-  )
-  SELECT p[5] AS appid, arg_max(p[2], line_no) AS appname FROM parts WHERE len(p) >= 5 GROUP BY p[5]"""
-
 REGION_COUNTS_SQL = "SELECT provincename, cityname, COUNT(*) AS ct FROM bid_log GROUP BY provincename, cityname"
 
 REGION_FUNNEL_SQL = f"SELECT provincename, cityname, {REGION_MEASURES_SQL} FROM bid_log GROUP BY provincename, cityname"
@@ -69,7 +60,7 @@ REGION_FUNNEL_SQL = f"SELECT provincename, cityname, {REGION_MEASURES_SQL} FROM
 REGION_FUNNEL_CORE_SQL = f"SELECT provincename, cityname, {CORE_MEASURES_SQL} FROM bid_log GROUP BY provincename, cityname"
 
 DAILY_REGION_FUNNEL_SQL = (
-    f"SELECT CASE WHEN {NOT_BLANK_SQL.format(c='requestdate')} THEN substr(requestdate, 1, 10) ELSE '' END AS day, "
+    f"SELECT CASE WHEN {not_blank_sql('requestdate')} THEN substr(requestdate, 1, 10) ELSE '' END AS day, "
     f"provincename, cityname, {REGION_MEASURES_SQL} FROM bid_log GROUP BY ALL"
 )
 
@@ -95,8 +86,8 @@ MEDIA_FUNNEL_SQL = (
 
 MEDIA_FUNNEL_CORE_SQL = (
     f"WITH d AS ({APP_DICT_SQL}), named AS ("
-    f"  SELECT l.*, CASE WHEN {NOT_BLANK_SQL.format(c='l.appname')} THEN l.appname "
-    f"    WHEN {NOT_BLANK_SQL.format(c='d.appname')} THEN d.appname ELSE '' END AS final_name "
+    f"  SELECT l.*, CASE WHEN {not_blank_sql('l.appname')} THEN l.appname "
+    f"    WHEN {not_blank_sql('d.appname')} THEN d.appname ELSE '' END AS final_name "
     "  FROM bid_log l LEFT JOIN d ON l.appid = d.appid) "
     f"SELECT final_name AS appname, {CORE_MEASURES_SQL} FROM named GROUP BY final_name"
 )
@@ -169,8 +160,6 @@ def business_area_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row standard-rules measures (``spark.bidscope.funnel.rules`` may pick ``region``)."""
-    from bidscope.session import param
-
     rules = param(spark, "funnel.rules", "standard")
     return R.funnel_flags(common.log(spark, data_dir, ["sessionid", "uuid", *REPORT_COLUMNS]), rules)
 
