@@ -78,3 +78,16 @@ def test_versioned_snapshots(spark):
 
     st = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     assert sorted(tuple(r) for r in S.read_latest(spark, path, st).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_report_sinks_round_trip_on_the_log(spark, sf001):
+    from bidscope.plans import outputs, reports
+
+    funnel = reports.region_funnel(spark, sf001)
+    blank_as_null = funnel.select(
+        *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in ("provincename", "cityname")],
+        *funnel.columns[2:])
+    assert rows_of(outputs.report_json_sink_job(spark, sf001)) == rows_of(blank_as_null)
+    core = reports.region_funnel_core(spark, sf001)
+    as_lists = core.select("provincename", "cityname", F.array(*[F.col(c).cast("double") for c in core.columns[2:]]))
+    assert rows_of(outputs.report_text_sink_job(spark, sf001)) == rows_of(as_lists)
