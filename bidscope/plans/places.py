@@ -83,3 +83,39 @@ GEO_CELLS_SQL = cells_sql("bid_log", "sessionid, uuid, long, lat")
 GEO_CACHE_LOOKUP_SQL = (
     f"SELECT c.sessionid, c.uuid, c.geohash, g.areas FROM ({GEO_CELLS_SQL}) c LEFT JOIN geo_cache g ON c.geohash = g.geohash"
 )
+
+
+# Usable answers: a JSON object with status 1 (number or text) and an object result.
+_PARSES_SQL = "json_valid(body) AND json_type(body) = 'OBJECT'"
+_USABLE_SQL = (
+    f"{_PARSES_SQL} AND json_extract_string(body, '$.status') = '1' "
+    "AND json_type(body, '$.regeocode') = 'OBJECT'"
+)
+
+GEO_RESPONSE_SCAN_SQL = f"SELECT geohash, body FROM geo_responses WHERE {_USABLE_SQL}"
+
+BUSINESS_AREAS_EXTRACT_SQL = (
+    "SELECT geohash, list_filter(list_transform(items, lambda x: CASE WHEN json_type(x) = 'OBJECT' "
+    "THEN json_extract_string(x, '$.name') END), lambda n: n IS NOT NULL) AS areas FROM ("
+    "  SELECT geohash, json_extract(body, '$.regeocode.addressComponent.businessAreas[*]') AS items"
+    f"  FROM geo_responses WHERE {_PARSES_SQL} AND json_extract_string(body, '$.status') <> '0'"
+    "  AND json_type(body, '$.regeocode.addressComponent.businessAreas') = 'ARRAY')"
+)
+
+POI_EXPLODE_SQL = (
+    "SELECT geohash, json_extract_string(poi, '$.id') AS id, "
+    "CASE WHEN json_type(poi, '$.businessarea') = 'ARRAY' THEN NULL "
+    "ELSE json_extract_string(poi, '$.businessarea') END AS businessarea, "
+    "json_extract_string(poi, '$.type') AS type FROM ("
+    f"  SELECT geohash, unnest(json_extract(body, '$.regeocode.pois[*]')) AS poi FROM geo_responses WHERE {_USABLE_SQL})"
+)
+
+POI_AREA_COUNTS_SQL = f"SELECT businessarea, COUNT(*) AS ct FROM ({POI_EXPLODE_SQL}) GROUP BY businessarea"
+
+POI_TYPE_COUNTS_SQL = (
+    "SELECT type, COUNT(*) AS ct FROM ("
+    f"  SELECT unnest(string_split(regexp_replace(type, ';+$', ''), ';')) AS type FROM ({POI_EXPLODE_SQL})"
+    "  WHERE type IS NOT NULL AND regexp_replace(type, ';+$', '') <> '') GROUP BY type"
+)
+
+POI_BY_ID_SQL = f"SELECT id, list_sort(list(businessarea), 'ASC', 'NULLS FIRST') AS areas FROM ({POI_EXPLODE_SQL}) GROUP BY id"

@@ -29,6 +29,12 @@ CASES = [
     (profiling.top_keywords, profiling.TOP_KEYWORDS_SQL),
     (profiling.profile_text, profiling.PROFILE_TEXT_SQL),
     (reports.business_area_funnel, reports.BUSINESS_AREA_FUNNEL_SQL),
+    (places.geo_response_scan, places.GEO_RESPONSE_SCAN_SQL),
+    (places.business_areas_extract, places.BUSINESS_AREAS_EXTRACT_SQL),
+    (places.poi_explode, places.POI_EXPLODE_SQL),
+    (places.poi_area_counts, places.POI_AREA_COUNTS_SQL),
+    (places.poi_type_counts, places.POI_TYPE_COUNTS_SQL),
+    (places.poi_by_id, places.POI_BY_ID_SQL),
     (streams.stream_ingest, streams.STREAM_INGEST_SQL),
     (streams.stream_values, streams.STREAM_VALUES_SQL),
     (streams.stream_resume, streams.STREAM_RESUME_SQL),
