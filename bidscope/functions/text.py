@@ -17,11 +17,13 @@ _NOT_SPACE = r"[^\t\n\x0B\f\r\x1C-\x1F\p{Z}\x{85}]"
 # Grammar of a decimal floating-point literal as the JVM parses it after
 # trimming control characters and spaces: optional sign, then NaN, Infinity or
 # digits with an optional fraction, exponent and type suffix.
+# Anchored with \A and \z: "$" would also match before a final line break,
+# and "1\r" is not a number to the JVM.
 _JVM_DOUBLE = (
-    r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)$"
+    r"\A[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)\z"
 )
-_JVM_INT = r"^[+-]?[0-9]+$"
+_JVM_INT = r"\A[+-]?[0-9]+\z"
 # Characters the JVM trims around a number: controls and the space.
 _CONTROL_AND_SPACE = "".join(chr(i) for i in range(33))
 

@@ -15,7 +15,7 @@ from bidscope.functions.ids import id_columns
 from bidscope.functions.ids import primary_user_id as primary_id_col
 from bidscope.operators.tags import app_name_backfill as backfill
 from bidscope.plans import common
-from bidscope.plans.sql_parts import APP_DICT_SQL, HAS_ID_SQL, USER_IDS_SQL, not_blank_sql
+from bidscope.plans.sql_parts import APP_DICT_SQL, HAS_ID_SQL, USER_IDS_SQL, not_blank_sql, typed_log_sql
 from bidscope.schema import LOG_SCHEMA
 from bidscope.session import fresh_path
 from bidscope.sinks.files import lookup_publish, parquet_sink as write_parquet, quarantine_sink
@@ -121,3 +121,8 @@ APP_NAME_BACKFILL_SQL = (
     f"WHEN {not_blank_sql('d.appname')} THEN d.appname ELSE '' END AS appname "
     f"FROM bid_log l LEFT JOIN ({APP_DICT_SQL}) d ON l.appid = d.appid"
 )
+
+
+LOG_TYPED_SQL = typed_log_sql("SELECT value FROM bid_log_lines")
+
+PARQUET_SINK_SQL = LOG_TYPED_SQL

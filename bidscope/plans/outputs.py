@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.plans import reports as reports_plan
+from bidscope.plans.reports import REGION_FUNNEL_CORE_SQL, REGION_FUNNEL_SQL
 from bidscope.session import fresh_path
 from bidscope.sinks.files import read_report_json, read_report_text, report_json_sink, report_text_sink
 
@@ -26,3 +27,14 @@ def report_json_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "region-funnel-json")
     report_json_sink(report, path)
     return read_report_json(spark, path, report.schema).select(*report.columns)
+
+
+REPORT_JSON_SINK_SQL = (
+    "SELECT nullif(provincename, '') AS provincename, nullif(cityname, '') AS cityname, raw_requests, "
+    f"valid_requests, ad_requests, bids, wins, impressions, clicks, spend, cost FROM ({REGION_FUNNEL_SQL})"
+)
+
+REPORT_TEXT_SINK_SQL = (
+    "SELECT provincename, cityname, [CAST(raw_requests AS DOUBLE), valid_requests, ad_requests, bids, wins, "
+    f"impressions, clicks, spend, cost] AS \"values\" FROM ({REGION_FUNNEL_CORE_SQL})"
+)

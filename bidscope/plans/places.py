@@ -119,3 +119,13 @@ POI_TYPE_COUNTS_SQL = (
 )
 
 POI_BY_ID_SQL = f"SELECT id, list_sort(list(businessarea), 'ASC', 'NULLS FIRST') AS areas FROM ({POI_EXPLODE_SQL}) GROUP BY id"
+
+GEO_CACHE_REFRESH_SQL = (
+    f"WITH needed AS (SELECT DISTINCT geohash FROM ({cells_sql('bid_log', 'sessionid')})), "
+    "missing AS (SELECT geohash FROM needed WHERE geohash NOT IN "
+    "  (SELECT geohash FROM geo_cache WHERE areas IS NOT NULL)), "
+    f"answers AS (SELECT geohash, min(areas) AS areas FROM ({BUSINESS_AREAS_EXTRACT_SQL}) GROUP BY geohash), "
+    "resolved AS (SELECT m.geohash, a.areas FROM missing m JOIN answers a ON m.geohash = a.geohash) "
+    "SELECT geohash, areas FROM geo_cache WHERE geohash NOT IN (SELECT geohash FROM resolved) "
+    "UNION ALL SELECT geohash, areas FROM resolved"
+)

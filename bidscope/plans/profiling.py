@@ -18,7 +18,7 @@ from bidscope.operators import estimates as E
 from bidscope.operators import profiles as Pr
 from bidscope.operators.tags import CustomFamily, Lookups, tag_stream
 from bidscope.plans import common
-from bidscope.plans.sql_parts import HAS_ID_SQL, tag_rows_sql
+from bidscope.plans.sql_parts import APP_DICT_SQL, HAS_ID_SQL, cells_sql, not_blank_sql, tag_rows_sql
 from bidscope.session import fresh_path, param
 from bidscope.sinks.profile_store import import_profiles, read_store, upsert_day
 from bidscope.sources.tables import read_table
@@ -57,6 +57,59 @@ SESSION_PROFILES_SQL = (
 )
 
 
+def _family_sql(tags: str, source: str = "bid_log") -> str:
+    return f"SELECT sessionid, tag, CAST(1 AS BIGINT) AS weight FROM (SELECT sessionid, unnest({tags}) AS tag FROM {source})"
+
+
+_NB = not_blank_sql
+
+TAG_AD_SLOT_SQL = _family_sql(
+    "list_filter([CASE WHEN adspacetype > 0 THEN 'LC' || CASE WHEN adspacetype < 10 THEN '0' ELSE '' END "
+    f"|| adspacetype END, CASE WHEN {_NB('adspacetypename')} THEN 'LN' || adspacetypename END], lambda x: x IS NOT NULL)"
+)
+
+TAG_CHANNEL_SQL = _family_sql("['CN' || adplatformproviderid]")
+
+TAG_DEVICE_SQL = _family_sql(
+    "[CASE client WHEN 1 THEN 'Andiord D00010001' WHEN 2 THEN 'Ios D00010002' WHEN 3 THEN 'wp D00010003' "
+    "ELSE '其他 D00010004' END, "
+    "CASE networkmannerid WHEN 1 THEN 'WIFI D00020001' WHEN 2 THEN '4G D00020002' WHEN 3 THEN '3G D00020003' "
+    "WHEN 4 THEN '2G D00020004' ELSE '其他 D00020005' END, "
+    "CASE ispid WHEN 1 THEN '移动 D00030001' WHEN 2 THEN '联通 D00030002' WHEN 3 THEN '电信 D00030003' "
+    "ELSE '其他' END]"
+)
+
+TAG_REGION_SQL = _family_sql(
+    f"list_filter([CASE WHEN {_NB('rtbprovince')} THEN 'ZP' || rtbprovince END, "
+    f"CASE WHEN {_NB('rtbcity')} THEN 'ZC' || rtbcity END], lambda x: x IS NOT NULL)"
+)
+
+TAG_APP_SQL = (
+    f"SELECT l.sessionid, 'APP' || CASE WHEN {_NB('l.appname')} THEN l.appname ELSE d.appname END AS tag, "
+    f"CAST(1 AS BIGINT) AS weight FROM bid_log l LEFT JOIN ({APP_DICT_SQL}) d ON l.appid = d.appid "
+    f"WHERE {_NB('l.appname')} OR {_NB('d.appname')}"
+)
+
+TAG_KEYWORDS_SQL = (
+    "SELECT sessionid, kw AS tag, CAST(1 AS BIGINT) AS weight FROM "
+    "(SELECT sessionid, unnest(string_split(keywords, '|')) AS kw FROM bid_log) "
+    "WHERE length(kw) BETWEEN 3 AND 8 AND kw NOT IN (SELECT word FROM stop_words)"
+)
+
+TAG_BUSINESS_AREA_SQL = (
+    "SELECT sessionid, area AS tag, CAST(1 AS BIGINT) AS weight FROM ("
+    f"  SELECT c.sessionid, unnest(g.areas) AS area FROM ({cells_sql('bid_log', 'sessionid')}) c "
+    "  JOIN geo_cache g ON c.geohash = g.geohash) WHERE area IS NOT NULL"
+)
+
+DAILY_SESSION_PROFILES_SQL = (
+    f"WITH new AS (SELECT key, map_from_entries(list(struct_pack(k := tag, v := weight))) AS tags, "
+    f"'{DEFAULT_PROFILE_DAY}' AS day FROM ({SESSION_PROFILES_SQL}) GROUP BY key) "
+    "SELECT key, tags, day FROM new UNION ALL SELECT h.key, h.tags, h.day FROM profile_history h "
+    f"WHERE h.day <> '{DEFAULT_PROFILE_DAY}' OR h.key NOT IN (SELECT key FROM new)"
+)
+
+
 def _tag_log(spark: SparkSession, data_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     return common.log(spark, data_dir, [*TAG_COLUMNS, *extra])
 

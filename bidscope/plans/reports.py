@@ -216,3 +216,9 @@ BUSINESS_AREA_FUNNEL_SQL = (
     f"  FROM ({cells_sql('bid_log', '*')}) c JOIN geo_cache g ON c.geohash = g.geohash"
     ") WHERE area IS NOT NULL GROUP BY area"
 )
+
+
+PARQUET_SCAN_SQL = (
+    "SELECT provincename, cityname, requestmode, processnode, iseffective, isbilling, isbid, iswin, winprice, "
+    "adpayment FROM bid_log"
+)

@@ -9,7 +9,7 @@ dictionary, the device-id list, coordinates, the geohash cell and the tags.
 from __future__ import annotations
 
 from bidscope.functions.geohash import GEOHASH_ALPHABET
-from bidscope.schema import ID_COLUMNS
+from bidscope.schema import ID_COLUMNS, LOG_FIELDS
 
 
 def not_blank_sql(c: str) -> str:
@@ -95,3 +95,27 @@ def tag_rows_sql(source: str, key: str) -> str:
         SELECT c.{key}, unnest(g.areas) AS area
         FROM ({cells_sql(source, key)}) c
         JOIN geo_cache g ON c.geohash = g.geohash) WHERE area IS NOT NULL"""
+
+
+_INT_SQL = "coalesce(CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN try_cast({f} AS INTEGER) END, 0)"
+_DOUBLE_GRAMMAR = r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)"
+_DOUBLE_SQL = (
+    "coalesce(CASE WHEN regexp_full_match({t}, '" + _DOUBLE_GRAMMAR + "') "
+    "THEN try_cast(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END, 0)"
+)
+
+
+def typed_log_sql(lines: str) -> str:
+    """The 85 typed log columns of the raw lines in column ``value`` of ``lines`` (lines with >= 85 fields)."""
+    cols = []
+    for pos, (name, kind) in enumerate(LOG_FIELDS):
+        f = f"f[{pos + 1}]"
+        if kind == "s":
+            cols.append(f'{f} AS "{name}"')
+        elif kind == "i":
+            cols.append(_INT_SQL.format(f=f) + f' AS "{name}"')
+        else:
+            t = f"regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+            cols.append(_DOUBLE_SQL.format(t=t) + f' AS "{name}"')
+    return (f"SELECT {', '.join(cols)} FROM (SELECT string_split(value, ',') AS f FROM ({lines})) "
+            "WHERE len(f) >= 85")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidscope.plans.reports import REGION_MEASURES_SQL
+from bidscope.plans.sql_parts import typed_log_sql
 from bidscope.schema import LEDGER_SCHEMA, LOG_SCHEMA
 from bidscope.session import fresh_path, param
 from bidscope.sinks.files import read_latest
@@ -104,3 +106,10 @@ STREAM_OFFSET_LEDGER_SQL = (
     "SELECT * FROM consumed UNION ALL SELECT l.* FROM offset_ledger l WHERE NOT EXISTS ("
     'SELECT 1 FROM consumed c WHERE c.group_id = l.group_id AND c.topic = l.topic AND c."partition" = l."partition")'
 )
+
+STREAM_LOG_TO_PARQUET_SQL = typed_log_sql(f"SELECT decode(value) AS value FROM ({_SUBSCRIBED_SQL})")
+
+STREAM_REGION_FUNNEL_SQL = (
+    f"SELECT provincename, cityname, {REGION_MEASURES_SQL} FROM ({STREAM_LOG_TO_PARQUET_SQL}) "
+    "GROUP BY provincename, cityname"
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bidscope.plans import estimates, identity, ingest, places, profiling, reports, streams
+from bidscope.plans import estimates, identity, ingest, outputs, places, profiling, reports, streams
 from conftest import assert_same
 
 CASES = [
@@ -35,6 +35,22 @@ CASES = [
     (places.poi_area_counts, places.POI_AREA_COUNTS_SQL),
     (places.poi_type_counts, places.POI_TYPE_COUNTS_SQL),
     (places.poi_by_id, places.POI_BY_ID_SQL),
+    (places.geo_cache_refresh, places.GEO_CACHE_REFRESH_SQL),
+    (profiling.tag_ad_slot, profiling.TAG_AD_SLOT_SQL),
+    (profiling.tag_app, profiling.TAG_APP_SQL),
+    (profiling.tag_channel, profiling.TAG_CHANNEL_SQL),
+    (profiling.tag_keywords, profiling.TAG_KEYWORDS_SQL),
+    (profiling.tag_region, profiling.TAG_REGION_SQL),
+    (profiling.tag_business_area, profiling.TAG_BUSINESS_AREA_SQL),
+    (profiling.daily_session_profiles, profiling.DAILY_SESSION_PROFILES_SQL),
+    (profiling.tag_device, profiling.TAG_DEVICE_SQL),
+    (ingest.log_typed, ingest.LOG_TYPED_SQL),
+    (ingest.parquet_sink, ingest.PARQUET_SINK_SQL),
+    (reports.parquet_scan, reports.PARQUET_SCAN_SQL),
+    (streams.stream_log_to_parquet, streams.STREAM_LOG_TO_PARQUET_SQL),
+    (streams.stream_region_funnel, streams.STREAM_REGION_FUNNEL_SQL),
+    (outputs.report_json_sink_job, outputs.REPORT_JSON_SINK_SQL),
+    (outputs.report_text_sink_job, outputs.REPORT_TEXT_SINK_SQL),
     (streams.stream_ingest, streams.STREAM_INGEST_SQL),
     (streams.stream_values, streams.STREAM_VALUES_SQL),
     (streams.stream_resume, streams.STREAM_RESUME_SQL),

@@ -12,14 +12,16 @@ from bidscope.sources.lookups import app_dict_scan, app_dict_unique, stopwords_s
 
 
 def test_int_parsing(spark):
-    cases = {"+5": 5, "007": 7, " 1": 0, "1.0": 0, "2147483648": 0, "abc": 0, "": 0, "-12": -12, "1e3": 0}
+    cases = {"+5": 5, "007": 7, " 1": 0, "1.0": 0, "2147483648": 0, "abc": 0, "": 0, "-12": -12, "1e3": 0,
+             "1\r": 0, "1\n": 0}
     df = spark.createDataFrame([(k,) for k in cases], "s string").select("s", parse_int("s").alias("v"))
     assert {r.s: r.v for r in df.collect()} == cases
 
 
 def test_double_parsing(spark):
     cases = {"1e3": 1000.0, "1d": 1.0, "abc": 0.0, "inf": 0.0, " 2.5 ": 2.5, ".5": 0.5, "1.": 1.0,
-             "+1.5f": 1.5, "Infinity": math.inf, "-Infinity": -math.inf, "": 0.0, "true": 0.0, "nan": 0.0}
+             "+1.5f": 1.5, "Infinity": math.inf, "-Infinity": -math.inf, "": 0.0, "true": 0.0, "nan": 0.0,
+             "2.5\r": 2.5}
     df = spark.createDataFrame([(k,) for k in cases], "s string").select("s", parse_double("s").alias("v"))
     got = {r.s: r.v for r in df.collect()}
     assert got == cases
