@@ -12,7 +12,7 @@ from bidscope.functions.ids import id_columns
 from bidscope.operators import identity as I
 from bidscope.plans import common
 from bidscope.plans.profiling import TAG_COLUMNS
-from bidscope.plans.sql_parts import USER_IDS_SQL
+from bidscope.plans.sql_parts import USER_IDS_SQL, tag_rows_sql
 from bidscope.session import param
 
 
@@ -65,3 +65,49 @@ IDENTITY_EDGES_SQL = (
     f"SELECT DISTINCT src, dst FROM (SELECT ids[1] AS src, unnest(ids) AS dst FROM "
     f"(SELECT {USER_IDS_SQL} AS ids FROM bid_log) WHERE len(ids) > 0)"
 )
+
+
+_ROWS_SQL = f"SELECT * FROM (SELECT *, {USER_IDS_SQL} AS ids FROM bid_log) WHERE len(ids) > 0"
+
+# Components as a reachability closure: every id takes the smallest id it can
+# reach. Quadratic in component size, which suits checking, not production.
+CONNECTED_COMPONENTS_SQL = (
+    "WITH RECURSIVE e AS ("
+    f"  SELECT DISTINCT ids[1] AS a, unnest(ids) AS b FROM ({_ROWS_SQL})),"
+    " u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),"
+    " reach(id, c) AS (SELECT DISTINCT a, a FROM u UNION SELECT u.b, reach.c FROM reach JOIN u ON reach.id = u.a)"
+    " SELECT id, min(c) AS component FROM reach GROUP BY id"
+)
+
+COMPONENT_MEMBERS_SQL = (
+    f"SELECT component, list_sort(list(id)) AS members, COUNT(*) AS size FROM ({CONNECTED_COMPONENTS_SQL}) "
+    "GROUP BY component"
+)
+
+UNIFIED_PROFILES_SQL = (
+    f"WITH comp AS ({CONNECTED_COMPONENTS_SQL}), rows AS ({_ROWS_SQL}), contrib AS ("
+    "  SELECT first_id, tag, 1 AS w FROM ("
+    f"    {tag_rows_sql('(SELECT *, ids[1] AS first_id FROM rows)', 'first_id')})"
+    "  UNION ALL SELECT ids[1], unnest(ids), 0 FROM rows)"
+    " SELECT comp.component AS user, contrib.tag, CAST(SUM(w) AS BIGINT) AS weight FROM contrib "
+    " JOIN comp ON contrib.first_id = comp.id GROUP BY comp.component, contrib.tag"
+)
+
+PROFILE_PREVIEW_SQL = (
+    f"WITH p AS ({UNIFIED_PROFILES_SQL}) SELECT * FROM p WHERE user IN "
+    "(SELECT DISTINCT user FROM p ORDER BY user LIMIT 20)"
+)
+
+IDENTITY_VERTICES_SQL = (
+    f"WITH rows AS (SELECT row_number() OVER () AS rid, * FROM ({_ROWS_SQL})), tags AS ("
+    f"  SELECT rid, tag, CAST(1 AS BIGINT) AS weight FROM ({tag_rows_sql('rows', 'rid')})"
+    "  UNION ALL SELECT rid, unnest(ids), CAST(0 AS BIGINT) FROM rows),"
+    " per_row AS (SELECT rid, list_sort(list(struct_pack(tag := tag, weight := weight))) AS tags FROM tags GROUP BY rid)"
+    " SELECT r.ids[1] AS id, p.tags FROM rows r JOIN per_row p ON r.rid = p.rid"
+    " UNION ALL SELECT id, [] FROM (SELECT unnest(ids[2:]) AS id FROM rows)"
+)
+
+COMPONENT_JOIN_SQL = (
+    f"SELECT v.id, c.component, v.tags FROM ({IDENTITY_VERTICES_SQL}) v JOIN ({CONNECTED_COMPONENTS_SQL}) c "
+    "ON v.id = c.id"
+)

@@ -59,14 +59,15 @@ def _norm(v):
     if isinstance(v, datetime.datetime):
         # Spark returns naive local times, DuckDB aware ones: compare both in UTC.
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        # Nested structs compare as (field, value) pairs, as DuckDB returns them.
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict(recursive=False).items()))
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v

@@ -56,6 +56,12 @@ CASES = [
     (streams.stream_resume, streams.STREAM_RESUME_SQL),
     (streams.stream_offset_ledger, streams.STREAM_OFFSET_LEDGER_SQL),
     (identity.identity_edges, identity.IDENTITY_EDGES_SQL),
+    (identity.connected_components, identity.CONNECTED_COMPONENTS_SQL),
+    (identity.component_members, identity.COMPONENT_MEMBERS_SQL),
+    (identity.unified_profiles, identity.UNIFIED_PROFILES_SQL),
+    (identity.profile_preview, identity.PROFILE_PREVIEW_SQL),
+    (identity.identity_vertices, identity.IDENTITY_VERTICES_SQL),
+    (identity.component_join, identity.COMPONENT_JOIN_SQL),
     (estimates.approx_distinct_devices_by_app, estimates.APPROX_DISTINCT_DEVICES_BY_APP_SQL),
 ]
 
