@@ -23,7 +23,7 @@ def _prefixed(name: str, prefix: str) -> Column:
 def has_device_id(compat: bool = False) -> Column:
     """True when at least one of the 15 id columns is not blank.
 
-    ``compat`` keeps the original test, where any non-empty value (white
+    ``compat`` keeps the legacy test, where any non-empty value (white
     space included) counts.
     """
     # The plain "!= ''" tests are pushed to the Parquet scan; the regex test
@@ -43,7 +43,7 @@ def all_user_ids() -> Column:
 def primary_user_id(compat: bool = False) -> Column:
     """The first present id in priority order, or NULL.
 
-    ``compat`` gives the original single-id helper's values: every kind is
+    ``compat`` gives the legacy single-id values: every kind is
     written ``"IM:"`` + value with no space, and a row whose first present id
     is its mac gets the (blank) imei instead.
     """

@@ -17,7 +17,7 @@ def session_profiles(log: DataFrame, lookups: Lookups, key: str = "sessionid",
 
     The sum is partially aggregated in every branch of the tag stream, so a
     hot session costs one row per tag per task in the shuffle. ``compat``
-    uses the original id test and tag values (see ``tag_stream``).
+    uses the legacy id test and tag values (see ``tag_stream``).
     """
     rows = log.where(has_device_id(compat))
     tags = tag_stream(rows, lookups, keys=[key], custom=custom, compat=compat)

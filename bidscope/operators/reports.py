@@ -112,7 +112,7 @@ def media_funnel(log: DataFrame, app_dict: DataFrame) -> DataFrame:
 
     ``app_dict`` should hold one row per appid (``app_dict_unique``); given
     every dictionary line instead (``app_dict_scan``), an id listed twice gets
-    its totals twice, as the original report did. The log is aggregated per
+    its totals twice, as the legacy report does. The log is aggregated per
     appid first, so only one row per app meets the dictionary in the join.
     """
     totals = funnel(log, ["appid"], "standard")

@@ -19,7 +19,7 @@ are one ``explode``; only rows with a blank app name meet the dictionary,
 only keyword pieces meet the stop words (a small list), and only located
 rows meet the geo cache. Nothing but those narrow projections is shuffled.
 
-With ``compat=True`` it gives the original jobs' values instead: a bare
+With ``compat=True`` it gives the legacy values instead: a bare
 ``APP`` + name tag with no dictionary fallback, the channel tag twice, only
 the first keyword piece and the whole keyword text tested (lengths in UTF-16
 units), and the city tag built from the province.
@@ -102,7 +102,7 @@ def _utf16_length(c: Column) -> Column:
 
 
 def keyword_pieces_compat(keywords: Column | str = "keywords") -> Column:
-    """The original keyword test: the first piece (when there is a '|') and the whole text."""
+    """The legacy keyword test: the first piece (when there is a '|') and the whole text."""
     kw = F.col(keywords) if isinstance(keywords, str) else keywords
     parts = split_drop_trailing(kw, "|")
     first = F.when(kw.contains("|") & (F.size(parts) > 0), parts.getItem(0))

@@ -1,4 +1,4 @@
-"""Plain-SQL pieces shared by the reference statements of the jobs.
+"""Plain-SQL pieces shared by the SQL statements of the jobs.
 
 The statements say in SQL what a job returns, over tables named like its
 inputs, so that an independent engine can check the Spark plans. The pieces

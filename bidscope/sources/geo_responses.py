@@ -79,7 +79,7 @@ def poi_explode(responses: DataFrame, compat: bool = False) -> DataFrame:
     """One row per point of interest of each usable answer: (geohash, id, businessarea, type).
 
     A ``businessarea`` written as ``[]`` or missing is NULL; ``""`` stays ``""``.
-    ``compat`` keeps ``[]`` as the text "[]", as the original reader did.
+    ``compat`` keeps ``[]`` as the text "[]" (the legacy value).
     """
     pois = successful(responses).select("geohash", F.explode("detail.pois").alias("_poi"))
     poi = F.from_json(F.col("_poi"), _POI_SCHEMA)

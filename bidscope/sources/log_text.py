@@ -16,7 +16,7 @@ from bidscope.schema import LOG_FIELDS, LOG_WIDTH
 
 
 def _with_fields(lines: DataFrame, value_col: str = "value", compat: bool = False) -> DataFrame:
-    # ``compat``: the original split used the line's length as its piece limit,
+    # ``compat``: the legacy split uses the line's length as its piece limit,
     # so a line of only 84 commas yields 84 pieces and is dropped.
     fields = F.split(F.col(value_col), ",", F.length(value_col)) if compat else split_keep_empty(value_col, ",")
     return lines.select(F.col(value_col).alias("value"), fields.alias("fields")) \

@@ -1,4 +1,4 @@
-"""The compat switches reproduce the original jobs' values on hand-made rows."""
+"""The compat switches reproduce the legacy values on hand-made rows."""
 
 from __future__ import annotations
 

@@ -42,7 +42,7 @@ def _components(spark, vertices, edges):
     return {r.id: r.component for r in I.connected_components(vdf, edf).collect()}
 
 
-def test_reference_graph(spark):
+def test_two_component_graph(spark):
     ids = [1, 2, 6, 9, 133, 138, 16, 44, 21, 5, 7, 158, 999]
     edges = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138), (5, 158), (7, 158),
              (999, 999), (5, 158)]
