@@ -76,14 +76,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when small-star output (every edge points to a smaller id) is a forest of stars.
 
-    Then every id has one edge, to a centre that has none of its own, and the
-    centre is the smallest id of its component.
+    Then every id has at most one edge out, to a centre that has none of its
+    own, and the centre is the smallest id of its component. One grouped pass
+    over the edges' two ends answers both conditions.
     """
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    if not out_degree.where(F.col("k") > 1).isEmpty():
-        return False
-    centres = edges.select(F.col("dst").alias("src")).distinct()
-    return centres.join(out_degree, "src", "left_semi").isEmpty()
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inn")))
+    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("inn").alias("inn"))
+    return degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0))).isEmpty()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
