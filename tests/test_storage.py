@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from bidscope.operators import reports as R
 from bidscope.session import fresh_path
 from bidscope.sinks import files as S
 from bidscope.sinks.profile_store import ensure_store, read_store, upsert_day
