@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscope.functions.ids import primary_user_id
-from bidscope.operators.tags import keyword_pieces
+from bidscope.operators.tags import keyword_pieces, stopword_filter
 
 # Quantile-summary accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
@@ -51,7 +51,7 @@ def keyword_counts(log: DataFrame, stop_words: DataFrame) -> DataFrame:
     """
     pieces = log.select(F.explode(keyword_pieces()).alias("keyword"))
     counts = pieces.groupBy("keyword").agg(F.count(F.lit(1)).alias("ct"))
-    return counts.join(stop_words.select(F.col("word").alias("keyword")), "keyword", "left_anti")
+    return stopword_filter(counts, stop_words, "keyword")
 
 
 def top_keywords(log: DataFrame, stop_words: DataFrame, n: int = 100) -> DataFrame:

@@ -60,9 +60,14 @@ def bid_measures(log: DataFrame, keep: Sequence[str] = ("sessionid", "uuid")) ->
     return log.select(*keep, *[m[n].alias(n) for n in ("bids", "wins", "spend", "cost")])
 
 
+def row_counts(log: DataFrame, dims: Sequence[Column | str]) -> DataFrame:
+    """Rows per exact value of ``dims``, as ``ct`` (partial counts per task, then one shuffle)."""
+    return log.groupBy(*dims).agg(F.count(F.lit(1)).alias("ct"))
+
+
 def region_counts(log: DataFrame) -> DataFrame:
     """Rows per exact (provincename, cityname)."""
-    return log.groupBy(*REGION_DIMS).agg(F.count(F.lit(1)).alias("ct"))
+    return row_counts(log, REGION_DIMS)
 
 
 def region_funnel(log: DataFrame) -> DataFrame:
@@ -116,8 +121,18 @@ def media_funnel(log: DataFrame, app_dict: DataFrame) -> DataFrame:
     appid first, so only one row per app meets the dictionary in the join.
     """
     totals = funnel(log, ["appid"], "standard")
+    return app_dict_join(totals, app_dict).select("appid", "appname", *FUNNEL_MEASURES)
+
+
+def app_dict_join(totals: DataFrame, app_dict: DataFrame) -> DataFrame:
+    """Per-app ``totals`` with the dictionary name of each app id; ids missing from the dictionary drop out.
+
+    Both sides hold one row per app id, so the inner join meets at most one
+    dictionary row per total. No broadcast hint: adaptive execution broadcasts
+    the dictionary while it is small and keeps a shuffle join beyond that.
+    """
     return totals.join(app_dict.select("appid", "appname"), "appid", "inner") \
-        .select("appid", "appname", *FUNNEL_MEASURES)
+        .select("appid", "appname", *[c for c in totals.columns if c != "appid"])
 
 
 def media_funnel_core(log: DataFrame, app_dict: DataFrame) -> DataFrame:

@@ -97,6 +97,22 @@ def keyword_pieces(keywords: Column | str = "keywords") -> Column:
     return F.filter(F.split(kw, r"\|", -1), lambda p: F.length(p).between(3, 8))
 
 
+def keyword_tokens(keywords: Column | str = "keywords") -> Column:
+    """Every non-empty ``|``-separated keyword token, in order, repeats kept."""
+    kw = F.col(keywords) if isinstance(keywords, str) else keywords
+    return F.filter(F.split(kw, r"\|", -1), lambda p: p != F.lit(""))
+
+
+def stopword_filter(tokens: DataFrame, stop_words: DataFrame, token_col: str = "keyword") -> DataFrame:
+    """``tokens`` without the rows whose ``token_col`` is exactly a stop word (case and spaces count).
+
+    A left anti join on the token: the stop-word list is broadcast by the
+    planner while it is small, else both sides are shuffled on the token.
+    """
+    stops = stop_words.select(F.col("word").alias(token_col))
+    return tokens.join(stops, token_col, "left_anti").select(*tokens.columns)
+
+
 def _utf16_length(c: Column) -> Column:
     return (F.octet_length(F.encode(c, "UTF-16BE")) / 2).cast("int")
 
@@ -154,8 +170,7 @@ def tag_stream(log: DataFrame, lookups: Lookups, keys: Sequence[str] = ("session
         candidates = keyword_pieces_compat() if compat else keyword_pieces()
         pieces = log.select(*keys, F.explode(candidates).alias("_kw"))
         if lookups.stop_words is not None:
-            stops = lookups.stop_words.select(F.col("word").alias("_kw"))
-            pieces = pieces.join(stops, "_kw", "left_anti")
+            pieces = stopword_filter(pieces, lookups.stop_words, "_kw")
         branches.append(_weighted(pieces, keys, F.col("_kw")))
 
     if "business_area" in families and lookups.geo_cache is not None:

@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidscope.functions.ids import id_columns
 from bidscope.operators import estimates as E
 from bidscope.operators import profiles as Pr
+from bidscope.operators import tags as T
 from bidscope.operators.tags import CustomFamily, Lookups, tag_stream
 from bidscope.plans import common
 from bidscope.plans.sql_parts import APP_DICT_SQL, HAS_ID_SQL, cells_sql, not_blank_sql, tag_rows_sql
@@ -96,6 +98,12 @@ TAG_KEYWORDS_SQL = (
     "WHERE length(kw) BETWEEN 3 AND 8 AND kw NOT IN (SELECT word FROM stop_words)"
 )
 
+STOPWORD_FILTER_SQL = (
+    "SELECT sessionid, keyword FROM "
+    "(SELECT sessionid, unnest(string_split(keywords, '|')) AS keyword FROM bid_log) "
+    "WHERE keyword <> '' AND keyword NOT IN (SELECT word FROM stop_words)"
+)
+
 TAG_BUSINESS_AREA_SQL = (
     "SELECT sessionid, area AS tag, CAST(1 AS BIGINT) AS weight FROM ("
     f"  SELECT c.sessionid, unnest(g.areas) AS area FROM ({cells_sql('bid_log', 'sessionid')}) c "
@@ -177,6 +185,17 @@ def profile_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return Pr.profile_window_sum(read_table(spark, data_dir, "profile_history", ["key", "tags", "day"]), first, last)
 
 
+def stopword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-empty keyword token of every log row that is not a stop word: ``(sessionid, keyword)``.
+
+    Unlike the keyword tags, tokens of any length are kept; only exact stop
+    words are removed.
+    """
+    tokens = common.log(spark, data_dir, ["sessionid", "keywords"]) \
+        .select("sessionid", F.explode(T.keyword_tokens()).alias("keyword"))
+    return T.stopword_filter(tokens, common.stop_words(spark, data_dir), "keyword")
+
+
 def top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.top_keywords(common.log(spark, data_dir, ["keywords"]), common.stop_words(spark, data_dir))
 

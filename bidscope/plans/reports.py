@@ -84,6 +84,11 @@ MEDIA_FUNNEL_SQL = (
     "spend, cost FROM t JOIN d ON t.appid = d.appid"
 )
 
+APP_DICT_JOIN_SQL = (
+    f"WITH d AS ({APP_DICT_SQL}), t AS (SELECT appid, COUNT(*) AS ct FROM bid_log GROUP BY appid) "
+    "SELECT t.appid, d.appname, t.ct FROM t JOIN d ON t.appid = d.appid"
+)
+
 MEDIA_FUNNEL_CORE_SQL = (
     f"WITH d AS ({APP_DICT_SQL}), named AS ("
     f"  SELECT l.*, CASE WHEN {not_blank_sql('l.appname')} THEN l.appname "
@@ -148,6 +153,16 @@ def media_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.media_funnel(log, common.app_dict(spark, data_dir))
 
 
+def app_dict_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows per app id, named by the dictionary: ``(appid, appname, ct)``.
+
+    The counts are aggregated per app before the join, so the dictionary
+    meets one row per app however many rows an app has.
+    """
+    totals = R.row_counts(common.log(spark, data_dir, ["appid"]), ["appid"])
+    return R.app_dict_join(totals, common.app_dict(spark, data_dir))
+
+
 def media_funnel_core(spark: SparkSession, data_dir: str) -> DataFrame:
     log = common.log(spark, data_dir, ["appid", "appname", *FUNNEL_INPUT_COLUMNS])
     return R.media_funnel_core(log, common.app_dict(spark, data_dir))

@@ -40,6 +40,8 @@ CASES = [
     (profiling.tag_app, profiling.TAG_APP_SQL),
     (profiling.tag_channel, profiling.TAG_CHANNEL_SQL),
     (profiling.tag_keywords, profiling.TAG_KEYWORDS_SQL),
+    (profiling.stopword_filter, profiling.STOPWORD_FILTER_SQL),
+    (reports.app_dict_join, reports.APP_DICT_JOIN_SQL),
     (profiling.tag_region, profiling.TAG_REGION_SQL),
     (profiling.tag_business_area, profiling.TAG_BUSINESS_AREA_SQL),
     (profiling.daily_session_profiles, profiling.DAILY_SESSION_PROFILES_SQL),

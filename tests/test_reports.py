@@ -78,3 +78,12 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     one = rows_of(R.region_funnel(log.repartition(1)))
     many = rows_of(R.region_funnel(log.repartition(13, "winprice")))
     assert one == many == rows_of(P.region_funnel(spark, sf001))
+
+
+def test_app_dict_join_drops_unknown_ids_and_keeps_totals(spark):
+    totals = spark.createDataFrame([("a1", 3, 1.5), ("a2", 1, 0.0), ("", 4, 2.0)],
+                                   "appid string, ct bigint, spend double")
+    names = spark.createDataFrame([("a1", "Reader"), ("a3", "Other")], "appid string, appname string")
+    got = R.app_dict_join(totals, names)
+    assert got.columns == ["appid", "appname", "ct", "spend"]
+    assert rows_of(got) == [("a1", "Reader", 3, 1.5)]

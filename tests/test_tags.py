@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from bidscope.operators.profiles import session_profiles
-from bidscope.operators.tags import Lookups, app_name_backfill, tag_stream
+from bidscope.operators.tags import Lookups, app_name_backfill, keyword_tokens, stopword_filter, tag_stream
 from helpers import log_rows
 
 
@@ -83,3 +85,14 @@ def test_backfill(spark):
             {"sessionid": "u", "appid": "a1", "appname": " Own "}]
     out = {r.sessionid: r.appname for r in app_name_backfill(log_rows(spark, rows), _lookups(spark).app_dict).collect()}
     assert out == {"s": "Reader", "t": "", "u": " Own "}
+
+
+def test_stopword_filter_exact_match(spark):
+    log = log_rows(spark, [{"sessionid": "s1", "keywords": "free|Free| free|a||music|free|"},
+                           {"sessionid": "s2", "keywords": ""}, {"sessionid": "s3", "keywords": "|||"}])
+    tokens = log.select("sessionid", F.explode(keyword_tokens()).alias("keyword"))
+    stops = spark.createDataFrame([("free",), ("free",), ("a",)], "word string")
+    got = stopword_filter(tokens, stops, "keyword")
+    assert got.columns == ["sessionid", "keyword"]
+    # Only exact matches go: case and leading spaces keep a token; empty tokens never appear.
+    assert sorted(tuple(r) for r in got.collect()) == [("s1", " free"), ("s1", "Free"), ("s1", "music")]
