@@ -123,6 +123,15 @@ def component_members(components: DataFrame) -> DataFrame:
     )
 
 
+def component_sizes(components: DataFrame) -> DataFrame:
+    """One row per component: its id and member count, without gathering the members.
+
+    A partially aggregated count, so a hub component of any size is one
+    counter per task rather than one large row.
+    """
+    return components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+
+
 def _row_contributions(log: DataFrame, lookups: Lookups, key: str, ignore: Sequence[str]) -> DataFrame:
     """(key, tag, weight): each row's tags plus each of its ids at weight 0, keyed by ``key``."""
     rows = rows_with_ids(log, keep=log.columns, ignore=ignore)

@@ -41,6 +41,11 @@ def component_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.component_members(connected_components(spark, data_dir))
 
 
+def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member count of every identity component (the scalable summary of ``component_members``)."""
+    return I.component_sizes(connected_components(spark, data_dir))
+
+
 def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.identity_vertices(_tag_id_log(spark, data_dir), common.lookups(spark, data_dir), _ignore(spark))
 
@@ -84,6 +89,8 @@ COMPONENT_MEMBERS_SQL = (
     "GROUP BY component"
 )
 
+COMPONENT_SIZES_SQL = f"SELECT component, COUNT(*) AS size FROM ({CONNECTED_COMPONENTS_SQL}) GROUP BY component"
+
 UNIFIED_PROFILES_SQL = (
     f"WITH comp AS ({CONNECTED_COMPONENTS_SQL}), rows AS ({_ROWS_SQL}), contrib AS ("
     "  SELECT first_id, tag, 1 AS w FROM ("

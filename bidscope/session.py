@@ -46,13 +46,19 @@ def param(spark: SparkSession, name: str, default: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set from ``spark.checkpoint.dir``, or a temp folder if unset."""
+    """The session's checkpoint folder, from ``spark.checkpoint.dir``.
+
+    Only a local-mode session without one gets a temporary folder; on a
+    cluster every executor must reach the folder, so it has to be configured.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster (e.g. on HDFS or S3)")
         configured = tempfile.mkdtemp(prefix="bidscope-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -60,6 +60,7 @@ CASES = [
     (identity.identity_edges, identity.IDENTITY_EDGES_SQL),
     (identity.connected_components, identity.CONNECTED_COMPONENTS_SQL),
     (identity.component_members, identity.COMPONENT_MEMBERS_SQL),
+    (identity.component_sizes, identity.COMPONENT_SIZES_SQL),
     (identity.unified_profiles, identity.UNIFIED_PROFILES_SQL),
     (identity.profile_preview, identity.PROFILE_PREVIEW_SQL),
     (identity.identity_vertices, identity.IDENTITY_VERTICES_SQL),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import types
+
+import pytest
 from pyspark.sql import functions as F
 
-from bidscope.session import fresh_path
+from bidscope.session import ensure_checkpoint_dir, fresh_path
 from bidscope.sinks import files as S
 from bidscope.sinks.profile_store import ensure_store, read_store, upsert_day
 from conftest import rows_of
@@ -90,3 +93,12 @@ def test_report_sinks_round_trip_on_the_log(spark, sf001):
     core = reports.region_funnel_core(spark, sf001)
     as_lists = core.select("provincename", "cityname", F.array(*[F.col(c).cast("double") for c in core.columns[2:]]))
     assert rows_of(outputs.report_text_sink_job(spark, sf001)) == rows_of(as_lists)
+
+
+def test_cluster_session_needs_a_shared_checkpoint_folder():
+    # A stand-in for a cluster session's context that has no checkpoint folder configured.
+    conf = types.SimpleNamespace(get=lambda key, default=None: default)
+    sc = types.SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getConf=lambda: conf,
+                               setCheckpointDir=lambda path: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(types.SimpleNamespace(sparkContext=sc))
