@@ -86,15 +86,23 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0))).isEmpty()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame | None, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
+                         edges_distinct: bool = False) -> DataFrame:
     """(id, component) for every vertex; component = smallest id of its undirected component.
 
     ``vertices`` has an ``id`` column, ``edges`` ``src`` and ``dst`` columns
-    of the same type. Isolated vertices and self-loops are their own
-    component. Raises if the rounds do not converge within ``max_rounds``.
+    of the same type; with ``vertices=None`` the ends of the edges are the
+    vertices. Isolated vertices and self-loops are their own component.
+    ``edges_distinct`` says the edges hold no repeats, which saves a shuffle.
+    Raises if the rounds do not converge within ``max_rounds``.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
-    current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    ensure_checkpoint_dir(edges.sparkSession)
+    start = edges.select("src", "dst")
+    # Self-loops stay in the first checkpoint, where they can name vertices;
+    # the first round drops them.
+    current = (start if edges_distinct else start.distinct()).checkpoint()
+    if vertices is None:
+        vertices = current.select(F.col("src").alias("id")).unionByName(current.select(F.col("dst").alias("id")))
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
@@ -108,11 +116,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def id_components(log: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
-    """Components of the identity graph of ``log``: one row per distinct id."""
-    rows = rows_with_ids(log.select(*id_columns()), ignore=ignore)
-    vertices = rows.select(F.explode("ids").alias("id"))
-    edges = rows.select(F.col("first_id").alias("src"), F.explode("ids").alias("dst"))
-    return connected_components(vertices, edges)
+    """Components of the identity graph of ``log``: one row per distinct id.
+
+    The log is scanned once: every id of a row is the end of an edge from the
+    row's first id (itself included), so the distinct edge list, written once
+    to the checkpoint folder, also names every vertex.
+    """
+    return connected_components(None, identity_edges(log, ignore), edges_distinct=True)
 
 
 def component_members(components: DataFrame) -> DataFrame:
