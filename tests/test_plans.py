@@ -43,3 +43,11 @@ def test_media_report_joins_after_aggregating(spark, sf001):
     plan = _explain(reports.media_funnel(spark, sf001))
     # The dictionary meets per-app totals; the join sits above the log's aggregate.
     assert plan.index("Join") < plan.rindex("HashAggregate")
+
+
+def test_components_read_the_log_once(spark, sf001):
+    # The rounds start from a checkpoint of the distinct edges; the labelled vertices
+    # come from that checkpoint too, so the final plan reads no Parquet at all.
+    plan = _explain(identity.connected_components(spark, sf001))
+    assert "Scan parquet" not in plan
+    assert "ExistingRDD" in plan
