@@ -169,16 +169,18 @@ def identity_vertices(log: DataFrame, lookups: Lookups, ignore: Sequence[str] =
 
     Rows are numbered at the scan so each row's tags can be gathered; the
     numbering depends only on the file splits, so every branch sees the same one.
+    Tags are keyed by (row number, first id): every row has its ids as weight-0
+    tags, so the per-row groups already name each row's first id and no join
+    back to the rows is needed.
     """
     numbered = log.withColumn("_rid", F.monotonically_increasing_id())
     rows = rows_with_ids(numbered, keep=numbered.columns, ignore=ignore)
-    tags = tag_stream(rows, lookups, keys=["_rid"]).unionByName(
-        rows.select("_rid", F.explode("ids").alias("tag"), F.lit(0).cast("long").alias("weight"))
-    )
-    per_row = tags.groupBy("_rid").agg(F.sort_array(F.collect_list(F.struct("tag", "weight"))).alias("tags"))
-    first = rows.select("_rid", F.col("first_id").alias("id")).join(per_row, "_rid", "left").select(
-        "id", F.coalesce(F.col("tags"), F.array().cast("array<struct<tag:string,weight:bigint>>")).alias("tags")
+    keys = ["_rid", "first_id"]
+    tags = tag_stream(rows, lookups, keys=keys).unionByName(
+        rows.select(*keys, F.explode("ids").alias("tag"), F.lit(0).cast("long").alias("weight"))
     )
+    first = tags.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("tag", "weight"))).alias("tags")) \
+        .select(F.col("first_id").alias("id"), "tags")
     others = rows.select(F.posexplode("ids").alias("_pos", "id")).where(F.col("_pos") > 0).select(
         "id", F.array().cast("array<struct<tag:string,weight:bigint>>").alias("tags")
     )
