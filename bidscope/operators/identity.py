@@ -192,7 +192,12 @@ def component_join(vertices: DataFrame, components: DataFrame) -> DataFrame:
     return vertices.join(components.select("id", "component"), "id", "inner").select("id", "component", "tags")
 
 
-def profile_preview(profiles: DataFrame, n: int = 20, user_col: str = "user") -> DataFrame:
-    """Every row of the ``n`` users with the smallest names: whole profiles, not ``n`` rows."""
-    first_users = profiles.select(user_col).distinct().orderBy(user_col).limit(n)
+def profile_preview(profiles: DataFrame, n: int = 20, user_col: str = "user",
+                    users: DataFrame | None = None) -> DataFrame:
+    """Every row of the ``n`` users with the smallest names: whole profiles, not ``n`` rows.
+
+    ``users`` may name the profiles' users (column ``user_col``) from a cheaper
+    source, such as the component table, so the profiles are evaluated once.
+    """
+    first_users = (profiles if users is None else users).select(user_col).distinct().orderBy(user_col).limit(n)
     return profiles.join(F.broadcast(first_users), user_col, "left_semi")

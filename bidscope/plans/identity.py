@@ -7,6 +7,7 @@ Ids to leave out of the graph (placeholders) come from the comma-separated
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidscope.functions.ids import id_columns
 from bidscope.operators import identity as I
@@ -62,8 +63,16 @@ def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole unified profiles of the first users by name.
+
+    Every component holds some row's first id, so the users are exactly the
+    component ids; they are taken from the checkpointed component table.
+    """
     n = int(param(spark, "identity.preview", "20"))
-    return I.profile_preview(unified_profiles(spark, data_dir), n)
+    ignore = _ignore(spark)
+    components = I.id_components(_id_log(spark, data_dir), ignore)
+    profiles = I.unified_profiles(_tag_id_log(spark, data_dir), common.lookups(spark, data_dir), components, ignore)
+    return I.profile_preview(profiles, n, users=components.select(F.col("component").alias("user")))
 
 
 IDENTITY_EDGES_SQL = (
