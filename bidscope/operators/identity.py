@@ -99,10 +99,11 @@ def connected_components(vertices: DataFrame | None, edges: DataFrame, max_round
     ensure_checkpoint_dir(edges.sparkSession)
     start = edges.select("src", "dst")
     # Self-loops stay in the first checkpoint, where they can name vertices;
-    # the first round drops them.
-    current = (start if edges_distinct else start.distinct()).checkpoint()
+    # the rounds read it without them.
+    start = (start if edges_distinct else start.distinct()).checkpoint()
     if vertices is None:
-        vertices = current.select(F.col("src").alias("id")).unionByName(current.select(F.col("dst").alias("id")))
+        vertices = start.select(F.col("src").alias("id")).unionByName(start.select(F.col("dst").alias("id")))
+    current = start.where(F.col("src") != F.col("dst"))
     for _ in range(max_rounds):
         current = _small_star(_large_star(current)).checkpoint()
         if _is_star_forest(current):
