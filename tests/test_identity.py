@@ -120,3 +120,17 @@ def test_preview_takes_whole_profiles(spark):
     out = I.profile_preview(prof, 20).collect()
     assert {r.user for r in out} == {f"u{i:02d}" for i in range(20)}
     assert len(out) == 60
+
+
+def test_hub_id_on_a_third_of_the_rows(spark):
+    # Made-up rows: one IMEI shared by a third of the rows (a hub), the rest in pairs by MAC.
+    rows = [{"imei": "hub", "mac": f"m{i}"} for i in range(100)]
+    rows += [{"imei": f"i{i}", "mac": f"n{i // 2}"} for i in range(200)]
+    log = log_rows(spark, rows)
+    ids = [[f"IM: {r['imei']}", f"MC: {r['mac']}"] for r in rows]
+    vs = {i for r in ids for i in r}
+    want = union_find(vs, [(r[0], i) for r in ids for i in r])
+    comps = I.id_components(log)
+    assert {r.id: r.component for r in comps.collect()} == want
+    sizes = sorted((r.size for r in I.component_sizes(comps).collect()), reverse=True)
+    assert sizes[0] == 101 and sizes[1:] == [3] * 100
