@@ -3,7 +3,7 @@
 1. Every text becomes its set of distinct 5-word shingles; equal sets are one
    vertex, named by the smallest id that has it.
 2. Partition signatures (``bidscope.llm.shingles``) are shuffled once; only
-   those that several vertices share are kept.
+   those that several vertices share are kept, one for each group of holders.
 3. The vertices of a signature are compared with one of them, the pivot, and
    not with each other. A vertex with less than 0.6 in common with the pivot
    cannot be alike to one that is alike to the pivot (Jaccard distance is a
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     described = stage(texts.mapInArrow(
         _describe, "id long, n_shingles long, digest long, usual array<struct<shingle:long,texts:long>>"), "sets")
     usual = described.select(F.explode("usual").alias("u")).groupBy("u.shingle").agg(F.sum("u.texts").alias("texts"))
-    common = np.sort(np.array([r[0] for r in usual.where("texts >= 16").orderBy(
+    common = np.sort(np.array([r[0] for r in usual.where("texts >= 4").orderBy(
         F.desc("texts"), "shingle").limit(COMMON_SHINGLES).collect()], dtype=np.int64).view(np.uint64))
 
     known = described.where("id IS NOT NULL AND n_shingles > 0").select("id", "n_shingles", "digest")
@@ -186,8 +186,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     per = Window.partitionBy("signature")
     signed = texts.where("id IS NOT NULL").mapInArrow(_sign(common), "signature long, id long")
-    several = signed.withColumns({"low": F.min("id").over(per), "high": F.max("id").over(per)}).where(
-        "low < high").select("signature", "id")
+    # Copies share many signatures with the same holders: one for each group of holders is enough.
+    several = signed.withColumns({
+        "low": F.min("id").over(per), "high": F.max("id").over(per), "holders": F.bit_xor(F.xxhash64("id")).over(per),
+    }).where("low < high").select(F.col("holders").alias("signature"), "id").distinct()
     shared = stage(several.join(copies.distinct(), "id", "left").select(
         "signature", F.coalesce("vertex", "id").alias("id")).distinct(), "signatures")
     wanted = small_side(stage(shared.select("id").distinct(), "wanted"))

@@ -71,14 +71,15 @@ def set_slices(texts: list[str | None]) -> Iterator[tuple[int, Sets]]:
         yield at, Sets(part)
 
 
-def signatures(sets: Sets, chosen: np.ndarray, common: np.ndarray, loose: int = 1,
-               width: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def signatures(sets: Sets, chosen: np.ndarray, common: np.ndarray, loose: int = 0,
+               width: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """(text, signature) pairs of the chosen texts, so that two alike sets share at least one.
 
     The feature domain falls into groups of ``width`` parts. Alike sets have
     more than ``loose`` unequal parts in a few groups only; in the others
     some choice of ``width - loose`` parts holds the same elements of both,
-    so every such choice is signed. Shingles in ``common`` (sorted) are left
+    so every such choice is signed. Wider choices are shared less by chance but
+    are more in number; by default a part alone is one. Shingles in ``common`` (sorted) are left
     out, which only brings sets closer and keeps a passage that many texts
     quote from becoming a signature. Choices without elements sign nothing;
     a set with so many of them that an alike set might agree in nothing else
