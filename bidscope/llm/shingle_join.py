@@ -69,19 +69,31 @@ def _sign(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shared and total shingles of each pair of texts."""
     for batch in batches:
-        for at, sets in set_slices(batch.column(1).to_pylist()):
-            lists = pa.ListArray.from_arrays(pa.array(sets.first, pa.int32()), pa.array(sets.values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(sets.size)), lists], ["id", "shingles"])
+        a, b, left, right = batch.columns
+        right = right.to_pylist()
+        for at, sets in set_slices(left.to_pylist()):
+            n = len(sets.size)
+            shared, either = [], []
+            others = (s.values[i:j] for _, s in set_slices(right[at:at + n]) for i, j in zip(s.first[:-1], s.first[1:]))
+            for i, j, other in zip(sets.first[:-1], sets.first[1:], others):
+                shared.append(len(np.intersect1d(sets.values[i:j], other, assume_unique=True)))
+                either.append(int(j - i) + len(other) - shared[-1])
+            yield pa.RecordBatch.from_arrays(
+                [a.slice(at, n), b.slice(at, n), pa.array(shared, pa.int64()), pa.array(either, pa.int64())],
+                ["a", "b", "shared", "either"])
 
 
-def _similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with their Jaccard distance in fractions: ``shared`` and ``either`` element counts."""
-    own = [sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab"]
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(own[0], "a").join(own[1], "b").select("a", "b", shared.cast("long").alias("shared"), (
-        F.size("set_a") + F.size("set_b") - shared).cast("long").alias("either"))
+def _similarity(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the numbers of ``shared`` shingles and of those in ``either``.
+
+    Texts are joined rather than their sets: they are half as large.
+    """
+    own = [texts.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab"]
+    return pairs.join(own[0], "a").join(own[1], "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        _compare, "a long, b long, shared long, either long")
 
 
 def _block_links(block: pd.DataFrame) -> pd.DataFrame:
@@ -90,13 +102,15 @@ def _block_links(block: pd.DataFrame) -> pd.DataFrame:
     left, right = block[block["border"]], block[~block["border"]]
     if len(left) and len(right):
         ids = right["id"].to_numpy()
-        size = right["shingles"].map(len).to_numpy()
-        values, owner = np.concatenate(right["shingles"].to_list()), np.repeat(np.arange(len(ids)), size)
+        sets = [s.values[i:j] for _, s in set_slices(right["text"].to_list()) for i, j in zip(s.first[:-1], s.first[1:])]
+        asked = [s.values[i:j] for _, s in set_slices(left["text"].to_list()) for i, j in zip(s.first[:-1], s.first[1:])]
+        size = np.array([len(s) for s in sets])
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(ids)), size)
         order = np.argsort(values)
         values, owner = values[order], owner[order]
         tree = np.arange(len(ids) + len(left))
         place = {v: i for i, v in enumerate(ids.tolist())}
-        for i, (x, shingles) in enumerate(zip(left["id"], left["shingles"])):
+        for i, (x, shingles) in enumerate(zip(left["id"].tolist(), asked)):
             low, high = (np.searchsorted(values, shingles, side) for side in ("left", "right"))
             count = high - low
             hits = owner[np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
@@ -109,24 +123,22 @@ def _block_links(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["src", "dst"], dtype="int64")
 
 
-def _neighbourhood_links(near: DataFrame, sets: DataFrame) -> DataFrame:
+def _neighbourhood_links(near: DataFrame, texts: DataFrame) -> DataFrame:
     """Links of the borderline vertices of each pivot with all vertices near it, compared block by block."""
-    near = near.withColumnRenamed("b", "id")
-    sized = near.join(sets, "id")
-    blocks = near.join(sets.select("id", F.size("shingles").alias("n")), "id").groupBy("a").agg(
+    blocks = near.groupBy("a").agg(
         F.ceil(F.count_if("border") / BLOCK_SETS).alias("rows"),
-        F.ceil(F.greatest(F.sum("n") / BLOCK_SHINGLES, F.count("*") / (16 * BLOCK_SETS))).alias("columns"),
+        F.ceil(F.greatest(F.sum("either") / BLOCK_SHINGLES, F.count("*") / (16 * BLOCK_SETS))).alias("columns"),
     ).where("rows > 0")
-    sized = sized.join(blocks, "a")
+    sized = near.join(blocks, "a").select("a", F.col("b").alias("id"), "border", "rows", "columns").join(texts, "id")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     spot = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
-    left = sized.where("border").select("a", spot("rows").alias("r"), every("columns").alias("c"), "id", "shingles", "border")
-    right = sized.select("a", every("rows").alias("r"), spot("columns").alias("c"), "id", "shingles",
+    left = sized.where("border").select("a", spot("rows").alias("r"), every("columns").alias("c"), "id", "text", "border")
+    right = sized.select("a", every("rows").alias("r"), spot("columns").alias("c"), "id", "text",
                          F.lit(False).alias("border"))
     return left.unionByName(right).groupBy("a", "r", "c").applyInPandas(_block_links, "src long, dst long")
 
 
-def _links(shared: DataFrame, sets: DataFrame) -> list[DataFrame]:
+def _links(shared: DataFrame, texts: DataFrame) -> list[DataFrame]:
     """All links among vertices that share a signature, up to those implied by others.
 
     ``shared`` has (signature, id). ``near`` names a pivot within 0.6 of the
@@ -138,11 +150,11 @@ def _links(shared: DataFrame, sets: DataFrame) -> list[DataFrame]:
         pivots = left.where("near IS NULL").groupBy("signature").agg(F.min("id").alias("a"))
         against = left.join(pivots, "signature", "left").where("a IS NULL OR id != a")
         pairs = against.where("a IS NOT NULL").select("a", F.col("id").alias("b")).distinct()
-        compared = stage(_similarity(pairs, sets), "compared")
+        compared = stage(_similarity(pairs, texts), "compared")
         found.append(compared.where("5 * shared >= 4 * either").select(F.col("a").alias("src"), F.col("b").alias("dst")))
         close = compared.where("5 * shared >= 3 * either").select(
-            "a", "b", F.expr("5 * shared < 4 * either").alias("border"))
-        found.append(stage(_neighbourhood_links(close, sets), "links"))
+            "a", "b", "either", F.expr("5 * shared < 4 * either").alias("border"))
+        found.append(stage(_neighbourhood_links(close, texts), "links"))
         rest = against.join(compared.withColumnRenamed("b", "id"), ["a", "id"], "left").where(
             "a IS NULL OR 5 * shared < 4 * either").select(
             "signature", "id", F.coalesce("near", F.when(F.expr("5 * shared >= 3 * either"), F.col("a"))).alias("near"))
@@ -156,7 +168,7 @@ def _links(shared: DataFrame, sets: DataFrame) -> list[DataFrame]:
     first, second = (left.select("signature", F.col("id").alias(c), F.col("near").alias(f"near_{c}")) for c in "ab")
     pairs = first.join(second, "signature").where(
         "a < b AND (near_a IS NULL OR near_b IS NULL OR near_a != near_b)").select("a", "b").distinct()
-    found.append(_similarity(pairs, sets).where("5 * shared >= 4 * either").select(
+    found.append(_similarity(pairs, texts).where("5 * shared >= 4 * either").select(
         F.col("a").alias("src"), F.col("b").alias("dst")))
     return found
 
@@ -193,10 +205,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = stage(several.join(copies.distinct(), "id", "left").select(
         "signature", F.coalesce("vertex", "id").alias("id")).distinct(), "signatures")
     wanted = small_side(stage(shared.select("id").distinct(), "wanted"))
-    sets = stage(texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>"), "shingles")
+    holders = stage(texts.join(wanted, "id", "left_semi"), "texts")
 
     linked = None
-    for links in _links(shared, sets):
+    for links in _links(shared, holders):
         linked = links if linked is None else linked.unionByName(links)
     merged = stage(connected_components(None, linked).where("id != component"), "components")
     of_copies = copies.join(merged.withColumnRenamed("id", "vertex"), "vertex", "left").select(
