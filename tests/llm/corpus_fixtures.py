@@ -1,4 +1,4 @@
-"""Helpers of the corpus operators' tests."""
+"""Fixtures of the corpus operators' tests."""
 
 from __future__ import annotations
 

@@ -7,6 +7,7 @@ import hashlib
 import pytest
 
 from bidscope.llm.archives import parse_record, plan_records, read_archives, write_archives
+from corpus_fixtures import rng
 
 
 @pytest.fixture

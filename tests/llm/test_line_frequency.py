@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from bidscope.llm.line_frequency import drop_frequent_lines
+from corpus_fixtures import docs, rng
 
 
 def test_lines_of_a_site_are_dropped_only_there(docs, rng):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from bidscope.llm.phrase_fingerprint import cut_phrases, fingerprints, likeness, neighbour_likeness
+from corpus_fixtures import docs, rng
 
 
 def phrases(words):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from bidscope.llm.shingle_join import near_duplicates
+from corpus_fixtures import docs, rng
 
 
 def brute_force(rows):

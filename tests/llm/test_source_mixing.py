@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bidscope.llm.source_mixing import mix_sources, rake, token_count
+from corpus_fixtures import docs, rng
 
 
 def shares(rows, key, value):
