@@ -54,7 +54,7 @@ def split_drop_trailing(c: Column | str, sep: str) -> Column:
     """
     c = col_of(c)
     quoted = "\\" + sep if sep in "|.;^$*+?()[]{}\\" else sep
-    stripped = F.regexp_replace(c, quoted + "+$", "")
+    stripped = F.regexp_replace(c, quoted + r"+\z", "")
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(stripped, quoted, -1))
 
 

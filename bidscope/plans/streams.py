@@ -15,7 +15,7 @@ from bidscope.plans.sql_parts import typed_log_sql
 from bidscope.schema import LEDGER_SCHEMA, LOG_SCHEMA
 from bidscope.session import fresh_path, param
 from bidscope.sinks.files import read_latest
-from bidscope.sources.tables import read_table
+from bidscope.sources.tables import read_table, table_path
 from bidscope.streaming import messages as M
 
 DEFAULT_GROUP = "log-ingest"
@@ -25,7 +25,8 @@ def _source(spark: SparkSession, data_dir: str) -> M.MessageSource:
     brokers = param(spark, "stream.brokers", "")
     if brokers:
         return M.MessageSource(brokers=brokers, partitions=int(param(spark, "stream.partitions", "1")))
-    return M.MessageSource(folder=data_dir, glob="ad_messages.parquet")
+    # A pattern, as a plain path may only name a folder while the table may be one file or a folder of parts.
+    return M.MessageSource(folder=table_path(data_dir, "ad_message[s]"))
 
 
 def _group(spark: SparkSession) -> str:

@@ -22,7 +22,8 @@ _DETAIL_SCHEMA = (
     "pois array<string>"
 )
 _POI_SCHEMA = "id string, businessarea string, type string"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                 "allowSingleQuotes": "false"}
 
 
 def _parsed(responses: DataFrame) -> DataFrame:
@@ -78,16 +79,15 @@ def business_areas_extract(responses: DataFrame) -> DataFrame:
 def poi_explode(responses: DataFrame, compat: bool = False) -> DataFrame:
     """One row per point of interest of each usable answer: (geohash, id, businessarea, type).
 
-    A ``businessarea`` written as ``[]`` or missing is NULL; ``""`` stays ``""``.
+    A ``businessarea`` or ``type`` written as ``[]`` or missing is NULL; ``""`` stays ``""``.
     ``compat`` keeps ``[]`` as the text "[]" (the legacy value).
     """
     pois = successful(responses).select("geohash", F.explode("detail.pois").alias("_poi"))
     poi = F.from_json(F.col("_poi"), _POI_SCHEMA)
-    area = poi.getField("businessarea")
+    text_or_null = lambda c: c if compat else F.when(F.trim(c) != F.lit("[]"), c)
     return pois.select(
         "geohash",
         poi.getField("id").alias("id"),
-        (area if compat else F.when(F.trim(area) == F.lit("[]"), F.lit(None).cast("string")).otherwise(area))
-        .alias("businessarea"),
-        poi.getField("type").alias("type"),
+        text_or_null(poi.getField("businessarea")).alias("businessarea"),
+        text_or_null(poi.getField("type")).alias("type"),
     )
