@@ -10,8 +10,9 @@ each round is a few grouped aggregations and joins over the edge list, the
 number of rounds grows with the logarithm of the component size rather than
 its diameter, and every round's edges are checkpointed to the shared
 checkpoint folder, which cuts the lineage and survives lost executors. Hub
-ids (placeholders shared by many devices) only make one key large in a
-partially aggregated group-by or in a join that adaptive execution splits.
+ids (placeholders shared by many devices) make one key large in joins. Adaptive
+execution splits such a key only where both sides of the join are plain
+shuffles, so every table aggregated by the join key is checkpointed first.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from bidscope.functions.ids import all_user_ids, id_columns
 from bidscope.operators.tags import Lookups, tag_stream
-from bidscope.session import ensure_checkpoint_dir
+from bidscope.session import ensure_checkpoint_dir, fresh_path
 
 MAX_ROUNDS = 64
 
@@ -58,7 +59,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest id of the node's neighbourhood."""
     both = _both_ways(edges)
-    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    mins = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")).checkpoint()
     # Repeated edges are removed by the small-star step that always follows.
     return both.where(F.col("dst") > F.col("src")).join(mins, "src") \
         .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
@@ -67,7 +68,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     down = _both_ways(edges).where(F.col("dst") < F.col("src"))
-    mins = down.groupBy("src").agg(F.min("dst").alias("m"))
+    mins = down.groupBy("src").agg(F.min("dst").alias("m")).checkpoint()
     to_min = down.join(mins, "src").select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     self_to_min = mins.select("src", F.col("m").alias("dst"))
     return to_min.unionByName(self_to_min).where(F.col("src") != F.col("dst")).distinct()
@@ -105,7 +106,7 @@ def connected_components(vertices: DataFrame | None, edges: DataFrame, max_round
         vertices = start.select(F.col("src").alias("id")).unionByName(start.select(F.col("dst").alias("id")))
     current = start.where(F.col("src") != F.col("dst"))
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        current = _small_star(_large_star(current).checkpoint()).checkpoint()
         if _is_star_forest(current):
             break
     else:
@@ -121,9 +122,10 @@ def id_components(log: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
 
     The log is scanned once: every id of a row is the end of an edge from the
     row's first id (itself included), so the distinct edge list, written once
-    to the checkpoint folder, also names every vertex.
+    to the checkpoint folder, also names every vertex. The result is
+    checkpointed too: joins on its ids can then split a hub id.
     """
-    return connected_components(None, identity_edges(log, ignore), edges_distinct=True)
+    return connected_components(None, identity_edges(log, ignore), edges_distinct=True).checkpoint()
 
 
 def component_members(components: DataFrame) -> DataFrame:
@@ -168,14 +170,17 @@ def unified_profiles(log: DataFrame, lookups: Lookups, components: DataFrame,
 def identity_vertices(log: DataFrame, lookups: Lookups, ignore: Sequence[str] = ()) -> DataFrame:
     """(id, tags) per (row, id): the row's first id carries its sorted tags plus its ids at weight 0.
 
-    Rows are numbered at the scan so each row's tags can be gathered; the
-    numbering depends only on the file splits, so every branch sees the same one.
-    Tags are keyed by (row number, first id): every row has its ids as weight-0
+    Rows are numbered so each row's tags can be gathered, and written once with
+    their numbers: every tag branch sees the same ones, whatever ``log`` is
+    made of, and the log is read once. Tags are keyed by (row number, first id): every row has its ids as weight-0
     tags, so the per-row groups already name each row's first id and no join
     back to the rows is needed.
     """
     numbered = log.withColumn("_rid", F.monotonically_increasing_id())
-    rows = rows_with_ids(numbered, keep=numbered.columns, ignore=ignore)
+    rows = rows_with_ids(numbered, keep=numbered.columns, ignore=ignore).drop(*id_columns())
+    path = fresh_path(log.sparkSession, "numbered-rows")
+    rows.write.parquet(path)
+    rows = log.sparkSession.read.schema(rows.schema).parquet(path)
     keys = ["_rid", "first_id"]
     tags = tag_stream(rows, lookups, keys=keys).unionByName(
         rows.select(*keys, F.explode("ids").alias("tag"), F.lit(0).cast("long").alias("weight"))

@@ -99,13 +99,24 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/version={version}")
 
 
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """The versions completely written under ``path``."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
+    done = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found)
+    return [int(s.getPath().getParent().getName().removeprefix("version=")) for s in done or []]
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The newest snapshot written by ``write_version`` (the newest before version ``before`` if given)."""
-    versions = spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.LongType())])).parquet(path)
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(newest, "version", "left_semi").select(*[f.name for f in schema.fields])
+    """The newest snapshot written by ``write_version`` (the newest before version ``before`` if given).
+
+    It is found by the folder names, and only its folder is read. Without
+    such a snapshot the result is empty. Older versions are never removed here;
+    all but the newest two may be deleted while no stream writes.
+    """
+    found = [v for v in versions(spark, path) if before is None or v < before]
+    if not found:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/version={max(found)}")
 
 
 def lookup_publish(df: DataFrame, path: str) -> None:

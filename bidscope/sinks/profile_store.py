@@ -41,13 +41,15 @@ def import_profiles(spark: SparkSession, profiles: DataFrame, path: str) -> None
 def upsert_day(spark: SparkSession, path: str, profiles: DataFrame, day: str) -> None:
     """Upsert long (key, tag, weight) profiles as the rows of ``day``."""
     ensure_store(spark, path)
-    new_rows = to_tag_maps(profiles, day)
-    old_day = read_store(spark, path).where(F.col("day") == day)
-    merged = old_day.join(new_rows.select("key"), "key", "left_anti").unionByName(new_rows.select("key", "tags", "day"))
     staging = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy("day").parquet(staging)
     try:
-        staged = spark.read.schema(PROFILE_SCHEMA).parquet(staging)
+        # The new rows are used twice; written first, the profiles are evaluated once.
+        to_tag_maps(profiles, day).select("key", "tags", "day").write.parquet(f"{staging}/new")
+        new_rows = spark.read.schema(PROFILE_SCHEMA).parquet(f"{staging}/new")
+        old_day = read_store(spark, path).where(F.col("day") == day)
+        merged = old_day.join(new_rows.select("key"), "key", "left_anti").unionByName(new_rows)
+        merged.select("key", "tags", "day").write.partitionBy("day").parquet(f"{staging}/merged")
+        staged = spark.read.schema(PROFILE_SCHEMA).parquet(f"{staging}/merged")
         if staged.isEmpty():
             return
         staged.select("key", "tags", "day").write.mode("overwrite") \

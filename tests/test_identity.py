@@ -134,3 +134,36 @@ def test_hub_id_on_a_third_of_the_rows(spark):
     assert {r.id: r.component for r in comps.collect()} == want
     sizes = sorted((r.size for r in I.component_sizes(comps).collect()), reverse=True)
     assert sizes[0] == 101 and sizes[1:] == [3] * 100
+
+
+def test_hub_joins_are_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    I.ensure_checkpoint_dir(spark)
+    hub = spark.range(1, 200_001, numPartitions=8)
+    below = hub.select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    above = hub.select(F.lit(300_000).cast("long").alias("src"), F.col("id").alias("dst"))
+    components = hub.select("id", F.lit(0).cast("long").alias("component")).unionByName(
+        spark.range(1).select("id", F.col("id").alias("component"))).checkpoint()
+    vertices = hub.select((F.col("id") > 200_000).cast("long").alias("id"), F.array("id").alias("tags"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = [I._large_star(below), I._small_star(above), I.component_join(vertices, components)]
+        for df in joined:
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_identity_vertices_of_a_repartitioned_log(spark, sf0001):
+    log, lookups = plan._tag_id_log(spark, sf0001), common.lookups(spark, sf0001)
+    rows = lambda df: sorted(str(r) for r in df.collect())
+    assert rows(I.identity_vertices(log.repartition(7), lookups)) == rows(I.identity_vertices(log, lookups))
