@@ -1,8 +1,9 @@
 """Boilerplate lines of a site: those that too large a part of the site's pages contain.
 
-Each page counts once for each distinct line. Lines that several pages of a
-site have, in more than ``ratio`` of its pages, are dropped from the site's
-pages. A site has at most (mean distinct lines per page) / ratio such lines,
+Each page counts once for each distinct line, and copies of a page count as
+one page: they repeat a text, not the frame around different texts. Lines that
+several pages of a site have, in more than ``ratio`` of its pages, are dropped
+from the site's pages. A site has at most (mean distinct lines per page) / ratio such lines,
 so they fit into one array per site, and pages only meet their own site's
 array: the texts are not shuffled while those arrays are small together, and
 not gathered by site or line in any case.
@@ -31,12 +32,17 @@ def _line_key(line: Column) -> Column:
 
 def frequent_lines(docs: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = RATIO,
                    least_pages: int = LEAST_PAGES) -> DataFrame:
-    """(site, line, pages, site_pages) for each boilerplate line; ``line`` is its hash."""
-    pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text"))
+    """(site, line, pages, site_pages) for each boilerplate line; ``line`` is its hash.
+
+    Pages of a site with the same lines are copies, whatever blank lines and
+    spaces around lines they have.
+    """
+    keys = F.array_compact(F.array_distinct(F.transform(_lines(F.col(text_col)), _line_key)))
+    pages = docs.select(F.col(site_col).alias("site"), keys.alias("lines")).distinct()
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    keys = F.array_compact(F.array_distinct(F.transform(_lines("text"), _line_key)))
-    counts = pages.select("site", F.explode(keys).alias("line")).groupBy("site", "line").agg(
-        F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    # An outer explode puts no filter below the distinct pages, so that both aggregates read one shuffle of them.
+    counts = pages.select("site", F.explode_outer("lines").alias("line")).groupBy("site", "line").agg(
+        F.count("*").alias("pages")).where(F.col("line").isNotNull() & (F.col("pages") >= least_pages))
     same = counts["site"].eqNullSafe(totals["site"])
     return counts.join(totals, same).where(F.col("pages") > ratio * F.col("site_pages")).select(
         counts["site"], "line", "pages", "site_pages")
