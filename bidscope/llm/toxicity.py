@@ -3,11 +3,13 @@
 Both are Kneser-Ney bigram models: a word's own weight is the number of
 different words it follows, so a phrase copied a thousand times counts once,
 and whatever is rare in a class falls back to counts shared by both, where it
-speaks for neither. Words count by their first letters, which an insult's
-inflected and compounded forms have in common. A text is scored by the difference of its log-likelihoods
-per word, over the whole text and over its most suspicious ``PASSAGE`` words,
-so that one insult in a long text is not averaged away. A logistic
-curve, fitted on texts the models have not seen, turns both into a probability.
+speaks for neither. Words too rare to speak for themselves fall back to a stem,
+their first letters, whose weight is the number of different words it begins:
+an insult does not make its first letters suspicious, only many inflected or
+compounded forms of one do, and they must part right after the stem. A text is
+scored by the difference of its log-likelihoods per word, over the whole text
+and over its most suspicious ``PASSAGE`` words, so that one insult in a long
+text is not averaged away. A logistic curve, fitted on texts the models have not seen, turns both into a probability.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.llm.words import mix, slices, words_of
+from bidscope.llm.words import Words, mix, slices, stems_of, words_of
 
 SAMPLE_TEXTS = 4000
 DISCOUNT = 1.0
@@ -28,29 +30,32 @@ DEVIATIONS = 2.0
 LEAST = 4
 TABLE = 1 << 18
 PASSAGE = 1
-HEAD = 4
+STEMS = (4, 5, 6, 7)
 THRESHOLD = 0.7
 
 
 @dataclass
 class Model:
-    """Log-likelihood differences (toxic - ordinary): of words, of falling back after a word, and of known pairs."""
+    """Log-likelihood differences (toxic - ordinary): of words, of stems, of falling back after a word, and of known pairs."""
 
     words: np.ndarray
     word_value: np.ndarray
+    stems: np.ndarray
+    stem_value: np.ndarray
+    after: np.ndarray
     after_value: np.ndarray
     pairs: np.ndarray
     pair_value: np.ndarray
     curve: np.ndarray  # weights of (1, whole text, best passage)
 
 
-def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of words without punctuation at their ends, hashes of each with the word before it, and text limits."""
-    words = words_of([t.translate(_BARE) for t in texts], head=HEAD)
+def _words(texts: list[bytes]) -> tuple[Words, np.ndarray]:
+    """Words without punctuation at their ends, and the hash of the word before each."""
+    words = words_of([t.translate(_BARE) for t in texts])
     before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]]) if len(words.hashes) else words.hashes
     starts = words.first[:-1]
     before[starts[starts < len(before)]] = np.uint64(0)
-    return words.hashes, before, words.first
+    return words, before
 
 
 #: Punctuation separates words here.
@@ -66,8 +71,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = np.array(batch.column(0).to_pylist())
         for at, part in slices(batch.column(1).to_pylist()):
-            word, before, first = _words(part)
-            label = np.repeat(toxic[at:at + len(part)], np.diff(first)).astype(np.uint64)
+            words, before = _words(part)
+            word = words.hashes
+            label = np.repeat(toxic[at:at + len(part)], np.diff(words.first)).astype(np.uint64)
             third = np.concatenate([np.zeros(1, np.uint64), before[:-1]])
             _, one = np.unique(_pair(third, _pair(before, word)) + label, return_index=True)
             yield pa.RecordBatch.from_arrays(
@@ -75,6 +81,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["first", "before", "word", "toxic"])
 
 
+def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(toxic, word, its stems) for each distinct word in a slice; stem 0 if the word is not longer."""
+    for batch in batches:
+        toxic = np.array(batch.column(0).to_pylist())
+        for at, part in slices(batch.column(1).to_pylist()):
+            words, _ = _words(part)
+            label = np.repeat(toxic[at:at + len(part)], np.diff(words.first)).astype(np.uint64)
+            _, one = np.unique(_pair(words.hashes, label), return_index=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(label[one].astype(np.int32)), *(pa.array(x.view(np.int64)) for x in (words.hashes[one], *stems_of(words, one, STEMS)))],
+                ["toxic", "word", *(f"stem{n}" for n in STEMS)])
+
+
 def sample_labels(labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
     """About ``sample_texts`` rows of each label in ``labels`` (key, toxic), by the smallest hashes of their keys.
 
@@ -93,7 +112,30 @@ def _kept(count: np.ndarray | float) -> np.ndarray:
     return np.maximum(count - DISCOUNT - DEVIATIONS * np.sqrt(count), 0)
 
 
-def _model(runs: DataFrame) -> Model:
+def _stem_values(forms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Stems that begin enough words to speak for a class, in rising order, and their log-likelihood differences beyond the sampling error."""
+    longer = [*(f"if(stem{n} = 0, word, stem{n})" for n in STEMS[1:]), "word"]
+    each = ", ".join(f"struct(stem{n} AS stem, {x} AS longer)" for n, x in zip(STEMS, longer))
+    forms = forms.distinct().persist()
+    total = forms.agg(*[F.count_if(F.col("toxic") == k).alias(f"n{k}") for k in (1, 0)]).first()
+    stems = forms.selectExpr("toxic", f"inline(array({each}))").where("stem != 0").groupBy("stem").agg(
+        *[F.count_if(F.col("toxic") == k).alias(f"n{k}") for k in (1, 0)],
+        F.expr("bit_count(bit_or(if(toxic = 1, shiftleft(1L, int(pmod(longer, 64))), 0L)))").alias("branches")).where(
+        F.greatest("n1", "n0") >= LEAST).orderBy(F.desc(F.greatest("n1", "n0")), "stem").limit(TABLE).toPandas()
+    forms.unpersist()
+    n1, n0 = (stems[f"n{k}"].to_numpy() + 0.5 for k in (1, 0))
+    ratio = np.log(n1 / (total["n1"] + 1)) - np.log(n0 / (total["n0"] + 1))
+    value = np.sign(ratio) * np.maximum(np.abs(ratio) - DEVIATIONS * np.sqrt(1 / n1 + 1 / n0), 0)
+    speaks = (value < 0) | (value > 0) & (stems["branches"].to_numpy() >= LEAST)
+    return _sorted(stems["stem"].to_numpy(np.int64)[speaks].view(np.uint64), value[speaks])
+
+
+def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    return keys[order], values[order]
+
+
+def _model(runs: DataFrame, forms: DataFrame) -> Model:
     """The tables for scoring, from distinct runs of three words, so that copied text counts once; only words and pairs frequent enough to speak for a class are kept, ``TABLE`` at most."""
     pairs = runs.distinct().groupBy("before", "word").agg(
         *[F.count_if(F.col("toxic") == k).alias(f"n{k}") for k in (1, 0)]).persist()
@@ -127,9 +169,9 @@ def _model(runs: DataFrame) -> Model:
     keys_ = np.array(keys, dtype=np.int64).reshape(-1, 2).view(np.uint64)
     hashed = _pair(keys_[:, 0], keys_[:, 1])
     own_words = words["word"].to_numpy(np.int64).view(np.uint64)
-    order, by_word = np.argsort(hashed), np.argsort(own_words)
-    return Model(own_words[by_word], of_word[by_word], after[by_word], hashed[order], np.array(values)[order] if values else
-                 np.zeros(0), np.array([-1.0, 0.0, 0.0]))
+    speaks = np.maximum(*(_kept(words[f"kinds{k}"].to_numpy()) for k in (1, 0))) > 0
+    return Model(*_sorted(own_words[speaks], of_word[speaks]), *_stem_values(forms), *_sorted(own_words, after),
+                 *_sorted(hashed, np.array(values, dtype=float)), np.array([-1.0, 0.0, 0.0]))
 
 
 def _look_up(table: np.ndarray, values: np.ndarray, keys: np.ndarray, default: np.ndarray | float) -> np.ndarray:
@@ -141,8 +183,15 @@ def _look_up(table: np.ndarray, values: np.ndarray, keys: np.ndarray, default: n
 
 def evidence(texts: list[bytes], model: Model) -> np.ndarray:
     """For each text: mean log-likelihood difference per word of the whole text, and of its best passage."""
-    word, before, first = _words(texts)
-    fallen = _look_up(model.words, model.word_value, word, 0.0) + _look_up(model.words, model.after_value, before, 0.0)
+    words, before = _words(texts)
+    word, first = words.hashes, words.first
+    own = _look_up(model.words, model.word_value, word, np.nan)
+    rare = np.flatnonzero(np.isnan(own))
+    own[rare] = 0.0
+    for stem in stems_of(words, rare, STEMS):  # a longer stem confirms or overrules the shorter ones
+        value, shorter = _look_up(model.stems, model.stem_value, stem, 0.0), own[rare]
+        own[rare] = np.where((value == 0) | (value * shorter > 0) & (abs(value) < abs(shorter)), shorter, value)
+    fallen = own + _look_up(model.after, model.after_value, before, 0.0)
     total = np.concatenate([[0.0], np.cumsum(_look_up(model.pairs, model.pair_value, _pair(before, word), fallen))])
     out = np.zeros((len(texts), 2))
     some = np.flatnonzero(np.diff(first) > 0)
@@ -175,8 +224,9 @@ def fit(labelled: DataFrame) -> Model:
     curve. Without texts of both labels nothing is toxic.
     """
     sample = labelled.select("toxic", "text", (F.pmod(F.xxhash64("key", F.lit(1)), F.lit(3)) == 0).alias("held")).persist()
-    runs = sample.where("NOT held").select("toxic", "text").mapInArrow(_count, "first long, before long, word long, toxic int")
-    model = _model(runs)
+    taught = sample.where("NOT held").select("toxic", "text")
+    model = _model(taught.mapInArrow(_count, "first long, before long, word long, toxic int"),
+                   taught.mapInArrow(_forms, f"toxic int, word long, {', '.join(f'stem{n} long' for n in STEMS)}"))
     rows = sample.where("held").select("toxic", "text").mapInArrow(
         _with_evidence(model), "toxic int, whole double, passage double").toPandas()
     sample.unpersist()

@@ -56,11 +56,8 @@ class Words:
     first: np.ndarray
 
 
-def words_of(texts: list[bytes], longest: int | None = None, head: int | None = None) -> Words:
-    """Words of ``texts``; with ``longest``, those of more bytes are cut into words of that many.
-
-    With ``head``, words are equal if their first ``head`` bytes are.
-    """
+def words_of(texts: list[bytes], longest: int | None = None) -> Words:
+    """Words of ``texts``; with ``longest``, those of more bytes are cut into words of that many."""
     raw = np.frombuffer(b"\n".join([*texts, b""]), dtype=np.uint8)
     space = np.concatenate([[True], _IS_SPACE[raw]])
     change = np.flatnonzero(space[1:] != space[:-1])
@@ -71,8 +68,18 @@ def words_of(texts: list[bytes], longest: int | None = None, head: int | None =
         starts, ends = np.repeat(starts, cuts) + longest * place, np.repeat(ends, cuts)
         ends = np.minimum(starts + longest, ends)
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    upto = ends if head is None else np.minimum(ends, starts + head)
-    return Words(raw, starts, ends, span_hashes(_BYTE_VALUES[raw], starts, upto), np.searchsorted(starts, offsets))
+    return Words(raw, starts, ends, span_hashes(_BYTE_VALUES[raw], starts, ends), np.searchsorted(starts, offsets))
+
+
+def stems_of(words: Words, which: np.ndarray, letters: tuple[int, ...]) -> np.ndarray:
+    """For each number of letters, hashes of that many first UTF-8 characters of the words at ``which``; 0 if they have no more."""
+    starts, ends = words.starts[which], words.ends[which]
+    characters = np.flatnonzero((words.raw & 0xC0) != 0x80)
+    at = np.searchsorted(characters, starts)
+    upto = np.concatenate([characters[np.minimum(at + n, len(characters) - 1)] for n in letters]) if len(starts) else starts
+    starts, ends = (np.tile(x, len(letters)) for x in (starts, ends))
+    hashes = span_hashes(_BYTE_VALUES[words.raw], starts, np.minimum(upto, ends)) if len(upto) else np.zeros(0, np.uint64)
+    return np.where(upto < ends, hashes, np.uint64(0)).reshape(len(letters), -1)
 
 
 def slices(texts: list[str | None], limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:

@@ -43,3 +43,22 @@ def test_toxicity_of_held_out_texts(spark, docs, rng):
     assert all(got[i] < toxicity.THRESHOLD for i in (1200, 1201, 1202))
     untaught = toxicity.fit(frame.selectExpr("doc_id AS key", "text", "1 AS toxic").where("false"))
     assert all(r.toxic_score < toxicity.THRESHOLD for r in toxicity.score_texts(frame, untaught).collect())
+
+
+def test_clean_words_that_begin_like_insults(spark, docs, rng):
+    # The insults are made up for this test.
+    words = ["".join(rng.choices(["ba", "do", "ki", "lu", "se", "ra"], k=3)) for _ in range(150)]
+    insults = ["vorkimess", "grelposk", "дурбанил"]
+    toxic = [int(i % 3 == 0) for i in range(900)]
+    texts = []
+    for bad in toxic:
+        text = rng.choices(words, k=rng.randrange(20, 100))
+        text[rng.randrange(len(text))] = rng.choice(insults if bad else ["vorki", "grelpo", "дурма", *words])
+        texts.append(" ".join(text))
+    clean = ["vorki", "vorkimat", "vorkand", "grelpo", "grelpine", "дурма", "дуга", "дурбан"]
+    plain = " ".join(words[:40])
+    frame = docs(texts + [f"{plain} {x} {plain}" for x in [*clean, *insults]])
+    labels = spark.createDataFrame(list(enumerate(toxic)), "key long, toxic int")
+    model = toxicity.fit(frame.selectExpr("doc_id AS key", "text").join(labels, "key"))
+    got = {r.doc_id: r.toxic_score >= toxicity.THRESHOLD for r in toxicity.score_texts(frame, model).collect()}
+    assert [got[900 + i] for i in range(len(clean) + 3)] == [False] * len(clean) + [True] * 3
