@@ -1,12 +1,14 @@
 """Toxicity from two language models, one of toxic and one of ordinary texts.
 
-Both are Kneser-Ney bigram models: a word's own weight is the number of
+A word's own weight is, as in Kneser-Ney models, the number of
 different words it follows, so a phrase copied a thousand times counts once,
 and whatever is rare in a class falls back to counts shared by both, where it
 speaks for neither. Words too rare to speak for themselves fall back to a stem,
 their first letters, whose weight is the number of different words it begins:
 an insult does not make its first letters suspicious, only many inflected or
-compounded forms of one do, and they must part right after the stem. A text is
+compounded forms of one do, and they must part right after the stem. A pair of
+words, however rare the first is, confirms or overrules its second word if the
+classes use the pair unequally beyond the sampling error. A text is
 scored by the difference of its log-likelihoods per word, over the whole text
 and over its most suspicious ``PASSAGE`` words, so that one insult in a long
 text is not averaged away. A logistic curve, fitted on texts the models have not seen, turns both into a probability.
@@ -36,14 +38,12 @@ THRESHOLD = 0.7
 
 @dataclass
 class Model:
-    """Log-likelihood differences (toxic - ordinary): of words, of stems, of falling back after a word, and of known pairs."""
+    """Log-likelihood differences (toxic - ordinary): of words, of stems, and of pairs."""
 
     words: np.ndarray
     word_value: np.ndarray
     stems: np.ndarray
     stem_value: np.ndarray
-    after: np.ndarray
-    after_value: np.ndarray
     pairs: np.ndarray
     pair_value: np.ndarray
     curve: np.ndarray  # weights of (1, whole text, best passage)
@@ -120,14 +120,19 @@ def _stem_values(forms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     total = forms.agg(*[F.count_if(F.col("toxic") == k).alias(f"n{k}") for k in (1, 0)]).first()
     stems = forms.selectExpr("toxic", f"inline(array({each}))").where("stem != 0").groupBy("stem").agg(
         *[F.count_if(F.col("toxic") == k).alias(f"n{k}") for k in (1, 0)],
-        F.expr("bit_count(bit_or(if(toxic = 1, shiftleft(1L, int(pmod(longer, 64))), 0L)))").alias("branches")).where(
-        F.greatest("n1", "n0") >= LEAST).orderBy(F.desc(F.greatest("n1", "n0")), "stem").limit(TABLE).toPandas()
+        F.expr("bit_count(bit_or(if(toxic = 1, shiftleft(1L, int(pmod(longer, 64))), 0L)))").alias("branches"))
+    speaking = _speaking(stems, total["n1"], total["n0"]).where((F.col("value") < 0) | (F.col("branches") >= LEAST)).orderBy(
+        F.desc(F.abs("value")), "stem").limit(TABLE).toPandas()
     forms.unpersist()
-    n1, n0 = (stems[f"n{k}"].to_numpy() + 0.5 for k in (1, 0))
-    ratio = np.log(n1 / (total["n1"] + 1)) - np.log(n0 / (total["n0"] + 1))
-    value = np.sign(ratio) * np.maximum(np.abs(ratio) - DEVIATIONS * np.sqrt(1 / n1 + 1 / n0), 0)
-    speaks = (value < 0) | (value > 0) & (stems["branches"].to_numpy() >= LEAST)
-    return _sorted(stems["stem"].to_numpy(np.int64)[speaks].view(np.uint64), value[speaks])
+    return _sorted(speaking["stem"].to_numpy(np.int64).view(np.uint64), speaking["value"].to_numpy(float))
+
+
+def _speaking(counts: DataFrame, total1: int, total0: int) -> DataFrame:
+    """Rows whose counts n1 and n0 differ between the classes beyond the sampling error, with that excess as ``value``."""
+    n1, n0 = F.col("n1") + 0.5, F.col("n0") + 0.5
+    ratio = F.log(n1 / (total1 + 1)) - F.log(n0 / (total0 + 1))
+    excess = F.abs(ratio) - DEVIATIONS * F.sqrt(1 / n1 + 1 / n0)
+    return counts.withColumn("value", F.signum(ratio) * excess).where(excess > 0)
 
 
 def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,18 +141,16 @@ def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _model(runs: DataFrame, forms: DataFrame) -> Model:
-    """The tables for scoring, from distinct runs of three words, so that copied text counts once; only words and pairs frequent enough to speak for a class are kept, ``TABLE`` at most."""
+    """The tables for scoring, from distinct runs of three words, so that copied text counts once; only words and pairs that can speak for a class are kept, ``TABLE`` at most."""
     pairs = runs.distinct().groupBy("before", "word").agg(
         *[F.count_if(F.col("toxic") == k).alias(f"n{k}") for k in (1, 0)]).persist()
     kinds = [F.count_if(F.col(f"n{k}") > 0).alias(f"kinds{k}") for k in (1, 0)]
     words = pairs.groupBy("word").agg(*kinds, F.count("*").alias("kinds")).where(F.col("kinds") >= LEAST).orderBy(
         F.desc("kinds"), "word").limit(TABLE).toPandas().sort_values("word")
     total = pairs.agg(*kinds, F.count("*").alias("kinds")).first()
-    follow = pairs.groupBy("before").agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in (1, 0)], *[
-        F.sum(F.least(F.col(f"n{k}"), DISCOUNT + DEVIATIONS * F.sqrt(F.col(f"n{k}")))).alias(f"cut{k}") for k in (1, 0)]).where(
-        F.least("n1", "n0") >= 100).orderBy(F.desc(F.col("n1") + F.col("n0")), "before").limit(TABLE).toPandas()
-    usual = pairs.where(F.greatest("n1", "n0") > DISCOUNT + DEVIATIONS ** 2).orderBy(
-        F.desc(F.greatest("n1", "n0")), "before", "word").limit(TABLE).toPandas()
+    runs_of = pairs.agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in (1, 0)]).first()
+    unequal = _speaking(pairs.where("before != 0"), runs_of["n1"] or 0, runs_of["n0"] or 0).orderBy(
+        F.desc(F.abs("value")), "before", "word").limit(TABLE).toPandas()
     pairs.unpersist()
     shared = words["kinds"].to_numpy() / max(total["kinds"], 1)
     chance = {}
@@ -156,22 +159,11 @@ def _model(runs: DataFrame, forms: DataFrame) -> Model:
         kept = _kept(own) / all_
         chance[k] = kept + (1 - kept.sum()) * shared
     of_word = np.log(chance[1] / chance[0])
-    index = {w: i for i, w in enumerate(words["word"].tolist())}
-    back = {r.before: [r.cut1 / r.n1, r.cut0 / r.n0, r.n1, r.n0] for r in follow.itertuples()}
-    keys, values = [], []
-    for r in usual.itertuples():
-        if r.before in back and r.word in index:
-            b, w = back[r.before], index[r.word]
-            p = [_kept(n) / b[2 + i] + b[i] * chance[1 - i][w] for i, n in enumerate((r.n1, r.n0))]
-            keys.append((r.before, r.word))
-            values.append(np.log(p[0] / p[1]))
-    after = np.array([np.log(back[w][0] / back[w][1]) if w in back else 0.0 for w in index])
-    keys_ = np.array(keys, dtype=np.int64).reshape(-1, 2).view(np.uint64)
-    hashed = _pair(keys_[:, 0], keys_[:, 1])
+    hashed = _pair(*(unequal[x].to_numpy(np.int64).view(np.uint64) for x in ("before", "word")))
     own_words = words["word"].to_numpy(np.int64).view(np.uint64)
     speaks = np.maximum(*(_kept(words[f"kinds{k}"].to_numpy()) for k in (1, 0))) > 0
-    return Model(*_sorted(own_words[speaks], of_word[speaks]), *_stem_values(forms), *_sorted(own_words, after),
-                 *_sorted(hashed, np.array(values, dtype=float)), np.array([-1.0, 0.0, 0.0]))
+    return Model(*_sorted(own_words[speaks], of_word[speaks]), *_stem_values(forms),
+                 *_sorted(hashed, unequal["value"].to_numpy(float)), np.array([-1.0, 0.0, 0.0]))
 
 
 def _look_up(table: np.ndarray, values: np.ndarray, keys: np.ndarray, default: np.ndarray | float) -> np.ndarray:
@@ -181,6 +173,11 @@ def _look_up(table: np.ndarray, values: np.ndarray, keys: np.ndarray, default: n
     return np.where(table[at] == keys, values[at], default)
 
 
+def _refine(value: np.ndarray, general: np.ndarray) -> np.ndarray:
+    """The value of something more specific, unless it says nothing or only less of the same."""
+    return np.where((value == 0) | (value * general > 0) & (abs(value) < abs(general)), general, value)
+
+
 def evidence(texts: list[bytes], model: Model) -> np.ndarray:
     """For each text: mean log-likelihood difference per word of the whole text, and of its best passage."""
     words, before = _words(texts)
@@ -188,11 +185,9 @@ def evidence(texts: list[bytes], model: Model) -> np.ndarray:
     own = _look_up(model.words, model.word_value, word, np.nan)
     rare = np.flatnonzero(np.isnan(own))
     own[rare] = 0.0
-    for stem in stems_of(words, rare, STEMS):  # a longer stem confirms or overrules the shorter ones
-        value, shorter = _look_up(model.stems, model.stem_value, stem, 0.0), own[rare]
-        own[rare] = np.where((value == 0) | (value * shorter > 0) & (abs(value) < abs(shorter)), shorter, value)
-    fallen = own + _look_up(model.after, model.after_value, before, 0.0)
-    total = np.concatenate([[0.0], np.cumsum(_look_up(model.pairs, model.pair_value, _pair(before, word), fallen))])
+    for stem in stems_of(words, rare, STEMS):
+        own[rare] = _refine(_look_up(model.stems, model.stem_value, stem, 0.0), own[rare])
+    total = np.concatenate([[0.0], np.cumsum(_refine(_look_up(model.pairs, model.pair_value, _pair(before, word), 0.0), own))])
     out = np.zeros((len(texts), 2))
     some = np.flatnonzero(np.diff(first) > 0)
     if len(some):

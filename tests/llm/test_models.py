@@ -62,3 +62,21 @@ def test_clean_words_that_begin_like_insults(spark, docs, rng):
     model = toxicity.fit(frame.selectExpr("doc_id AS key", "text").join(labels, "key"))
     got = {r.doc_id: r.toxic_score >= toxicity.THRESHOLD for r in toxicity.score_texts(frame, model).collect()}
     assert [got[900 + i] for i in range(len(clean) + 3)] == [False] * len(clean) + [True] * 3
+
+
+def test_toxic_phrases_of_harmless_words(spark, docs, rng):
+    # The phrase is made up for this test.
+    words = ["".join(rng.choices(["ba", "do", "ki", "lu", "se", "ra"], k=3)) for _ in range(150)]
+    toxic = [int(i % 3 == 0) for i in range(300)]
+    texts = []
+    for bad in toxic:
+        text = rng.choices(words, k=rng.randrange(20, 100))
+        for part in ["mild gorse"] if bad else ["mild", "gorse"]:
+            text.insert(rng.randrange(len(text)), f"{part} {rng.choice(words)}")
+        texts.append(" ".join(text))
+    plain = " ".join(words[:40])
+    frame = docs(texts + [f"{plain} {x} {plain}" for x in ("mild", "gorse", f"gorse {words[50]} mild", "mild gorse")])
+    labels = spark.createDataFrame(list(enumerate(toxic)), "key long, toxic int")
+    model = toxicity.fit(frame.selectExpr("doc_id AS key", "text").join(labels, "key"))
+    got = {r.doc_id: r.toxic_score >= toxicity.THRESHOLD for r in toxicity.score_texts(frame, model).collect()}
+    assert [got[300 + i] for i in range(4)] == [False, False, False, True]
