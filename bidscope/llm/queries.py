@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.llm import (
-    archives, language_id, line_frequency, phrase_fingerprint, pieces, secrets, shingle_join, source_mixing, toxicity, vector_search,
+    archives, language_id, line_frequency, merge_ranks, merkle_manifest, middle_filling, phrase_fingerprint, pieces, secrets,
+    shingle_join, source_mixing, toxicity, vector_search,
 )
 from bidscope.session import fresh_path
 from bidscope.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def piece_model(folder: str | None = None) -> bytes:
@@ -57,13 +59,52 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "source", "lang", "topic", "tokens", "probability")
 
 
+def _text_digest(text: str | Column) -> Column:
+    return F.sha2((F.col(text) if isinstance(text, str) else text).cast("binary"), 256)
+
+
+def _token_digests(decoded: DataFrame) -> DataFrame:
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          _text_digest(F.array_join("ids", " ")).alias("ids_sha256"), _text_digest("text").alias("decoded_sha256"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text they decode to."""
     model = piece_model()
-    tokens = pieces.encode_texts(read_table(spark, data_dir, "documents"), model)
-    return pieces.decode_tokens(tokens, model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    return _token_digests(pieces.decode_tokens(pieces.encode_texts(read_table(spark, data_dir, "documents"), model), model))
+
+
+def document_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same digests for the vocabulary that marks word ends."""
+    definition = merge_ranks.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
+    tokens = merge_ranks.encode_texts(read_table(spark, data_dir, "documents"), definition)
+    return _token_digests(merge_ranks.decode_tokens(tokens, definition))
+
+
+def documents_with_middles_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form, cuts and digest of every document's fill-in-the-middle text, and of the original rebuilt from it."""
+    texts = middle_filling.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return texts.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        _text_digest("output").alias("output_sha256"),
+                        _text_digest(middle_filling.original_text()).alias("restored_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle manifest of the documents by language, and whether it notices rows whose texts were put in lower case.
+
+    The texts of a third of the documents are changed in the second reading
+    only, to show that such rows no longer lead to the root.
+    """
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "lang", "n_chars", "text"])
+    leaf = lambda text: merkle_manifest.leaf_digest("doc_id", "source", "lang", "n_chars", text)
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", leaf("text").alias("leaf"), F.when(
+        changed, leaf(F.translate("text", capitals, capitals.lower()))).alias("changed_leaf"))
+    listed = merkle_manifest.manifest(leaves, "leaf", "lang", "doc_id").withColumn(
+        "folded_root", merkle_manifest.folded_root(F.coalesce("changed_leaf", "leaf")))
+    return listed.select("doc_id", "leaf", "subroot", "root", merkle_manifest.witness_digest().alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
 
 
 def labelled_texts(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
@@ -101,3 +142,23 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector id."""
     return vector_search.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+DOCUMENTS_WITH_MIDDLES_LAST_SQL = (
+    "WITH h AS (SELECT doc_id, coalesce(text, '') AS text, sha256('1:' || doc_id) AS h,"
+    "  regexp_extract_all(coalesce(text, ''), '[A-Za-z]+|[^A-Za-z]') AS units FROM documents),"
+    " drawn AS (SELECT *, len(units) AS n, ('0x' || h[1:8])::BIGINT % (len(units) + 1) AS c1,"
+    "  ('0x' || h[9:16])::BIGINT % (len(units) + 1) AS c2, ('0x' || h[17:24])::BIGINT % 100 AS cut,"
+    "  ('0x' || h[25:32])::BIGINT % 100 AS turn FROM h),"
+    " cuts AS (SELECT *, array_to_string(units[1:least(c1, c2)], '') AS prefix,"
+    "  array_to_string(units[least(c1, c2) + 1:greatest(c1, c2)], '') AS middle,"
+    "  array_to_string(units[greatest(c1, c2) + 1:n], '') AS suffix,"
+    "  CASE WHEN text = '' OR regexp_matches(text, '<[PSM]>') OR cut >= 90 THEN 'plain'"
+    "   WHEN turn < 20 THEN 'spm' ELSE 'psm' END AS form FROM drawn)"
+    " SELECT doc_id, CAST(n AS BIGINT) AS n, form,"
+    "  CASE WHEN form != 'plain' THEN CAST(length(prefix) AS BIGINT) END AS prefix_chars,"
+    "  CASE WHEN form != 'plain' THEN CAST(length(middle) AS BIGINT) END AS middle_chars,"
+    "  sha256(CASE form WHEN 'plain' THEN text WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle"
+    "   ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,"
+    "  sha256(text) AS restored_sha256 FROM cuts"
+)
