@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.ids import all_user_ids, id_columns
@@ -29,18 +29,22 @@ from bidscope.session import ensure_checkpoint_dir, fresh_path
 MAX_ROUNDS = 64
 
 
-def rows_with_ids(log: DataFrame, keep: Sequence[str] = (), ignore: Sequence[str] = ()) -> DataFrame:
-    """Rows having at least one id, with ``ids`` (priority order) and ``first_id``.
-
-    Ids listed in ``ignore`` (placeholders such as an all-zero IMEI) are
-    removed first, so they cannot merge strangers.
-    """
+def row_ids(ignore: Sequence[str] = ()) -> Column:
+    """A row's ids in priority order, without those in ``ignore`` (placeholders such as an all-zero IMEI)."""
     ids = all_user_ids()
     if ignore:
         banned = F.array(*[F.lit(i) for i in ignore])
         ids = F.filter(ids, lambda x: ~F.array_contains(banned, x))
+    return ids
+
+
+def rows_with_ids(log: DataFrame, keep: Sequence[str] = (), ignore: Sequence[str] = ()) -> DataFrame:
+    """Rows having at least one id, with ``ids`` (priority order) and ``first_id``.
+
+    Ids listed in ``ignore`` are removed first, so they cannot merge strangers.
+    """
     return (
-        log.select(*keep, ids.alias("ids"))
+        log.select(*keep, row_ids(ignore).alias("ids"))
         .where(F.size("ids") > 0)
         .withColumn("first_id", F.col("ids").getItem(0))
     )

@@ -17,7 +17,7 @@ from bidscope.plans.sql_parts import USER_IDS_SQL, tag_rows_sql
 from bidscope.session import param
 
 
-def _ignore(spark: SparkSession) -> list[str]:
+def ignored_ids(spark: SparkSession) -> list[str]:
     raw = param(spark, "identity.ignore", "")
     return [x for x in raw.split(",") if x]
 
@@ -31,11 +31,11 @@ def _tag_id_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.identity_edges(_id_log(spark, data_dir), _ignore(spark))
+    return I.identity_edges(_id_log(spark, data_dir), ignored_ids(spark))
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.id_components(_id_log(spark, data_dir), _ignore(spark))
+    return I.id_components(_id_log(spark, data_dir), ignored_ids(spark))
 
 
 def component_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.identity_vertices(_tag_id_log(spark, data_dir), common.lookups(spark, data_dir), _ignore(spark))
+    return I.identity_vertices(_tag_id_log(spark, data_dir), common.lookups(spark, data_dir), ignored_ids(spark))
 
 
 def component_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def component_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identity job: components of the id graph, and every user's summed tags."""
-    ignore = _ignore(spark)
+    ignore = ignored_ids(spark)
     components = I.id_components(_id_log(spark, data_dir), ignore)
     return I.unified_profiles(_tag_id_log(spark, data_dir), common.lookups(spark, data_dir), components, ignore)
 
@@ -69,7 +69,7 @@ def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     component ids; they are taken from the checkpointed component table.
     """
     n = int(param(spark, "identity.preview", "20"))
-    ignore = _ignore(spark)
+    ignore = ignored_ids(spark)
     components = I.id_components(_id_log(spark, data_dir), ignore)
     profiles = I.unified_profiles(_tag_id_log(spark, data_dir), common.lookups(spark, data_dir), components, ignore)
     return I.profile_preview(profiles, n, users=components.select(F.col("component").alias("user")))

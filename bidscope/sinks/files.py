@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidscope.schema import FUNNEL_MEASURES
+from bidscope.session import fresh_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -27,6 +28,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back, so that several uses share its work."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parquet_sink(df: DataFrame, path: str) -> None:
     """Write Snappy Parquet; fails if ``path`` already exists."""
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)

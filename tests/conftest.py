@@ -48,13 +48,27 @@ def sf0001() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(sf001):
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+def _views(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return _views(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return _views(odd_dir)
+
+
 def _norm(v):
     if isinstance(v, datetime.datetime):
         # Spark returns naive local times, DuckDB aware ones: compare both in UTC.
