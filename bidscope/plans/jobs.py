@@ -4,6 +4,12 @@
     python -m bidscope.plans.jobs report   INPUT_DIR OUTPUT_PATH NAME
     python -m bidscope.plans.jobs profiles INPUT_DIR STORE_PATH DAY
     python -m bidscope.plans.jobs identity INPUT_DIR OUTPUT_PATH DAY
+    python -m bidscope.plans.jobs consume  INPUT_DIR OUTPUT_PATH [--drain]
+    python -m bidscope.plans.jobs spend    INPUT_DIR OUTPUT_PATH [--drain]
+
+The last two are streams. They run until they are stopped, or with --drain until
+they have read what there is, and go on from there when started again
+with the same OUTPUT_PATH.
 
 INPUT_DIR is a folder of the platform's Parquet tables. Outputs are Parquet;
 reports are also appended to their JDBC table when ``spark.bidscope.jdbc.url``
@@ -18,12 +24,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.operators.identity import profile_preview
-from bidscope.plans import profiling, reports
+from bidscope.plans import profiling, reports, streams
 from bidscope.plans import identity as identity_plan
 from bidscope.session import build_session
 from bidscope.sinks.files import parquet_sink, quarantine_sink
 from bidscope.sources import log_text
 from bidscope.sources.tables import read_table
+from bidscope.streaming.messages import run_to_end
 
 REPORTS = {
     "region_counts": reports.region_counts,
@@ -66,6 +73,12 @@ def identity(spark: SparkSession, input_dir: str, output_path: str, day: str) ->
     profile_preview(stored, 20).orderBy("user", "tag").show(200, truncate=False)
 
 
+def stream(spark: SparkSession, job: str, input_dir: str, output_path: str, drain: bool) -> None:
+    """Stored message records (``consume``) or the advertisers' hourly spend (``spend``), kept under ``output_path``."""
+    start = {"consume": streams.consume, "spend": streams.track_spend}[job]
+    run_to_end(start(spark, input_dir, output_path, available_now=drain))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="bidscope.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -81,6 +94,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("input_dir")
         p.add_argument("output_path")
         p.add_argument("day")
+    for job in ("consume", "spend"):
+        p = sub.add_parser(job)
+        p.add_argument("input_dir")
+        p.add_argument("output_path")
+        p.add_argument("--drain", action="store_true", help="end once all stored messages are read")
     args = parser.parse_args(argv)
     spark = build_session(f"bidscope-{args.job}")
     if args.job == "ingest":
@@ -89,6 +107,8 @@ def main(argv: list[str] | None = None) -> None:
         report(spark, args.input_dir, args.output_path, args.name)
     elif args.job == "profiles":
         profiles(spark, args.input_dir, args.output_path, args.day)
+    elif args.job in ("consume", "spend"):
+        stream(spark, args.job, args.input_dir, args.output_path, args.drain)
     else:
         identity(spark, args.input_dir, args.output_path, args.day)
 

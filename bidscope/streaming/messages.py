@@ -10,6 +10,7 @@ ledger is a queryable copy of it, written after each batch's output.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from bidscope.sources.log_text import lines_to_log
 TOPICS = ("ad-log", "ad-log.retry")
 BATCH_INTERVAL = "3 seconds"
 RECORDS_PER_SECOND_PER_PARTITION = 100
+EARLIEST = -2  # Kafka's number for a partition's first offset
 
 # Ledger snapshots also record which rows this consumer has advanced itself.
 _TRACKED_LEDGER = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("consumed", T.BooleanType())])
@@ -37,9 +39,10 @@ class MessageSource:
     """Where records come from.
 
     ``brokers`` selects Kafka (``maxOffsetsPerTrigger`` is the per-batch total:
-    rate x interval x partitions). Otherwise ``folder`` is read as a Parquet
-    replay, optionally narrowed by a file-name ``glob``, ``files_per_batch``
-    files per micro-batch.
+    rate x interval x partitions), read from ``starting`` on unless the query
+    has a checkpoint: "earliest", or offsets from ``starting_offsets``. Otherwise
+    ``folder`` is read as a Parquet replay, optionally narrowed by a file-name
+    ``glob``, ``files_per_batch`` files per micro-batch.
     """
 
     brokers: str | None = None
@@ -48,17 +51,18 @@ class MessageSource:
     topics: Sequence[str] = TOPICS
     partitions: int = 1
     files_per_batch: int = 1
+    starting: str = "earliest"
 
 
 def message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
-    """Subscribe from the earliest offset, rate-limited; only the subscribed topics."""
+    """Subscribe from the source's starting offsets, rate-limited; only the subscribed topics."""
     if source.brokers:
         per_batch = RECORDS_PER_SECOND_PER_PARTITION * 3 * max(1, source.partitions)
         return (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source.brokers)
             .option("subscribe", ",".join(source.topics))
-            .option("startingOffsets", "earliest")
+            .option("startingOffsets", source.starting)
             .option("maxOffsetsPerTrigger", per_batch)
             .load()
             .select(*[f.name for f in MESSAGE_SCHEMA.fields])
@@ -71,6 +75,20 @@ def message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
     return reader.parquet(source.folder).where(F.col("topic").isin(*source.topics))
 
 
+def starting_offsets(ledger: DataFrame, group_id: str, partitions: int, topics: Sequence[str] = TOPICS) -> str:
+    """The group's stored offsets as Kafka's ``startingOffsets``, so that a restart reads no record before them.
+
+    Kafka wants an offset for each of a topic's ``partitions``; those without a
+    stored one start at the beginning. Partitions added while the query runs
+    do so on their own. The ledger has one row per group, topic and partition.
+    """
+    offsets = {t: {str(p): EARLIEST for p in range(partitions)} for t in topics}
+    stored = ledger.where((F.col("group_id") == group_id) & F.col("topic").isin(*topics))
+    for row in stored.select("topic", "partition", "until_offset").toLocalIterator():
+        offsets[row.topic][str(row.partition)] = row.until_offset
+    return json.dumps(offsets)
+
+
 def decoded_values(stream: DataFrame) -> DataFrame:
     """(topic, partition, offset, value as UTF-8 text), verbatim."""
     return stream.select("topic", "partition", "offset", F.col("value").cast("string").alias("value"))

@@ -54,6 +54,7 @@ CASES = [
     (outputs.report_json_sink_job, outputs.REPORT_JSON_SINK_SQL),
     (outputs.report_text_sink_job, outputs.REPORT_TEXT_SINK_SQL),
     (streams.stream_ingest, streams.STREAM_INGEST_SQL),
+    (streams.stream_advertiser_spend, streams.STREAM_ADVERTISER_SPEND_SQL),
     (streams.stream_values, streams.STREAM_VALUES_SQL),
     (streams.stream_resume, streams.STREAM_RESUME_SQL),
     (streams.stream_offset_ledger, streams.STREAM_OFFSET_LEDGER_SQL),

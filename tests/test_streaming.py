@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import json
+import random
 from datetime import datetime, timezone
 
-from bidscope.schema import LEDGER_SCHEMA, MESSAGE_SCHEMA
+import pytest
+
+from bidscope.plans import jobs
+from bidscope.schema import LEDGER_SCHEMA, LOG_FIELDS, MESSAGE_SCHEMA
 from bidscope.session import fresh_path
 from bidscope.sinks.files import read_latest
 from bidscope.streaming import messages as M
+from bidscope.streaming import spend as S
 
 
 def _records(spark, topic, partition, offsets):
@@ -62,3 +68,78 @@ def test_stream_funnel_matches_batch(spark, sf001):
     msgs = spark.read.parquet(f"{sf001}/ad_messages.parquet").where(F.col("topic").isin("ad-log", "ad-log.retry"))
     want = region_funnel(lines_to_log(msgs.select(F.col("value").cast("string").alias("value"))))
     assert rows_of(got) == rows_of(want)
+
+
+def test_kafka_starts_at_the_stored_offsets(spark):
+    ledger = spark.createDataFrame(
+        [("g", "ad-log", 0, 6), ("g", "ad-log", 2, 40), ("other", "ad-log", 1, 3), ("g", "gone", 0, 99)], LEDGER_SCHEMA)
+    assert json.loads(M.starting_offsets(ledger, "g", partitions=3)) == {
+        "ad-log": {"0": 6, "1": -2, "2": 40}, "ad-log.retry": {"0": -2, "1": -2, "2": -2}}
+    assert json.loads(M.starting_offsets(ledger.limit(0), "g", 1, ["ad-log"])) == {"ad-log": {"0": -2}}
+
+
+def _spend_lines(seed: int) -> list[bytes]:
+    """Made-up log lines of a few advertisers and hours, some too short."""
+    pick = random.Random(seed)
+    place = {name: i for i, (name, _) in enumerate(LOG_FIELDS)}
+    lines = []
+    for i in range(300):
+        fields = [""] * 85
+        for name, value in {
+            "sessionid": i, "advertisersid": pick.randrange(3), "requestdate": f"2026-03-0{pick.randrange(1, 4)} 0{pick.randrange(3)}:30:00",
+            "requestmode": pick.choice([1, 2, 3]), "iseffective": pick.choice([0, 1]), "isbilling": 1, "iswin": pick.choice([0, 1]),
+            "winprice": pick.randrange(5000),
+        }.items():
+            fields[place[name]] = str(value)
+        lines.append(",".join(fields[:pick.choice([85, 85, 85, 60])]).encode())
+    return lines
+
+
+def _spend_of(events: set[tuple[int, bytes]]) -> dict:
+    place = {name: i for i, (name, _) in enumerate(LOG_FIELDS)}
+    want: dict = {}
+    for _, line in events:
+        fields = line.decode().split(",")
+        if len(fields) < 85:
+            continue
+        get = lambda name: fields[place[name]]
+        row = want.setdefault((int(get("advertisersid")), get("requestdate")[:13]), [0, 0, 0.0])
+        if get("iseffective") == "1":
+            row[0] += get("requestmode") == "2"
+            row[1] += get("requestmode") == "3"
+            row[2] += int(get("winprice")) / 1000 if get("iswin") == "1" else 0
+    return {k: (a, b, round(c, 6)) for k, (a, b, c) in want.items()}
+
+
+@pytest.mark.parametrize("files_per_batch,fold_every", [(1, 2), (4, 100)])
+def test_spend_after_a_stop_counts_resent_messages_once(spark, files_per_batch, fold_every):
+    folder, out, ckpt = (fresh_path(spark, n) for n in ("test-messages", "spend", "ckpt"))
+    ts = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    pick, lines, events, offset = random.Random(8), _spend_lines(4), set(), 0
+    table = S.ChangingTable(spark, out, S.SPEND_SCHEMA, S.SPEND_KEYS, fold_every)
+    for run in range(2):
+        for part in range(4):
+            rows = []
+            # Lines of earlier runs and files come again, at later offsets and in both partitions.
+            for line in pick.choices(lines[:150 * (run + 1)], k=120):
+                events.add((offset % 2, line))
+                rows.append((None, line, "ad-log", offset % 2, offset, ts, 0))
+                offset += 1
+            spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/run{run}-{part}")
+        source = M.MessageSource(folder=folder + "/*", files_per_batch=files_per_batch)
+        spend = S.advertiser_spend(S.distinct_events(M.message_stream(spark, source)))
+        M.run_to_end(M.start(spend, ckpt, output_mode="update", foreach_batch=table))
+        got = {(r.advertisersid, r.hour): (r.impressions, r.clicks, round(r.spend, 6)) for r in table.read().collect()}
+        assert got == _spend_of(events)
+
+
+def test_consumer_command_goes_on_after_a_stop(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    spark.createDataFrame([("log-ingest", "ad-log", 0, 2)], LEDGER_SCHEMA).write.parquet(f"{data}/offset_ledger.parquet")
+    for offsets in (range(5), range(5, 9)):
+        _records(spark, "ad-log", 0, offsets).coalesce(1).write.mode("append").parquet(f"{data}/ad_messages.parquet")
+        for _ in range(2):
+            jobs.stream(spark, "consume", data, out, drain=True)
+        assert sorted(r.offset for r in spark.read.parquet(f"{out}/records").collect()) == list(range(2, offsets[-1] + 1))
+        ledger = read_latest(spark, f"{out}/ledger", LEDGER_SCHEMA).collect()
+        assert [(r.group_id, r.until_offset) for r in ledger] == [("log-ingest", offsets[-1] + 1)]
