@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.geohash import geohash
@@ -35,6 +35,18 @@ def located(log: DataFrame, box: tuple[float, float, float, float] = CHINA_BOX)
     )
 
 
+def with_coordinates(log: DataFrame) -> DataFrame:
+    """All rows with ``lon_value`` and ``lat_value``, 0 where the text is no number."""
+    return log.withColumns({"lon_value": parse_double("long"), "lat_value": parse_double("lat")})
+
+
+def cell(box: tuple[float, float, float, float] = CHINA_BOX, precision: int = GEOHASH_PRECISION) -> Column:
+    """The geohash cell of a row's parsed coordinates, or NULL outside the box."""
+    lon_min, lon_max, lat_min, lat_max = box
+    lon, lat = F.col("lon_value"), F.col("lat_value")
+    return F.when(lon.between(lon_min, lon_max) & lat.between(lat_min, lat_max), geohash(lon, lat, precision))
+
+
 def geo_bbox_filter(log: DataFrame, keep: Sequence[str] = ("sessionid", "uuid")) -> DataFrame:
     return located(log.select(*keep, "long", "lat")).select(*keep, "long", "lat", "lon_value", "lat_value")
 

@@ -149,26 +149,19 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
-def _row_contributions(log: DataFrame, lookups: Lookups, key: str, ignore: Sequence[str]) -> DataFrame:
-    """(key, tag, weight): each row's tags plus each of its ids at weight 0, keyed by ``key``."""
-    rows = rows_with_ids(log, keep=log.columns, ignore=ignore)
-    tags = tag_stream(rows, lookups, keys=[key])
-    id_tags = rows.select(key, F.explode("ids").alias("tag"), F.lit(0).cast("long").alias("weight"))
-    return tags.unionByName(id_tags)
-
-
 def unified_profiles(log: DataFrame, lookups: Lookups, components: DataFrame,
                      ignore: Sequence[str] = ()) -> DataFrame:
-    """(user, tag, weight): every row's tags summed over its identity component.
+    """(user, tag, weight): every row's tags summed over its identity component, and the user's ids at weight 0.
 
-    Contributions are summed per (first id, tag) before they meet the
-    component table, so the join sees one row per id and tag.
+    ``components`` are those of the same log. Tags are summed per (first id,
+    tag) before they meet it, so the join sees one row per id and tag; the
+    ids come from the table itself.
     """
-    per_id = _row_contributions(log, lookups, "first_id", ignore) \
+    per_id = tag_stream(rows_with_ids(log, keep=log.columns, ignore=ignore), lookups, keys=["first_id"]) \
         .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
-    comp = components.select(F.col("id").alias("first_id"), "component")
-    return per_id.join(comp, "first_id", "inner") \
-        .groupBy(F.col("component").alias("user"), "tag").agg(F.sum("weight").cast("long").alias("weight"))
+    tags = per_id.join(components.withColumnRenamed("id", "first_id"), "first_id").select("component", "tag", "weight")
+    ids = components.select("component", F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight"))
+    return tags.unionByName(ids).groupBy(F.col("component").alias("user"), "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
 def identity_vertices(log: DataFrame, lookups: Lookups, ignore: Sequence[str] = ()) -> DataFrame:

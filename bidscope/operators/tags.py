@@ -13,11 +13,11 @@ Each family maps a log row to tags of weight 1:
 * region - ``ZP`` + bidding province and ``ZC`` + bidding city when not blank;
 * business area - one unprefixed tag per cached area of the row's cell.
 
-``tag_stream`` produces the bag union as long rows ``(keys..., tag, weight)``.
-It is a union of narrow branches over the same log: the row-local families
-are one ``explode``; only rows with a blank app name meet the dictionary,
-only keyword pieces meet the stop words (a small list), and only located
-rows meet the geo cache. Nothing but those narrow projections is shuffled.
+``tag_stream`` produces the bag union as long rows ``(keys..., tag, weight)``
+from one pass over the log. Each row is exploded once into pieces: finished
+tags, keyword pieces that may be stop words, app ids without a name, and
+geohash cells. One join with all lookup tables together then drops the stop
+words and turns ids and cells into their tags.
 
 With ``compat=True`` it gives the legacy values instead: a bare
 ``APP`` + name tag with no dictionary fallback, the channel tag twice, only
@@ -29,12 +29,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import not_blank, split_drop_trailing
-from bidscope.operators.geo import with_cells
+from bidscope.operators.geo import cell, with_coordinates
 from bidscope.operators.reports import label
 from bidscope.schema import (
     CARRIER_LABELS, CARRIER_OTHER, CLIENT_LABELS, CLIENT_OTHER, NETWORK_LABELS, NETWORK_OTHER,
@@ -140,8 +141,17 @@ def _local_tags(families: Sequence[str], compat: bool = False) -> list[Column]:
     return cols
 
 
-def _weighted(df: DataFrame, keys: Sequence[str], tag: Column, weight: Column | None = None) -> DataFrame:
-    return df.select(*keys, tag.alias("tag"), (weight if weight is not None else F.lit(1)).cast("long").alias("weight"))
+# What a piece of a row is: a finished tag, a keyword, the id of an app without a name, or a geohash cell.
+TAG, KEYWORD, APP_ID, CELL = range(4)
+
+
+def _piece(kind: int, value: Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+
+
+def _resolved(kind: int, lookup: DataFrame, value: str, tags: Column) -> DataFrame:
+    """A lookup table as the tags that each piece of one kind stands for."""
+    return lookup.select(F.lit(kind).alias("_of"), F.col(value).alias("_value"), tags.alias("_tags"))
 
 
 def tag_stream(log: DataFrame, lookups: Lookups, keys: Sequence[str] = ("sessionid",),
@@ -152,43 +162,40 @@ def tag_stream(log: DataFrame, lookups: Lookups, keys: Sequence[str] = ("session
     unknown = set(families) - set(FAMILIES)
     if unknown:
         raise ValueError(f"unknown tag families: {sorted(unknown)}")
-    branches: list[DataFrame] = []
-
-    local = _local_tags(families, compat)
-    if local:
-        exploded = log.select(*keys, F.explode(F.filter(F.array(*local), lambda t: t.isNotNull())).alias("_t"))
-        branches.append(_weighted(exploded, keys, F.col("_t")))
+    rows = log
+    pieces = [F.array(*(_piece(TAG, t) for t in _local_tags(families, compat)))]
+    known: list[DataFrame] = []
 
     if "app" in families and lookups.app_dict is not None and not compat:
-        blank_rows = log.where(~not_blank("appname")).select(*keys, "appid")
-        names = lookups.app_dict.select("appid", F.col("appname").alias("_dict_name")) \
-            .where(not_blank("_dict_name"))
-        filled = blank_rows.join(names, "appid", "inner")
-        branches.append(_weighted(filled, keys, F.concat(F.lit("APP"), F.col("_dict_name"))))
+        pieces.append(F.array(_piece(APP_ID, F.when(~not_blank("appname"), F.col("appid")))))
+        known.append(_resolved(APP_ID, lookups.app_dict.where(not_blank("appname")), "appid",
+                               F.array(F.concat(F.lit("APP"), F.col("appname")))))
 
     if "keywords" in families:
         candidates = keyword_pieces_compat() if compat else keyword_pieces()
-        pieces = log.select(*keys, F.explode(candidates).alias("_kw"))
+        pieces.append(F.transform(candidates, lambda word: _piece(KEYWORD, word)))
         if lookups.stop_words is not None:
-            pieces = stopword_filter(pieces, lookups.stop_words, "_kw")
-        branches.append(_weighted(pieces, keys, F.col("_kw")))
+            known.append(_resolved(KEYWORD, lookups.stop_words.select("word").distinct(), "word", F.array().cast("array<string>")))
 
     if "business_area" in families and lookups.geo_cache is not None:
-        cells = with_cells(log.select(*keys, "long", "lat")).select(*keys, "geohash")
-        areas = cells.join(lookups.geo_cache.select("geohash", "areas"), "geohash", "inner") \
-            .select(*keys, F.explode("areas").alias("_area")).where(F.col("_area").isNotNull())
-        branches.append(_weighted(areas, keys, F.col("_area")))
-
-    for family in custom:
-        extra = log.select(*keys, F.inline(family(log)))
-        branches.append(_weighted(extra, keys, F.col("tag"), F.col("weight")))
-
-    if not branches:
-        raise ValueError("no tag family selected")
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+        # The coordinates are parsed first, as the cell's expression uses them many times.
+        rows = with_coordinates(log)
+        pieces.append(F.array(_piece(CELL, cell())))
+        known.append(_resolved(CELL, lookups.geo_cache, "geohash", F.col("areas")))
+
+    weight = F.lit(1).cast("long")
+    if custom:
+        one = lambda p: F.struct(p["kind"].alias("kind"), p["value"].alias("value"), F.lit(1).cast("long").alias("weight"))
+        own = lambda t: F.struct(F.lit(TAG).alias("kind"), t["tag"].alias("value"), t["weight"].cast("long").alias("weight"))
+        pieces = [F.transform(F.concat(*pieces), one), *(F.transform(family(log), own) for family in custom)]
+        weight = F.col("_piece.weight")
+    piece, value = F.col("_piece.kind"), F.col("_piece.value")
+    exploded = rows.select(*keys, F.explode(F.concat(*pieces)).alias("_piece")).where(value.isNotNull())
+    if not known:
+        return exploded.select(*keys, value.alias("tag"), weight.alias("weight"))
+    as_it_is = F.when(piece.isin(TAG, KEYWORD), F.array(value))
+    return exploded.join(reduce(DataFrame.unionByName, known), (piece == F.col("_of")) & (value == F.col("_value")), "left") \
+        .select(*keys, F.explode(F.coalesce("_tags", as_it_is)).alias("tag"), weight.alias("weight")).where("tag IS NOT NULL")
 
 
 def family_tags(log: DataFrame, family: str, lookups: Lookups | None = None,

@@ -6,6 +6,8 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from bidscope.functions.ids import has_device_id, id_columns
 from bidscope.plans import common, identity, profiling, reports
 
@@ -51,3 +53,14 @@ def test_components_read_the_log_once(spark, sf001):
     plan = _explain(identity.connected_components(spark, sf001))
     assert "Scan parquet" not in plan
     assert "ExistingRDD" in plan
+
+
+def test_all_tags_come_from_one_log_scan(spark, sf001):
+    custom = lambda log: F.array(F.struct(F.lit("own").alias("tag"), F.lit(2).alias("weight")))
+    for df in [profiling.tag_all(spark, sf001), profiling.session_profiles(spark, sf001),
+               profiling.session_profiles(spark, sf001, custom=[custom])]:
+        assert len(re.findall(r"Location: \w+ ?\[[^\]]*bid_log\.parquet", _explain(df))) == 1
+
+
+def test_unified_profiles_scan_the_log_once_more_than_the_components(spark, sf001):
+    assert len(re.findall(r"Location: \w+ ?\[[^\]]*bid_log\.parquet", _explain(identity.unified_profiles(spark, sf001)))) == 1
