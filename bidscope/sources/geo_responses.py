@@ -1,10 +1,9 @@
 """Reverse-geocode answers: parse the JSON bodies, pick the usable ones, flatten them.
 
-Bodies are parsed with a declared schema in which ``status`` and the list
-items are kept as raw JSON text: answers write status both as 1 and "1", and
-list items are sometimes lists rather than objects, which would void a typed
-array. Cut-off or otherwise unparsable bodies land in a corrupt-record column
-and are skipped.
+Bodies are parsed as variants, which keep the JSON type of every value:
+answers write status both as 1 and "1", list items are sometimes lists instead
+of objects, and a name counts only if it is a text. Cut-off or otherwise
+unparsable bodies, and those with anything after the object, are skipped.
 """
 
 from __future__ import annotations
@@ -12,40 +11,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BODY_SCHEMA = (
-    "status string, "
-    "regeocode string, "
-    "_corrupt_record string"
-)
-_DETAIL_SCHEMA = (
-    "addressComponent struct<businessAreas: array<string>>, "
-    "pois array<string>"
-)
-_POI_SCHEMA = "id string, businessarea string, type string"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-                 "allowSingleQuotes": "false"}
+# The parser stops at the end of the first value. As the first item of a list
+# that must end with a 0, a body is read to its end.
+_BODY = "$[0]"
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    top = F.from_json(F.col("body"), _BODY_SCHEMA, _JSON_OPTIONS)
-    return responses.select("geohash", "body", top.alias("_top"))
+def _json_type(value: Column, path: str) -> Column:
+    """The type of the value at ``path``, such as ``STRING`` or ``OBJECT<...>``; NULL if there is none."""
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+
 
+def _text(value: Column, path: str) -> Column:
+    """The value at ``path`` if it is a text, else NULL."""
+    return F.when(_json_type(value, path) == "STRING", F.try_variant_get(value, path, "string"))
 
-def _is_object_text(c: Column) -> Column:
-    return F.coalesce(F.ltrim(c).startswith("{"), F.lit(False))
 
+def _is_object(value: Column, path: str) -> Column:
+    return F.coalesce(_json_type(value, path).startswith("OBJECT"), F.lit(False))
 
-def _parses(df: DataFrame) -> Column:
-    return F.col("_top").isNotNull() & F.col("_top._corrupt_record").isNull()
+
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Answers that are one JSON object, with the parsed ``answer`` and its ``status`` as text."""
+    answer = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")))
+    df = responses.select("geohash", "body", answer.alias("answer"))
+    alone = (F.try_variant_get("answer", "$[1]", "int") == 0) & F.try_variant_get("answer", "$[2]", "variant").isNull()
+    return df.where(alone & _is_object(F.col("answer"), _BODY)).withColumn(
+        "status", F.try_variant_get("answer", f"{_BODY}.status", "string"))
 
 
 def successful(responses: DataFrame) -> DataFrame:
-    """Answers with status 1 (number or text) and a result object: (geohash, body, detail)."""
-    df = _parsed(responses)
-    ok = _parses(df) & (F.col("_top.status") == F.lit("1")) & _is_object_text(F.col("_top.regeocode"))
-    return df.where(ok).select(
-        "geohash", "body", F.from_json(F.col("_top.regeocode"), _DETAIL_SCHEMA).alias("detail")
-    )
+    """Answers with status 1 (number or text) and a result object: (geohash, body, answer)."""
+    ok = (F.col("status") == "1") & _is_object(F.col("answer"), f"{_BODY}.regeocode")
+    return _parsed(responses).where(ok).drop("status")
 
 
 def geo_response_scan(responses: DataFrame) -> DataFrame:
@@ -59,35 +56,20 @@ def business_areas_extract(responses: DataFrame) -> DataFrame:
     Items that are not objects with a text name are skipped, so ``[[]]`` gives
     an empty list. A name containing a comma stays one name.
     """
-    df = _parsed(responses)
-    status = F.col("_top.status")
-    ok = _parses(df) & status.isNotNull() & (status != F.lit("0")) & _is_object_text(F.col("_top.regeocode"))
-    detail = F.from_json(F.col("_top.regeocode"), _DETAIL_SCHEMA)
-    items = detail.getField("addressComponent").getField("businessAreas")
-    names = F.transform(
-        items,
-        lambda x: F.when(_is_object_text(x), F.get_json_object(x, "$.name")),
-    )
-    return (
-        df.where(ok)
-        .select("geohash", items.alias("_items"), names.alias("_names"))
-        .where(F.col("_items").isNotNull())
-        .select("geohash", F.filter("_names", lambda n: n.isNotNull()).alias("areas"))
-    )
+    items = F.try_variant_get("answer", f"{_BODY}.regeocode.addressComponent.businessAreas", "array<variant>")
+    names = F.filter(F.transform("items", lambda item: _text(item, "$.name")), lambda name: name.isNotNull())
+    return _parsed(responses).where("status != '0'").select("geohash", items.alias("items")) \
+        .where("items IS NOT NULL").select("geohash", names.alias("areas"))
 
 
 def poi_explode(responses: DataFrame, compat: bool = False) -> DataFrame:
     """One row per point of interest of each usable answer: (geohash, id, businessarea, type).
 
-    A ``businessarea`` or ``type`` written as ``[]`` or missing is NULL; ``""`` stays ``""``.
+    A ``businessarea`` or ``type`` that is missing or no text, such as ``[]``, is NULL; ``""`` stays ``""``.
     ``compat`` keeps ``[]`` as the text "[]" (the legacy value).
     """
-    pois = successful(responses).select("geohash", F.explode("detail.pois").alias("_poi"))
-    poi = F.from_json(F.col("_poi"), _POI_SCHEMA)
-    text_or_null = lambda c: c if compat else F.when(F.trim(c) != F.lit("[]"), c)
-    return pois.select(
-        "geohash",
-        poi.getField("id").alias("id"),
-        text_or_null(poi.getField("businessarea")).alias("businessarea"),
-        text_or_null(poi.getField("type")).alias("type"),
-    )
+    items = F.try_variant_get("answer", f"{_BODY}.regeocode.pois", "array<variant>")
+    pois = successful(responses).select("geohash", F.explode(items).alias("poi"))
+    value = lambda name: F.try_variant_get("poi", f"$.{name}", "string")
+    text = (lambda name: value(name)) if compat else (lambda name: _text(F.col("poi"), f"$.{name}"))
+    return pois.select("geohash", value("id").alias("id"), text("businessarea").alias("businessarea"), text("type").alias("type"))

@@ -84,6 +84,18 @@ def test_business_areas(spark):
     assert got == [("c1", ["North", "Lake"]), ("c2", []), ("c5", ["A,B"])]
 
 
+def test_text_after_the_answer_and_values_of_other_types(spark):
+    # Made-up answers: whole ones followed by more text, and names, types and areas that are no texts.
+    good = '{"status":"1","regeocode":{"addressComponent":{"businessAreas":[{"name":5},{"name":[]},{"name":{"a":1}},{"name":"5"}]},' \
+           '"pois":[{"id":"p","type":5,"businessarea":{"a":1}},{"id":"q","type":{"a":1},"businessarea":"5"},{"id":"r","type":null}]}}'
+    bodies = [good, good + " \n", good + " xyz", good + good, good + "," + good, good + "]", "[" + good + "]", good + ",0", "", None]
+    answers = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "geohash string, body string")
+    assert sorted(r.geohash for r in GR.geo_response_scan(answers).collect()) == ["0", "1"]
+    assert [r.areas for r in GR.business_areas_extract(answers).collect()] == [["5"]] * 2
+    pois = GR.poi_explode(answers.where("geohash = '0'")).collect()
+    assert [(r.id, r.type, r.businessarea) for r in pois] == [("p", None, None), ("q", None, "5"), ("r", None, None)]
+
+
 def test_response_scan(spark):
     assert sorted(r.geohash for r in GR.geo_response_scan(_answers(spark)).collect()) == ["c1", "c2", "c5"]
 
