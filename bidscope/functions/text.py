@@ -58,17 +58,17 @@ def split_drop_trailing(c: Column | str, sep: str) -> Column:
     return F.when(stripped == F.lit(""), F.array().cast("array<string>")).otherwise(F.split(stripped, quoted, -1))
 
 
-def parse_int(c: Column | str) -> Column:
-    """Text to a 32-bit int the way the JVM's integer parser reads it; anything else is 0.
+def read_int(c: Column | str) -> Column:
+    """Text to a 32-bit int the way the JVM's integer parser reads it, or NULL.
 
-    No trimming: " 1" is not a number. Values out of the int range give 0.
+    No trimming: " 1" is not a number. Values out of the int range give NULL.
     """
     c = col_of(c)
-    return F.coalesce(F.when(c.rlike(_JVM_INT), c.try_cast("int")), F.lit(0))
+    return F.when(c.rlike(_JVM_INT), c.try_cast("int"))
 
 
-def parse_double(c: Column | str) -> Column:
-    """Text to a double the way the JVM's double parser reads it; anything else is 0.0.
+def read_double(c: Column | str) -> Column:
+    """Text to a double the way the JVM's double parser reads it, or NULL.
 
     Leading and trailing spaces and control characters are ignored. The text
     must match the JVM's literal grammar (so "inf" or "nan" are not numbers,
@@ -76,4 +76,14 @@ def parse_double(c: Column | str) -> Column:
     reads every form that grammar allows.
     """
     trimmed = F.btrim(col_of(c), F.lit(_CONTROL_AND_SPACE))
-    return F.coalesce(F.when(trimmed.rlike(_JVM_DOUBLE), trimmed.try_cast("double")), F.lit(0.0))
+    return F.when(trimmed.rlike(_JVM_DOUBLE), trimmed.try_cast("double"))
+
+
+def parse_int(c: Column | str) -> Column:
+    """``read_int``, with 0 for anything that is no number."""
+    return F.coalesce(read_int(c), F.lit(0))
+
+
+def parse_double(c: Column | str) -> Column:
+    """``read_double``, with 0.0 for anything that is no number."""
+    return F.coalesce(read_double(c), F.lit(0.0))

@@ -1,10 +1,11 @@
-"""What merged users saw and clicked: attribution of clicks, reach and frequency.
+"""What merged users saw and clicked: attribution of clicks, reach, what clickers have in common, and users like them.
 
 Users are the components of the device-id graph (``operators.identity``); a log
 row belongs to the user of its first device id. An impression is an effective
-row of request mode 2, a click one of mode 3. One placeholder id can put a third of all rows under one user, so nothing
-here gathers or sorts a user's rows in one task: counts are summed per id
-before they meet the users, and times are compared hour by hour.
+row of request mode 2, a click one of mode 3. One placeholder id can put a
+third of all rows under one user, so nothing here gathers or sorts a user's
+rows in one task: counts are summed per id before they meet the users, and
+times are compared hour by hour.
 """
 
 from __future__ import annotations
@@ -92,3 +93,71 @@ def reach_frequency(contacts: DataFrame) -> DataFrame:
     """(advertisersid, impressions, users, clickers): how many users had each number of impressions, from ``ad_contacts``."""
     return contacts.where("impressions > 0").groupBy("advertisersid", "impressions").agg(
         F.count("*").alias("users"), F.count_if(F.col("clicks") > 0).alias("clickers"))
+
+
+def carried_tags(profiles: DataFrame) -> DataFrame:
+    """(user, tag, weight) without the device ids, which unified profiles list at weight 0."""
+    return profiles.where("weight > 0").select("user", "tag", "weight")
+
+
+def clicking_users(contacts: DataFrame) -> DataFrame:
+    """(advertisersid, user) of every user who clicked an ad of that advertiser, from ``ad_contacts``."""
+    return contacts.where("clicks > 0").select("advertisersid", "user")
+
+
+def audience_click_index(profiles: DataFrame, contacts: DataFrame) -> DataFrame:
+    """(tag, users, clickers, click_index): how much likelier than average a tag's carriers are to click.
+
+    100 is the share of clickers among all users of ``profiles`` (from
+    ``unified_profiles``); without any clicker the index is null. A tag's
+    weight doesn't matter, so repeated log rows change nothing.
+    """
+    clickers = clicking_users(contacts).select("user").distinct().withColumn("clicked", F.lit(1))
+    # One row per user and tag, and the row of each user as a whole under the null tag.
+    rows = carried_tags(profiles).select("user", "tag").unionByName(
+        profiles.select("user", F.lit(None).cast("string").alias("tag")).distinct())
+    counted = staged(rows.join(clickers, "user", "left").groupBy("tag").agg(
+        F.count("*").alias("users"), F.count("clicked").alias("clickers")), "tag-clicks")
+    whole = counted.where("tag IS NULL").select(F.try_divide("clickers", "users").alias("average"))
+    return counted.where("tag IS NOT NULL").join(F.broadcast(whole)).select(
+        "tag", "users", "clickers",
+        F.when(F.col("average") > 0, 100 * (F.col("clickers") / F.col("users")) / F.col("average")).alias("click_index"))
+
+
+def lookalike_audience(profiles: DataFrame, contacts: DataFrame, best: int = 100, profile_tags: int = 200,
+                       prior: float = 10.0) -> DataFrame:
+    """(advertisersid, rank, user, score, clickers): the ``best`` users who never clicked, by likeness to those who did.
+
+    An advertiser's profile holds the ``profile_tags`` tags that its clickers
+    carry most disproportionately: a tag weighs the logarithm of how much more
+    common it is among them than among all users, pulled towards 0 as if
+    ``prior`` average users had clicked too. The score is the cosine, from 0 to
+    1, of this profile and the user's own tags, which weigh log(1 + count).
+    Ties go to the smaller user. Advertisers without clickers, and users who
+    share no tag with a profile, have no rows.
+
+    Users are never compared with each other: each tag of a user meets only
+    the advertisers whose profile has it.
+    """
+    carried = staged(carried_tags(profiles).withColumn("weight", F.log1p("weight")), "carried-tags")
+    clicked = staged(clicking_users(contacts), "clicked")
+    sizes = clicked.groupBy("advertisersid").agg(F.count("*").alias("clickers"))
+    lengths = carried.groupBy("user").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    everyone = lengths.count()
+
+    usual = carried.groupBy("tag").agg((F.count("*") / F.lit(max(everyone, 1))).alias("usual"))
+    lift = F.log((F.col("having") + prior * F.col("usual")) / ((F.col("clickers") + prior) * F.col("usual")))
+    per_advertiser = Window.partitionBy("advertisersid")
+    traits = staged(
+        carried.join(clicked, "user").groupBy("advertisersid", "tag").agg(F.count("*").alias("having"))
+        .join(usual, "tag").join(sizes, "advertisersid").withColumn("lift", lift).where("lift > 0")
+        .withColumn("place", F.row_number().over(per_advertiser.orderBy(F.desc("lift"), "tag"))).where(F.col("place") <= profile_tags)
+        .select("advertisersid", "tag", "clickers", (F.col("lift") / F.sqrt(F.sum(F.col("lift") * F.col("lift")).over(per_advertiser))).alias("lift")),
+        "advertiser-profiles")
+
+    likeness = carried.join(traits, "tag").groupBy("user", "advertisersid", "clickers").agg(
+        F.sum(F.col("weight") * F.col("lift")).alias("product"))
+    scored = likeness.join(clicked, ["user", "advertisersid"], "left_anti").join(lengths, "user") \
+        .withColumn("score", F.round(F.col("product") / F.col("length"), 12))
+    ranked = scored.withColumn("rank", F.row_number().over(per_advertiser.orderBy(F.desc("score"), "user")))
+    return ranked.where(F.col("rank") <= best).select("advertisersid", "rank", "user", "score", "clickers")

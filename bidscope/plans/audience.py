@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidscope.functions.ids import id_columns
 from bidscope.operators import audience as A
+from bidscope.operators.identity import unified_profiles
 from bidscope.plans import common
-from bidscope.plans.identity import CONNECTED_COMPONENTS_SQL, connected_components, ignored_ids
+from bidscope.plans.identity import CONNECTED_COMPONENTS_SQL, UNIFIED_PROFILES_SQL, connected_components, ignored_ids
+from bidscope.plans.profiling import TAG_COLUMNS
 from bidscope.plans.sql_parts import USER_IDS_SQL, not_blank_sql
+from bidscope.sinks.files import staged
 
 
 def _event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +28,24 @@ def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.reach_frequency(A.ad_contacts(_event_log(spark, data_dir), connected_components(spark, data_dir), ignored_ids(spark)))
 
 
+def _profiles_and_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Unified profiles, written once, and every user's contacts with each advertiser."""
+    components, ignore = connected_components(spark, data_dir), ignored_ids(spark)
+    log = common.log(spark, data_dir, [*TAG_COLUMNS, *id_columns()])
+    profiles = staged(unified_profiles(log, common.lookups(spark, data_dir), components, ignore), "profiles")
+    return profiles, A.ad_contacts(_event_log(spark, data_dir), components, ignore)
+
+
+def audience_click_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every profile tag, how many users carry it and how much likelier than average they are to click."""
+    return A.audience_click_index(*_profiles_and_contacts(spark, data_dir))
+
+
+def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each advertiser, the users who never clicked its ads but resemble those who did."""
+    return A.lookalike_audience(*_profiles_and_contacts(spark, data_dir))
+
+
 # Impressions and clicks with the merged user of their row (null without a device id).
 _EVENTS_SQL = (
     "SELECT l.*, c.component AS user FROM (SELECT *, row_number() OVER () AS rid, "
@@ -48,3 +69,12 @@ REACH_FREQUENCY_SQL = (
     " SELECT advertisersid, impressions, count(*) AS users, count(*) FILTER (clicks > 0) AS clickers"
     " FROM contacts WHERE impressions > 0 GROUP BY advertisersid, impressions"
 )
+
+AUDIENCE_CLICK_INDEX_SQL = (
+    f"WITH profiles AS MATERIALIZED ({UNIFIED_PROFILES_SQL}), clickers AS MATERIALIZED ("
+    f"  SELECT DISTINCT user FROM ({_EVENTS_SQL}) WHERE requestmode = 3 AND user IS NOT NULL),"
+    " average AS (SELECT (SELECT count(*) FROM clickers) / count(DISTINCT user) AS share FROM profiles)"
+    " SELECT tag, count(*) AS users, count(c.user) AS clickers,"
+    "  CASE WHEN any_value(share) > 0 THEN 100 * (count(c.user) / count(*)) / any_value(share) END AS click_index"
+    " FROM profiles p LEFT JOIN clickers c ON p.user = c.user, average WHERE weight > 0 GROUP BY tag"
+)

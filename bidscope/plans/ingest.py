@@ -15,8 +15,8 @@ from bidscope.functions.ids import id_columns
 from bidscope.functions.ids import primary_user_id as primary_id_col
 from bidscope.operators.tags import app_name_backfill as backfill
 from bidscope.plans import common
-from bidscope.plans.sql_parts import APP_DICT_SQL, HAS_ID_SQL, USER_IDS_SQL, not_blank_sql, typed_log_sql
-from bidscope.schema import LOG_SCHEMA
+from bidscope.plans.sql_parts import APP_DICT_SQL, HAS_ID_SQL, USER_IDS_SQL, not_blank_sql, typed_log_sql, unread_sql
+from bidscope.schema import LOG_FIELDS, LOG_SCHEMA
 from bidscope.session import fresh_path
 from bidscope.sinks.files import lookup_publish, parquet_sink as write_parquet, quarantine_sink
 from bidscope.sources import log_text
@@ -56,6 +56,11 @@ def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_text.log_scan(_lines(spark, data_dir))
 
 
+def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank and unreadable values of every log column in the raw lines."""
+    return log_text.ingest_audit(_lines(spark, data_dir))
+
+
 def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines, written to a quarantine folder and read back from it."""
     path = fresh_path(spark, "quarantine")
@@ -126,3 +131,12 @@ APP_NAME_BACKFILL_SQL = (
 LOG_TYPED_SQL = typed_log_sql("SELECT value FROM bid_log_lines")
 
 PARQUET_SINK_SQL = LOG_TYPED_SQL
+
+INGEST_AUDIT_SQL = (
+    "WITH kept AS (SELECT string_split(value, ',') AS f FROM bid_log_lines WHERE len(string_split(value, ',')) >= 85) "
+    + " UNION ALL ".join(
+        f"SELECT CAST({pos} AS INTEGER) AS position, '{name}' AS column_name, count(*) AS lines, "
+        f"count(*) FILTER (NOT {not_blank_sql(f'f[{pos}]')}) AS blank, "
+        f"count(*) FILTER ({not_blank_sql(f'f[{pos}]')} AND {unread_sql(f'f[{pos}]', kind)}) AS zeroed FROM kept"
+        for pos, (name, kind) in enumerate(LOG_FIELDS, start=1))
+)

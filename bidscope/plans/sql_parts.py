@@ -97,14 +97,25 @@ def tag_rows_sql(source: str, key: str) -> str:
         JOIN geo_cache g ON c.geohash = g.geohash) WHERE area IS NOT NULL"""
 
 
-_INT_SQL = "coalesce(CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN try_cast({f} AS INTEGER) END, 0)"
+_READ_INT_SQL = "CASE WHEN regexp_full_match({f}, '[+-]?[0-9]+') THEN try_cast({f} AS INTEGER) END"
 _DOUBLE_GRAMMAR = r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)"
-_DOUBLE_SQL = (
-    "coalesce(CASE WHEN regexp_full_match({t}, '" + _DOUBLE_GRAMMAR + "') "
-    "THEN try_cast(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END, 0)"
+_READ_DOUBLE_SQL = (
+    "CASE WHEN regexp_full_match({t}, '" + _DOUBLE_GRAMMAR + "') "
+    "THEN try_cast(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END"
 )
 
 
+def read_sql(field: str, kind: str) -> str:
+    """The number in a raw field of an int ("i") or double ("d") column, or NULL."""
+    trimmed = f"regexp_replace({field}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+    return _READ_INT_SQL.format(f=field) if kind == "i" else _READ_DOUBLE_SQL.format(t=trimmed)
+
+
+def unread_sql(field: str, kind: str) -> str:
+    """SQL test that a number column cannot read a raw field."""
+    return "false" if kind == "s" else f"({read_sql(field, kind)}) IS NULL"
+
+
 def typed_log_sql(lines: str) -> str:
     """The 85 typed log columns of the raw lines in column ``value`` of ``lines`` (lines with >= 85 fields)."""
     cols = []
@@ -112,10 +123,7 @@ def typed_log_sql(lines: str) -> str:
         f = f"f[{pos + 1}]"
         if kind == "s":
             cols.append(f'{f} AS "{name}"')
-        elif kind == "i":
-            cols.append(_INT_SQL.format(f=f) + f' AS "{name}"')
         else:
-            t = f"regexp_replace({f}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
-            cols.append(_DOUBLE_SQL.format(t=t) + f' AS "{name}"')
+            cols.append(f'coalesce({read_sql(f, kind)}, 0) AS "{name}"')
     return (f"SELECT {', '.join(cols)} FROM (SELECT string_split(value, ',') AS f FROM ({lines})) "
             "WHERE len(f) >= 85")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.functions.text import parse_double, parse_int, split_keep_empty
+from bidscope.functions.text import is_blank, parse_double, parse_int, read_double, read_int, split_keep_empty
 from bidscope.schema import LOG_FIELDS, LOG_WIDTH
 
 
@@ -52,3 +52,25 @@ def log_typed(fields: DataFrame, fields_col: str = "fields") -> DataFrame:
 def lines_to_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Raw lines straight to the typed 85-column log."""
     return log_typed(log_scan(lines, value_col))
+
+
+def ingest_audit(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """What typing the lines loses, per log column: (position, column_name, lines, blank, zeroed).
+
+    ``blank`` counts values of white space only, ``zeroed`` the others that
+    a number column cannot read and turns into 0. Lines with too few fields
+    are left out. All columns are counted in one pass over the lines, and
+    there is a row for each even if no line is left.
+    """
+    fields = log_scan(lines, value_col)
+    reads = {"i": read_int, "d": read_double}
+    counts = [F.count("*").alias("lines")]
+    for pos, (_, kind) in enumerate(LOG_FIELDS):
+        raw = F.col("fields").getItem(pos)
+        counts.append(F.count_if(is_blank(raw)).alias(f"blank_{pos}"))
+        if kind in reads:
+            counts.append(F.count_if(~is_blank(raw) & reads[kind](raw).isNull()).alias(f"zeroed_{pos}"))
+    rows = [F.struct(F.lit(pos + 1).alias("position"), F.lit(name).alias("column_name"), F.col("lines"),
+                     F.col(f"blank_{pos}").alias("blank"), (F.col(f"zeroed_{pos}") if kind in reads else F.lit(0).cast("long")).alias("zeroed"))
+            for pos, (name, kind) in enumerate(LOG_FIELDS)]
+    return fields.agg(*counts).select(F.inline(F.array(*rows)))

@@ -9,6 +9,7 @@ from conftest import assert_same
 
 CASES = [
     (ingest.log_rejects, ingest.LOG_REJECTS_SQL),
+    (ingest.ingest_audit, ingest.INGEST_AUDIT_SQL),
     (ingest.app_dict_scan, ingest.APP_DICT_SCAN_SQL),
     (ingest.app_dict_publish, ingest.APP_DICT_PUBLISH_SQL),
     (ingest.stopwords_scan, ingest.STOPWORDS_SCAN_SQL),

@@ -7,7 +7,8 @@ import math
 from pyspark.sql import functions as F
 
 from bidscope.functions.text import not_blank, parse_double, parse_int, split_drop_trailing
-from bidscope.sources.log_text import lines_to_log, log_rejects, log_scan
+from bidscope.schema import LOG_FIELDS
+from bidscope.sources.log_text import ingest_audit, lines_to_log, log_rejects, log_scan
 from bidscope.sources.lookups import app_dict_scan, app_dict_unique, stopwords_scan
 
 
@@ -85,3 +86,16 @@ def test_app_dictionary(spark):
 def test_stop_words_verbatim(spark):
     df = spark.createDataFrame([("free",), ("Free",), ("free ",), ("free",), ("",)], "word string")
     assert sorted(r.word for r in stopwords_scan(df).collect()) == ["", "Free", "free", "free "]
+
+
+def test_audit_counts_what_typing_turns_into_zero(spark):
+    place = {name: i for i, (name, _) in enumerate(LOG_FIELDS)}
+    row = lambda **values: ",".join(str({place[k]: v for k, v in values.items()}.get(i, "0")) for i in range(85))
+    lines = [row(adspacetype=" 1", winprice=" 1", sessionid="　"), row(adspacetype="", winprice="inf", sessionid="x"),
+             row(adspacetype="1.0", winprice="-0.0"), row(adspacetype="1.0", winprice="1d") + ",more", "too,short"]
+    audit = lambda values: {r.column_name: tuple(r)[2:] for r in ingest_audit(
+        spark.createDataFrame([(v,) for v in values], "value string")).orderBy("position").collect()}
+    got = audit(lines)
+    assert list(got) == [name for name, _ in LOG_FIELDS]
+    assert got["adspacetype"] == (4, 1, 3) and got["winprice"] == (4, 0, 1) and got["sessionid"] == (4, 1, 0)
+    assert set(audit(["too,short"]).values()) == {(0, 0, 0)} and len(audit([])) == 85
