@@ -88,3 +88,15 @@ def geo_cache_refresh(log: DataFrame, geo_cache: DataFrame, areas_by_answer: Dat
     resolved = missing.join(answers, "geohash", "inner")
     kept = geo_cache.select("geohash", "areas").join(resolved.select("geohash"), "geohash", "left_anti")
     return kept.unionByName(resolved.select("geohash", "areas"))
+
+
+def resolve_cells(cells: DataFrame, cache: DataFrame, areas_by_answer: DataFrame) -> DataFrame:
+    """(geohash, cached, areas) for each of the distinct ``cells``.
+
+    ``areas`` is filled for cells that are not cached but have a usable answer
+    (the smallest area list, if several have one). A cached NULL counts as not cached.
+    """
+    known = cache.where("areas IS NOT NULL").select("geohash", F.lit(True).alias("known"))
+    answers = areas_by_answer.groupBy("geohash").agg(F.min("areas").alias("answer"))
+    return cells.join(known, "geohash", "left").join(answers, "geohash", "left").select(
+        "geohash", F.col("known").isNotNull().alias("cached"), F.when(F.col("known").isNull(), F.col("answer")).alias("areas"))

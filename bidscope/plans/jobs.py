@@ -4,6 +4,7 @@
     python -m bidscope.plans.jobs report   INPUT_DIR OUTPUT_PATH NAME
     python -m bidscope.plans.jobs profiles INPUT_DIR STORE_PATH DAY
     python -m bidscope.plans.jobs identity INPUT_DIR OUTPUT_PATH DAY
+    python -m bidscope.plans.jobs geocache INPUT_DIR CACHE_PATH DAY
     python -m bidscope.plans.jobs consume  INPUT_DIR OUTPUT_PATH [--drain]
     python -m bidscope.plans.jobs spend    INPUT_DIR OUTPUT_PATH [--drain]
 
@@ -24,11 +25,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from bidscope.operators.identity import profile_preview
-from bidscope.plans import profiling, reports, streams
+from bidscope.plans import common, places, profiling, reports, streams
 from bidscope.plans import identity as identity_plan
 from bidscope.session import build_session
 from bidscope.sinks.files import parquet_sink, quarantine_sink
 from bidscope.sources import log_text
+from bidscope.sources.geo_responses import business_areas_extract
 from bidscope.sources.tables import read_table
 from bidscope.streaming.messages import run_to_end
 
@@ -73,6 +75,14 @@ def identity(spark: SparkSession, input_dir: str, output_path: str, day: str) ->
     profile_preview(stored, 20).orderBy("user", "tag").show(200, truncate=False)
 
 
+def geocache(spark: SparkSession, input_dir: str, cache_path: str, day: str) -> None:
+    """Resolve the day's uncached cells into the lasting cache; the first run starts it from the input's cache."""
+    places.start_cache(spark, common.geo_cache(spark, input_dir), cache_path)
+    log = common.log(spark, input_dir, ["requestdate", "long", "lat"]).where(F.col("requestdate").startswith(day))
+    answers = business_areas_extract(read_table(spark, input_dir, "geo_responses", ["geohash", "body"]))
+    places.run_days(spark, log, cache_path, answers).show(truncate=False)
+
+
 def stream(spark: SparkSession, job: str, input_dir: str, output_path: str, drain: bool) -> None:
     """Stored message records (``consume``) or the advertisers' hourly spend (``spend``), kept under ``output_path``."""
     start = {"consume": streams.consume, "spend": streams.track_spend}[job]
@@ -89,7 +99,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("input_dir")
     p.add_argument("output_path")
     p.add_argument("name", choices=sorted(REPORTS))
-    for job in ("profiles", "identity"):
+    for job in ("profiles", "identity", "geocache"):
         p = sub.add_parser(job)
         p.add_argument("input_dir")
         p.add_argument("output_path")
@@ -107,6 +117,8 @@ def main(argv: list[str] | None = None) -> None:
         report(spark, args.input_dir, args.output_path, args.name)
     elif args.job == "profiles":
         profiles(spark, args.input_dir, args.output_path, args.day)
+    elif args.job == "geocache":
+        geocache(spark, args.input_dir, args.output_path, args.day)
     elif args.job in ("consume", "spend"):
         stream(spark, args.job, args.input_dir, args.output_path, args.drain)
     else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bidscope.operators import geo as G
 from bidscope.operators import poi as P
@@ -10,7 +11,7 @@ from bidscope.plans import common
 from bidscope.plans.sql_parts import IN_BOX_SQL, LAT_SQL, LON_SQL, cells_sql
 from bidscope.schema import GEO_CACHE_SCHEMA
 from bidscope.session import fresh_path
-from bidscope.sinks.files import read_latest, write_version
+from bidscope.sinks.files import path_exists, read_latest, staged, write_version
 from bidscope.sources import geo_responses as GR
 from bidscope.sources.tables import read_table
 
@@ -58,6 +59,48 @@ def geo_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                          _responses(spark, data_dir), path, 1)
 
 
+def start_cache(spark: SparkSession, cache: DataFrame, cache_path: str) -> None:
+    """Make a lasting cache of the usable rows of ``cache``, unless there is one already."""
+    if not path_exists(spark, cache_path):
+        cache.where("areas IS NOT NULL").select("geohash", "areas").write.parquet(cache_path)
+
+
+def run_geo_cache(spark: SparkSession, cells: DataFrame, cache_path: str, areas_by_answer: DataFrame) -> tuple[int, int, int]:
+    """One run over the distinct ``cells``: how many were cached, resolved now, and left open.
+
+    Resolved cells are added to the lasting cache, so a repeated or resumed run
+    finds them there and resolves only what is still missing.
+    """
+    cache = spark.read.schema(GEO_CACHE_SCHEMA).parquet(cache_path)
+    looked_up = staged(G.resolve_cells(cells, cache, areas_by_answer), "looked-up-cells")
+    resolved = looked_up.where("areas IS NOT NULL").select("geohash", "areas")
+    resolved.write.mode("append").parquet(cache_path)
+    return tuple(looked_up.select(F.count_if("cached"), F.count("areas"), F.count_if(~F.col("cached") & F.col("areas").isNull())).first())
+
+
+def run_days(spark: SparkSession, log: DataFrame, cache_path: str, areas_by_answer: DataFrame) -> DataFrame:
+    """A run for each day of the log, in order: (day, cells, cached, resolved, unresolved).
+
+    The log is read once, for the distinct cells of every day.
+    """
+    dated = G.with_coordinates(log.select("requestdate", "long", "lat"))
+    cells = staged(dated.select(F.substring("requestdate", 1, 10).alias("day"), G.cell().alias("geohash")).distinct(), "day-cells")
+    reports = []
+    for (day,) in cells.select("day").distinct().orderBy("day").collect():
+        of_day = cells.where((F.col("day") == day) & F.col("geohash").isNotNull()).select("geohash")
+        counts = run_geo_cache(spark, of_day, cache_path, areas_by_answer)
+        reports.append((day, sum(counts), *counts))
+    return spark.createDataFrame(reports, "day string, cells long, cached long, resolved long, unresolved long")
+
+
+def geo_cache_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily geo-cache job over every day of the log, from the folder's cache on."""
+    path = fresh_path(spark, "lasting-geo-cache")
+    start_cache(spark, common.geo_cache(spark, data_dir), path)
+    answers = staged(GR.business_areas_extract(_responses(spark, data_dir)), "areas")
+    return run_days(spark, common.log(spark, data_dir, ["requestdate", "long", "lat"]), path, answers)
+
+
 def poi_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     return GR.poi_explode(_responses(spark, data_dir))
 
@@ -129,3 +172,16 @@ GEO_CACHE_REFRESH_SQL = (
     "SELECT geohash, areas FROM geo_cache WHERE geohash NOT IN (SELECT geohash FROM resolved) "
     "UNION ALL SELECT geohash, areas FROM resolved"
 )
+
+# A cell with an answer is resolved on the first day that asks for it and cached from then on.
+GEO_CACHE_RUNS_SQL = (
+    "WITH days AS (SELECT DISTINCT substr(requestdate, 1, 10) AS day FROM bid_log),"
+    f" asked AS (SELECT DISTINCT substr(requestdate, 1, 10) AS day, geohash FROM ({cells_sql('bid_log', 'requestdate')})),"
+    f" answered AS (SELECT DISTINCT geohash FROM ({BUSINESS_AREAS_EXTRACT_SQL})),"
+    " known AS (SELECT DISTINCT geohash FROM geo_cache WHERE areas IS NOT NULL),"
+    " judged AS (SELECT day, geohash, geohash IN (SELECT geohash FROM known) AS stored,"
+    "  geohash IN (SELECT geohash FROM answered) AS usable, min(day) OVER (PARTITION BY geohash) AS first_day FROM asked)"
+    " SELECT d.day, count(geohash) AS cells, count(*) FILTER (stored OR usable AND first_day < d.day) AS cached,"
+    " count(*) FILTER (NOT stored AND usable AND first_day = d.day) AS resolved,"
+    " count(*) FILTER (NOT stored AND NOT usable) AS unresolved FROM days d LEFT JOIN judged j ON d.day = j.day GROUP BY d.day"
+)

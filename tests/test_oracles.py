@@ -36,6 +36,7 @@ CASES = [
     (places.poi_area_counts, places.POI_AREA_COUNTS_SQL),
     (places.poi_type_counts, places.POI_TYPE_COUNTS_SQL),
     (places.poi_by_id, places.POI_BY_ID_SQL),
+    (places.geo_cache_runs, places.GEO_CACHE_RUNS_SQL),
     (places.geo_cache_refresh, places.GEO_CACHE_REFRESH_SQL),
     (profiling.tag_ad_slot, profiling.TAG_AD_SLOT_SQL),
     (profiling.tag_app, profiling.TAG_APP_SQL),
