@@ -25,7 +25,8 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 KEY = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
-ENDPOINT = re.compile(r"(?:https?|s3|ftp)://[A-Za-z0-9._:/-]+|\b[a-z0-9.-]+\.amazonaws\.com\b", re.ASCII)
+# A host name starts where its characters do, so that each is looked at once.
+ENDPOINT = re.compile(r"(?:https?|s3|ftp)://[A-Za-z0-9._:/-]+|(?<![A-Za-z0-9.-])[A-Za-z0-9.-]+\.amazonaws\.com\b", re.ASCII)
 
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 LEAST_VALUE = 8
