@@ -4,7 +4,10 @@ The pieces are those of a given public vocabulary; each language has its own
 probabilities for them. A word's likelihood is the sum over all segmentations
 (a forward pass over its bytes), and the probabilities are fitted by
 expectation maximisation on the same lattice. Distinct words of a slice of
-text are worked out once, all of one length together.
+text are worked out once, all of one length together; words of more than
+``WORD_BYTES`` bytes, such as whole sentences of scripts without spaces, one at a
+time with a forward state as long as the longest piece. For fitting, long
+words are counted in parts of that many bytes.
 """
 
 from __future__ import annotations
@@ -21,7 +24,6 @@ from bidscope.llm.words import slices, words_of
 
 UNKNOWN = "und"
 WORD_BYTES = 24
-PIECE_BYTES = 12
 SLICE_BYTES = 1 << 22
 SAMPLE_TEXTS = 3000
 ROUNDS = 3
@@ -38,7 +40,9 @@ class Vocabulary:
 
     def __init__(self, pieces: list[str]):
         data = sorted({p.replace("▁", " ").lower().encode() for p in pieces})
-        hashes = {self._hash(p): None for p in data if 0 < len(p) <= PIECE_BYTES and b" " not in p[1:]}
+        data = [p for p in data if p and b" " not in p[1:]]
+        hashes = {self._hash(p): None for p in data}
+        self.longest = max(map(len, data), default=1)
         self.hashes = np.sort(np.array(list(hashes), dtype=np.uint64))
         self.size = len(self.hashes)
         self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
@@ -57,7 +61,7 @@ class Vocabulary:
         hashes = np.zeros((n, len(words)), dtype=np.uint64)  # by start, of the bytes up to the current end
         every = np.arange(len(words))
         for end in range(1, n + 1):
-            first = max(0, end - PIECE_BYTES)
+            first = max(0, end - self.longest)
             hashes[first:end] = (hashes[first:end] + words[:, end - 1]) * _BASE
             for start in range(first, end):
                 own = hashes[start]
@@ -73,6 +77,26 @@ class Vocabulary:
                     yield start, end, rows, at
 
 
+    def pieces_in(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ends, starts, pieces) of every piece in one word, by rising end; single bytes always."""
+        hashes = np.zeros(len(word), dtype=np.uint64)
+        found = []
+        for length in range(1, min(self.longest, len(word)) + 1):
+            hashes = (hashes[:len(word) - length + 1] + word[length - 1:]) * _BASE
+            starts = np.flatnonzero(self.seen[hashes >> np.uint64(64 - _FILTER_BITS)])
+            at = np.minimum(np.searchsorted(self.hashes, hashes[starts]), self.size - 1)
+            known = self.hashes[at] == hashes[starts]
+            starts, at = starts[known], at[known]
+            if length == 1:
+                pieces = np.full(len(word), self.size)
+                pieces[starts] = at
+                starts, at = np.arange(len(word)), pieces
+            found.append((starts + length, starts, at))
+        ends, starts, pieces = map(np.concatenate, zip(*found))
+        order = np.argsort(ends, kind="stable")
+        return ends[order], starts[order], pieces[order]
+
+
 @dataclass
 class Model:
     languages: list[str]
@@ -80,26 +104,51 @@ class Model:
     chance: np.ndarray  # piece x language; the last piece is a byte of no piece
 
 
-def distinct_words(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """By length: words as byte values after a leading space, with the numbers, texts and counts of their uses."""
-    words = words_of(texts, WORD_BYTES)
-    length = words.ends - words.starts
+def distinct_words(texts: list[bytes], cut: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """By length: words as byte values after a leading space, with the numbers, texts and counts of their uses.
+
+    With ``cut``, words of more than ``WORD_BYTES`` bytes come in parts, of which only the first has the space.
+    """
+    words = words_of(texts, WORD_BYTES if cut else None)
     owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    for n in np.unique(length):
-        same = np.flatnonzero(length == n)
+    inside = np.append(False, words.starts[1:] == words.ends[:-1]) if len(owner) else np.zeros(0, bool)
+    # Parts inside a word are as long as words with one byte less, and are kept apart from them.
+    form = 2 * (words.ends - words.starts) + inside
+    for f in np.unique(form):
+        n, space = f // 2, 1 - f % 2
+        same = np.flatnonzero(form == f)
         _, first, word = np.unique(words.hashes[same], return_index=True, return_inverse=True)
-        data = np.full((len(first), n + 1), _LOWER[32])
-        data[:, 1:] = _LOWER[words.raw[words.starts[same[first]][:, None] + np.arange(n)]]
+        data = np.full((len(first), n + space), _LOWER[32])
+        data[:, space:] = _LOWER[words.raw[words.starts[same[first]][:, None] + np.arange(n)]]
         yield data, word, owner[same], np.bincount(word)
 
 
+def _long_forward(vocabulary: Vocabulary, word: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Log-likelihood of one word of any length in each language."""
+    ends, starts, pieces = vocabulary.pieces_in(word)
+    upto = np.searchsorted(ends, np.arange(len(word) + 2)).tolist()
+    state, ring = np.zeros((vocabulary.longest + 1, chance.shape[1])), vocabulary.longest + 1
+    state[0], scale = 1.0, np.zeros(chance.shape[1])
+    places = starts % ring
+    for end in range(1, len(word) + 1):
+        here = slice(upto[end], upto[end + 1])
+        state[end % ring] = (state[places[here]] * chance[pieces[here]]).sum(0)
+        if end % 16 == 0:  # long before the smallest likelihoods vanish
+            now = state[end % ring].copy()
+            state /= now
+            scale += np.log(now)
+    return np.log(state[len(word) % ring]) + scale
+
+
 def _forward(vocabulary: Vocabulary, words: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Likelihood of each word (row) in each language (column)."""
+    """Log-likelihood of each word (row) in each language (column)."""
+    if words.shape[1] > WORD_BYTES + 1:
+        return np.array([_long_forward(vocabulary, w, chance) for w in words])
     total = np.zeros((words.shape[1] + 1, len(words), chance.shape[1]))
     total[0] = 1.0
     for start, end, rows, pieces in vocabulary.lattice(words):
         total[end][rows] += total[start][rows] * chance[pieces]
-    return total[-1]
+    return np.log(total[-1])
 
 
 def _expected(vocabulary: Vocabulary, words: np.ndarray, count: np.ndarray, chance: np.ndarray) -> np.ndarray:
@@ -156,7 +205,7 @@ def _count_pieces(vocabulary: Vocabulary, model: Model) -> Callable[[Iterator[pa
             for k, name in enumerate(model.languages):
                 own = [texts[i] for i in np.flatnonzero(names == name)]
                 for _, part in slices(own, SLICE_BYTES):
-                    for words, _, _, count in distinct_words(part):
+                    for words, _, _, count in distinct_words(part, cut=True):
                         used[:, k] += _expected(vocabulary, words, count, model.chance[:, k])
         piece, lang = np.nonzero(used)
         yield pa.RecordBatch.from_arrays(
@@ -168,7 +217,7 @@ def posteriors(texts: list[bytes], vocabulary: Vocabulary, model: Model) -> np.n
     """Probability of each language (column) for each text (row)."""
     total = np.tile(np.log(model.prior / model.prior.sum()), (len(texts), 1))
     for words, word, owner, _ in distinct_words(texts):
-        score = np.log(_forward(vocabulary, words, model.chance))
+        score = _forward(vocabulary, words, model.chance)
         for k in range(total.shape[1]):
             total[:, k] += np.bincount(owner, score[word, k], len(texts))
     total = np.exp(total - total.max(1, keepdims=True))
