@@ -12,6 +12,7 @@ language and topic there.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,7 @@ OTHER_TOPIC = "prose"
 KEEP = 0.7
 EVENNESS = 0.7
 TOLERANCE = 0.01
-ROUNDS = 12
+ROUNDS = 50
 
 
 def topic(text: Column | str, marks: Mapping[str, list[str]] = TOPIC_MARKS) -> Column:
@@ -58,8 +59,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = KEEP,
     """``cells`` with ``fitted`` tokens whose margins have the target shares of ``keep`` of all tokens.
 
     Where a margin asks for more tokens than its cells have, it gets all of
-    them. Fitting ends when no margin moves by more than ``tolerance``, or
-    after ``rounds`` rounds.
+    them. Fitting ends when no margin moves by more than ``tolerance`` of the
+    goal; if ``rounds`` rounds are not enough for that, a warning tells what still moves.
     """
     goal = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     fitted = cells.withColumn("fitted", F.col("tokens") * keep)
@@ -78,6 +79,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], keep: float = KEEP,
             fitted = fitted.drop("before")
         if moved <= tolerance:
             break
+    else:
+        warnings.warn(f"margins still move by {moved:.1%} of the tokens after {rounds} rounds", stacklevel=2)
     return fitted
 
 

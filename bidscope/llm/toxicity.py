@@ -30,7 +30,6 @@ SAMPLE_TEXTS = 4000
 DISCOUNT = 1.0
 DEVIATIONS = 2.0
 LEAST = 4
-TABLE = 1 << 18
 PASSAGE = 1
 STEMS = (4, 5, 6, 7)
 THRESHOLD = 0.7
@@ -121,8 +120,8 @@ def _stem_values(forms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     stems = forms.selectExpr("toxic", f"inline(array({each}))").where("stem != 0").groupBy("stem").agg(
         *[F.count_if(F.col("toxic") == k).alias(f"n{k}") for k in (1, 0)],
         F.expr("bit_count(bit_or(if(toxic = 1, shiftleft(1L, int(pmod(longer, 64))), 0L)))").alias("branches"))
-    speaking = _speaking(stems, total["n1"], total["n0"]).where((F.col("value") < 0) | (F.col("branches") >= LEAST)).orderBy(
-        F.desc(F.abs("value")), "stem").limit(TABLE).toPandas()
+    speaking = _speaking(stems, total["n1"], total["n0"]).where(
+        (F.col("value") < 0) | (F.col("branches") >= LEAST)).toPandas()
     forms.unpersist()
     return _sorted(speaking["stem"].to_numpy(np.int64).view(np.uint64), speaking["value"].to_numpy(float))
 
@@ -141,16 +140,15 @@ def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _model(runs: DataFrame, forms: DataFrame) -> Model:
-    """The tables for scoring, from distinct runs of three words, so that copied text counts once; only words and pairs that can speak for a class are kept, ``TABLE`` at most."""
+    """The tables for scoring, from distinct runs of three words, so that copied text counts once; only words and pairs that can speak for a class are kept."""
     pairs = runs.distinct().groupBy("before", "word").agg(
         *[F.count_if(F.col("toxic") == k).alias(f"n{k}") for k in (1, 0)]).persist()
     kinds = [F.count_if(F.col(f"n{k}") > 0).alias(f"kinds{k}") for k in (1, 0)]
-    words = pairs.groupBy("word").agg(*kinds, F.count("*").alias("kinds")).where(F.col("kinds") >= LEAST).orderBy(
-        F.desc("kinds"), "word").limit(TABLE).toPandas().sort_values("word")
+    words = pairs.groupBy("word").agg(*kinds, F.count("*").alias("kinds")).where(
+        F.col("kinds") >= LEAST).toPandas().sort_values("word")
     total = pairs.agg(*kinds, F.count("*").alias("kinds")).first()
     runs_of = pairs.agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in (1, 0)]).first()
-    unequal = _speaking(pairs.where("before != 0"), runs_of["n1"] or 0, runs_of["n0"] or 0).orderBy(
-        F.desc(F.abs("value")), "before", "word").limit(TABLE).toPandas()
+    unequal = _speaking(pairs.where("before != 0"), runs_of["n1"] or 0, runs_of["n0"] or 0).toPandas()
     pairs.unpersist()
     shared = words["kinds"].to_numpy() / max(total["kinds"], 1)
     chance = {}

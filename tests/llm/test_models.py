@@ -2,12 +2,46 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from bidscope.llm import language_id, toxicity
 from corpus_fixtures import docs, rng
 
 
+def all_segmentations(vocabulary: language_id.Vocabulary, word: bytes, chance: np.ndarray) -> np.ndarray:
+    """The word's likelihood in each language, one way of cutting it after the other."""
+    if not word:
+        return np.ones(chance.shape[1])
+    total = np.zeros(chance.shape[1])
+    for end in range(1, len(word) + 1):
+        piece = np.flatnonzero(vocabulary.hashes == np.uint64(vocabulary._hash(word[:end])))
+        if len(piece) or end == 1:
+            total += chance[piece[0] if len(piece) else vocabulary.size] * all_segmentations(vocabulary, word[end:], chance)
+    return total
+
+
+@pytest.mark.parametrize("word", ["ba", "abab", "xbaba", "babababab", "é"])
+def test_forward_pass_sums_all_segmentations(monkeypatch, word):
+    vocabulary = language_id.Vocabulary(["▁ba", "ba", "b", "a", "ab", "aba", "▁", "babababa", "é"])
+    chance = np.random.default_rng(1).uniform(0.05, 0.3, (vocabulary.size + 1, 3))
+    want = np.log(all_segmentations(vocabulary, f" {word}".encode(), chance))
+    (data, *_), = language_id.distinct_words([word.encode()])
+    assert np.allclose(language_id._forward(vocabulary, data, chance)[0], want)
+    monkeypatch.setattr(language_id, "WORD_BYTES", 1)
+    assert np.allclose(language_id._forward(vocabulary, data, chance)[0], want)
+
+
+def test_long_words_are_weighed_whole():
+    """A sentence without spaces counts as much as its length, and as one word."""
+    vocabulary = language_id.Vocabulary(["ab", "ba", "a", "b", "▁"])
+    chance = np.random.default_rng(2).uniform(0.05, 0.3, (vocabulary.size + 1, 2))
+    (word, *_), = language_id.distinct_words([b"ab" * 40])
+    step = lambda n: language_id._forward(vocabulary, word[:, :n], chance)[0]
+    assert word.shape == (1, 81) and np.allclose(step(81) - step(79), step(61) - step(59), atol=1e-6)
+
+
 def test_languages_of_held_out_texts(docs, rng):
     syllables = {"aa": ["ba", "do", "ki", "lu"], "bb": ["sch", "und", "ei", "lu"], "cc": ["ção", "eux", "ki", "ñe"]}
     lang = [rng.choice(list(syllables)) for _ in range(400)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 import numpy as np
 import sentencepiece
 from pyspark.sql import functions as F
@@ -59,3 +62,43 @@ def test_neighbours(spark):
     assert hits >= 0.9 * 150
     assert search(frame.where("vec_id >= 3000"), F.lit(True)).count() == 0
     assert search(frame.where("vec_id < 4"), F.lit(True)).count() == 12
+
+
+def test_base_spans_of_random_texts_equal_plain_patterns(docs, rng):
+    # All credentials here are made up for this test.
+    bits = ["password", "Token", "api_key", "secret", "=", ": ", '"', " ", "\n", "AKIA", "Q7" * 7, "0a" * 17, "abc", "é", "x.y-z", "_"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(500)]
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    for row in find_secrets(docs(texts)).collect():
+        text = texts[row.doc_id]
+        want = [(m.start(), 0, "assign", m.end()) for m in assign.finditer(text) if len(m[2]) >= 8]
+        want += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        want += [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        assert [tuple(s) for s in row.spans if s.kind in ("assign", "access", "hex")] == [(k, a, b) for a, _, k, b in sorted(want)]
+
+
+def test_secrets_of_a_very_long_text_take_linear_time(docs):
+    # The credential is made up for this test.
+    pair = "AKIA" + "Q7" * 8 + " " + "aB3/" * 10 + " "
+    start = time.monotonic()
+    rows = find_secrets(docs([pair + "a." * 500_000, pair + "bucket.s3.amazonaws.com"] + ["", ""]).unionByName(docs([""]))).collect()
+    assert time.monotonic() - start < 20 and len(rows) == 5
+    assert [[s.kind for s in r.spans] for r in rows[:2]] == [["access", "key"], ["access", "key", "endpoint"]]
+    assert find_secrets(docs([])).collect() == []
+
+
+def test_neighbours_in_many_dimensions(spark):
+    """Vectors of several column blocks, so that far candidates are given up on partial distances."""
+    draw = np.random.default_rng(9)
+    centres = draw.normal(size=(20, 64))
+    vectors = centres[draw.integers(0, 20, 3000)] + 0.5 * draw.normal(size=(3000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    for r in search(table, F.col("vec_id") % 100 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    found = 0
+    for q in range(0, 3000, 100):
+        distance = np.linalg.norm(vectors - vectors[q], axis=1)
+        distance[q] = np.inf
+        found += len(got[q] & set(np.argsort(distance)[:10].tolist()))
+    assert found >= 0.9 * 300

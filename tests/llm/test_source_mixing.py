@@ -42,3 +42,18 @@ def test_odd_rows(docs, spark):
     frame = docs([None, "", "one", "one"], lang=[None, "en", "en", None], source=[None, None, "a", "a"])
     assert mix_sources(frame, keep=1.0).count() == 4
     assert mix_sources(docs([])).count() == 0
+
+
+def test_fitting_equals_plain_arithmetic_and_warns_if_unfinished(spark):
+    tokens = {(s, t): 1000.0 * (1 + i + 3 * k) for i, s in enumerate("ab") for k, t in enumerate("xy")}
+    cells = spark.createDataFrame([(*c, int(n)) for c, n in tokens.items()], "source string, topic string, tokens long")
+    targets = {"source": {"a": 0.5, "b": 0.5}, "topic": {"x": 0.4, "y": 0.6}}
+    fitted = {c: 0.2 * n for c, n in tokens.items()}
+    for _ in range(3):
+        for place, target in enumerate(targets.values()):
+            now = {k: sum(n for c, n in fitted.items() if c[place] == k) for k in target}
+            fitted = {c: min(tokens[c], n * target[c[place]] * 0.2 * sum(tokens.values()) / now[c[place]]) for c, n in fitted.items()}
+    tables = {m: spark.createDataFrame(list(t.items()), f"{m} string, share double") for m, t in targets.items()}
+    with pytest.warns(UserWarning, match="still move"):
+        got = {(r.source, r.topic): r.fitted for r in rake(cells, tables, keep=0.2, tolerance=0.0, rounds=3).collect()}
+    assert got == pytest.approx(fitted)
