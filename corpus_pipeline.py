@@ -30,9 +30,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate component."""
+    """One row of every near-duplicate component, that of the smallest id; rows without an id are no duplicates.
+
+    Repeated rows with one id count as copies too.
+    """
     others = stage(shingle_join.near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct(), "others")
-    return docs.join(small_side(others), "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(small_side(others), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stage(left.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
