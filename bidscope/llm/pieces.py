@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -22,11 +22,11 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bidscope.llm.packed_tokens import Remembered, id_lists, packed, text_slices
+
 SPACE = "▁"  # stands for a space in pieces
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 SHORT = 24
-KEPT_WORDS = 500_000
-SLICE_CHARS = 1 << 22
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,7 +99,7 @@ class Agenda:
         out = [ids[a:b] for a, b in zip([0, *ends], ends)]
         for i in np.flatnonzero((here & ~known).any(1)).tolist():
             starts = np.flatnonzero(here[i]).tolist()
-            out[i] = _packed(chain.from_iterable([p] if p >= 0 else self._unknown(words[i][s]) for p, s in zip(
+            out[i] = packed(chain.from_iterable([p] if p >= 0 else self._unknown(words[i][s]) for p, s in zip(
                 np.frombuffer(out[i], np.int32).tolist(), starts)))
         return out
 
@@ -127,7 +127,7 @@ class Agenda:
                 before[after[j]] = i
             offer(before[i], i)
             offer(i, after[i])
-        return _packed(chain.from_iterable(
+        return packed(chain.from_iterable(
             [self.pieces[s][1]] if s in self.pieces else self._unknown(s) for s in symbols if s))
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
@@ -146,42 +146,24 @@ class Agenda:
         """Tokens of words that start with the space sign, as the library has them."""
         found = self.encode_words(words)
         right = self.library.encode([w[1:] for w in words], num_threads=1)
-        if _packed(chain.from_iterable(right)) != b"".join(map(found.__getitem__, words)):
-            found.update((w, _packed(ids)) for w, ids in zip(words, right) if len(w) > 1)
+        if packed(chain.from_iterable(right)) != b"".join(map(found.__getitem__, words)):
+            found.update((w, packed(ids)) for w, ids in zip(words, right) if len(w) > 1)
         return found
 
 
-def _packed(ids: Iterable[int]) -> bytes:
-    return np.fromiter(ids, np.int32).tobytes()
-
-
 def _encode(model: bytes, end: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         agenda = Agenda(model)
-        last = [_packed([agenda.library.eos_id()])] if end else []
-        known: dict[str, bytes] = {}
+        last = [packed([agenda.library.eos_id()])] if end else []
+        known = Remembered()
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            at = 0
-            while at < len(texts):
-                parts: list[list[str]] = []
-                size = 0
-                while at + len(parts) < len(texts) and size < SLICE_CHARS:
-                    text = texts[at + len(parts)] or ""
-                    parts.append(WORD.findall(agenda.library.normalize(text)) if text else [])
-                    size += len(text)
-                if len(known) > KEPT_WORDS:
-                    known = {}
+            for keys, texts in text_slices(batch):
+                parts = [WORD.findall(agenda.library.normalize(t)) if t else [] for t in texts]
+                known.make_room()
                 new = set(chain.from_iterable(parts)) - known.keys()
-                known.update(agenda.checked([w for w in new if w[0] == SPACE]))
-                known.update(agenda.encode_words([w for w in new if w[0] != SPACE]))
-                ids = [b"".join(chain(map(known.__getitem__, p), last)) for p in parts]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
-                values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(parts)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
-                    ["id", "ids"])
-                at += len(parts)
+                known.learn(agenda.checked([w for w in new if w[0] == SPACE]))
+                known.learn(agenda.encode_words([w for w in new if w[0] != SPACE]))
+                yield id_lists(keys, [b"".join(chain(map(known.__getitem__, p), last)) for p in parts])
     return run
 
 
