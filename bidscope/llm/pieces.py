@@ -27,6 +27,8 @@ from bidscope.llm.packed_tokens import Remembered, id_lists, packed, text_slices
 SPACE = "▁"  # stands for a space in pieces
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 SHORT = 24
+REMEMBERED_CHARS = 1 << 22
+SLICE_CHARS = 1 << 21
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -155,9 +157,9 @@ def _encode(model: bytes, end: bool) -> Callable[[Iterator[pa.RecordBatch]], Ite
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         agenda = Agenda(model)
         last = [packed([agenda.library.eos_id()])] if end else []
-        known = Remembered()
+        known = Remembered(REMEMBERED_CHARS)
         for batch in batches:
-            for keys, texts in text_slices(batch):
+            for keys, texts in text_slices(batch, SLICE_CHARS):
                 parts = [WORD.findall(agenda.library.normalize(t)) if t else [] for t in texts]
                 known.make_room()
                 new = set(chain.from_iterable(parts)) - known.keys()
