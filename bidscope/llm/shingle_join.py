@@ -5,14 +5,21 @@
 2. Partition signatures (``bidscope.llm.shingles``) are shuffled once; only
    those that several vertices share are kept, one for each group of holders.
 3. The vertices of a signature are compared with one of them, the pivot, and
-   not with each other. A vertex with less than 0.6 in common with the pivot
-   cannot be alike to one that is alike to the pivot (Jaccard distance is a
-   metric), so it waits for another pivot. Vertices between 0.6 and 0.8 are
-   compared with the pivot's whole neighbourhood in blocks of bounded size,
-   of which only a spanning forest of links leaves the task.
+   not with each other. The pivot is the vertex that shares most signatures
+   with others: in a family of edited copies that is the least edited one, and
+   most signatures of the family name the same pivot. A vertex with less than
+   0.6 in common with the pivot cannot be alike to one that is alike to the
+   pivot (Jaccard distance is a metric), so it waits for another pivot.
+   Vertices between 0.6 and 0.8 are compared with the pivot's whole
+   neighbourhood in blocks of bounded size, of which only a spanning forest of
+   links leaves the task.
 4. When few pairs are left they are compared directly. The links' connected
    components are the result; no link is left out.
 
+Most pairs that meet in a signature do so by chance. Parity sketches, about a
+twentieth of a text in size, prove nearly all of these to be below 0.6, so
+that texts are only moved for pairs that may be alike.
+
 Work and shuffled rows follow the number of shingles, also in groups of
 thousands of copies. Only the block comparison grows with the product of a
 group's borderline copies and its size; it is spread over tasks by blocks.
@@ -29,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bidscope.llm.shingles import set_slices, signatures
+from bidscope.llm.shingles import parity_distance, set_slices, signatures
 from bidscope.llm.staging import small_side, stage
 from bidscope.operators.identity import connected_components
 
@@ -40,7 +47,7 @@ PIVOT_ROUNDS = 8
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and digest of each text; a slice's first row also lists the shingles several of its texts have."""
+    """Set size, digest and sketch of each text; a slice's first row also lists the shingles several of its texts have."""
     for batch in batches:
         ids = batch.column(0)
         for at, sets in set_slices(batch.column(1).to_pylist()):
@@ -50,7 +57,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      zip(values[count > 1].view(np.int64).tolist(), count[count > 1].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [ids.slice(at, n), pa.array(sets.size, pa.int64()), pa.array(sets.digests().view(np.int64)),
-                 pa.array([usual] + [None] * (n - 1), _COUNTS)], ["id", "n_shingles", "digest", "usual"])
+                 pa.array(sets.parities(), pa.binary()), pa.array([usual] + [None] * (n - 1), _COUNTS)],
+                ["id", "n_shingles", "digest", "parity", "usual"])
 
 
 _COUNTS = pa.list_(pa.struct([("shingle", pa.int64()), ("texts", pa.int64())]))
@@ -69,6 +77,15 @@ def _sign(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def _hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sketches leave room for a similarity of 0.6: sets that alike differ in a quarter of their sizes' sum."""
+    for batch in batches:
+        sizes = (batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()).tolist()
+        kept = [4 * parity_distance(a, b) <= size for a, b, size in zip(
+            batch.column("parity_a").to_pylist(), batch.column("parity_b").to_pylist(), sizes)]
+        yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shared and total shingles of each pair of texts."""
     for batch in batches:
@@ -86,6 +103,20 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["a", "b", "shared", "either"])
 
 
+def _hopeful_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) without those that sizes or sketches prove to be below 0.6."""
+    own = [sketches.select(F.col("id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("parity").alias(f"parity_{c}"))
+           for c in "ab"]
+    return pairs.join(own[0], "a").join(own[1], "b").where("5 * least(size_a, size_b) >= 3 * greatest(size_a, size_b)").select(
+        "a", "b", "size_a", "size_b", "parity_a", "parity_b").mapInArrow(_hopeful, "a long, b long")
+
+
+def _texts_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` that ``pairs`` name."""
+    named = stage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "named")
+    return stage(texts.join(small_side(named), "id", "left_semi"), "texts")
+
+
 def _similarity(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the numbers of ``shared`` shingles and of those in ``either``.
 
@@ -138,26 +169,35 @@ def _neighbourhood_links(near: DataFrame, texts: DataFrame) -> DataFrame:
     return left.unionByName(right).groupBy("a", "r", "c").applyInPandas(_block_links, "src long, dst long")
 
 
-def _links(shared: DataFrame, texts: DataFrame) -> list[DataFrame]:
+def _with_weights(shared: DataFrame) -> DataFrame:
+    """``shared`` (signature, id) with the ``weight`` of each id: how often it meets others in a signature."""
+    holders = shared.groupBy("signature").agg(F.count("*").alias("holders"))
+    weights = shared.join(holders, "signature").groupBy("id").agg(F.sum("holders").alias("weight"))
+    return shared.join(weights, "id").select("signature", "id", "weight")
+
+
+def _links(shared: DataFrame, sketches: DataFrame, texts: DataFrame) -> list[DataFrame]:
     """All links among vertices that share a signature, up to those implied by others.
 
-    ``shared`` has (signature, id). ``near`` names a pivot within 0.6 of the
+    ``shared`` has (signature, id, weight). ``near`` names a pivot within 0.6 of the
     vertex: vertices near the same pivot have been compared with each other.
     """
     found = []
     left = shared.withColumn("near", F.lit(None).cast("long"))
     for _ in range(PIVOT_ROUNDS):
-        pivots = left.where("near IS NULL").groupBy("signature").agg(F.min("id").alias("a"))
+        pivots = left.where("near IS NULL").groupBy("signature").agg(F.max_by("id", F.struct("weight", "id")).alias("a"))
         against = left.join(pivots, "signature", "left").where("a IS NULL OR id != a")
         pairs = against.where("a IS NOT NULL").select("a", F.col("id").alias("b")).distinct()
-        compared = stage(_similarity(pairs, texts), "compared")
+        pairs = stage(_hopeful_pairs(pairs, sketches), "pairs")
+        near_texts = _texts_of(pairs, texts)
+        compared = stage(_similarity(pairs, near_texts), "compared")
         found.append(compared.where("5 * shared >= 4 * either").select(F.col("a").alias("src"), F.col("b").alias("dst")))
         close = compared.where("5 * shared >= 3 * either").select(
             "a", "b", "either", F.expr("5 * shared < 4 * either").alias("border"))
-        found.append(stage(_neighbourhood_links(close, texts), "links"))
+        found.append(stage(_neighbourhood_links(close, near_texts), "links"))
         rest = against.join(compared.withColumnRenamed("b", "id"), ["a", "id"], "left").where(
-            "a IS NULL OR 5 * shared < 4 * either").select(
-            "signature", "id", F.coalesce("near", F.when(F.expr("5 * shared >= 3 * either"), F.col("a"))).alias("near"))
+            "shared IS NULL OR 5 * shared < 4 * either").select(
+            "signature", "id", "weight", F.coalesce("near", F.when(F.expr("5 * shared >= 3 * either"), F.col("a"))).alias("near"))
         by_pivot = F.when(F.col("near").isNull(), 1).otherwise(F.count("*").over(Window.partitionBy("signature", "near")))
         left = stage(rest.withColumn("done", by_pivot).withColumn(
             "open", F.count("*").over(Window.partitionBy("signature")) - F.col("done")).where("open > 0").drop("done"), "left")
@@ -168,7 +208,8 @@ def _links(shared: DataFrame, texts: DataFrame) -> list[DataFrame]:
     first, second = (left.select("signature", F.col("id").alias(c), F.col("near").alias(f"near_{c}")) for c in "ab")
     pairs = first.join(second, "signature").where(
         "a < b AND (near_a IS NULL OR near_b IS NULL OR near_a != near_b)").select("a", "b").distinct()
-    found.append(_similarity(pairs, texts).where("5 * shared >= 4 * either").select(
+    pairs = stage(_hopeful_pairs(pairs, sketches), "pairs")
+    found.append(_similarity(pairs, _texts_of(pairs, texts)).where("5 * shared >= 4 * either").select(
         F.col("a").alias("src"), F.col("b").alias("dst")))
     return found
 
@@ -186,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = stage(texts.mapInArrow(
-        _describe, "id long, n_shingles long, digest long, usual array<struct<shingle:long,texts:long>>"), "sets")
+        _describe, "id long, n_shingles long, digest long, parity binary, usual array<struct<shingle:long,texts:long>>"), "sets")
     usual = described.select(F.explode("usual").alias("u")).groupBy("u.shingle").agg(F.sum("u.texts").alias("texts"))
     common = np.sort(np.array([r[0] for r in usual.where("texts >= 4").orderBy(
         F.desc("texts"), "shingle").limit(COMMON_SHINGLES).collect()], dtype=np.int64).view(np.uint64))
@@ -204,11 +245,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     }).where("low < high").select(F.col("holders").alias("signature"), "id").distinct()
     shared = stage(several.join(copies.distinct(), "id", "left").select(
         "signature", F.coalesce("vertex", "id").alias("id")).distinct(), "signatures")
+    weighted = stage(_with_weights(shared), "weights")
     wanted = small_side(stage(shared.select("id").distinct(), "wanted"))
-    holders = stage(texts.join(wanted, "id", "left_semi"), "texts")
+    sketches = stage(described.select("id", "n_shingles", "parity").join(wanted, "id", "left_semi"), "sketches")
 
     linked = None
-    for links in _links(shared, holders):
+    for links in _links(weighted, sketches, texts):
         linked = links if linked is None else linked.unionByName(links)
     merged = stage(connected_components(None, linked).where("id != component"), "components")
     of_copies = copies.join(merged.withColumnRenamed("id", "vertex"), "vertex", "left").select(

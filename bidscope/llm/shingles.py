@@ -65,6 +65,25 @@ class Sets:
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.values), dtype=np.uint64)])
         return mix(total[self.first[1:]] - total[self.first[:-1]] + self.size.astype(np.uint64))
 
+    def parities(self) -> list[bytes]:
+        """A sketch of each set: whether an even or odd number of its shingles falls on each of 2 to 4 bits per shingle."""
+        length = 64 << np.ceil(np.log2(np.maximum(self.size, 32) / 32)).astype(np.int64)
+        end = np.cumsum(length)
+        at = (end - length)[self.owner] + (mix(self.values) & (length[self.owner] - 1).astype(np.uint64)).astype(np.int64)
+        odd = np.packbits(np.bincount(at, minlength=int(length.sum())) & 1 == 1, bitorder="little").tobytes()
+        return [odd[(e - n) // 8:e // 8] for e, n in zip(end.tolist(), length.tolist())]
+
+
+def parity_distance(a: bytes, b: bytes) -> int:
+    """Bits in which two sketches differ: never more than the elements that only one of the sets has."""
+    a, b = sorted((a, b), key=len)
+    short, long = int.from_bytes(a, "little"), int.from_bytes(b, "little")
+    bits = 4 * len(b)
+    while bits >= 8 * len(a):
+        long = (long >> bits) ^ (long & ((1 << bits) - 1))
+        bits //= 2
+    return (short ^ long).bit_count()
+
 
 def set_slices(texts: list[str | None]) -> Iterator[tuple[int, Sets]]:
     for at, part in slices(texts):

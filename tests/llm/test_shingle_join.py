@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from bidscope.llm.shingle_join import near_duplicates
+from bidscope.llm.shingles import Sets, parity_distance
 from corpus_fixtures import docs, rng
 
 
@@ -66,3 +67,16 @@ def test_odd_rows(docs, spark):
     frame = docs(rows[:3] + [(None, "one two")]).selectExpr("doc_id", "text", "'x' AS id", "1 AS signature")
     assert {r.component_id for r in near_duplicates(frame).collect()} == {1, 2, 3, None}
     assert near_duplicates(docs([])).count() == 0
+
+
+def test_sketches_never_claim_more_difference_than_there_is(rng):
+    texts = [b""]
+    for size in (3, 40, 140, 700):
+        base = [f"w{rng.randrange(500)}" for _ in range(size)]
+        texts += [" ".join(edited(rng, base, edits)).encode() for edits in (0, 0, 1, size // 20, size)]
+    sets = Sets(texts)
+    parity, values = sets.parities(), [set(sets.values[i:j].tolist()) for i, j in zip(sets.first[:-1], sets.first[1:])]
+    for a, one in zip(parity, values):
+        for b, other in zip(parity, values):
+            assert parity_distance(a, b) == parity_distance(b, a) <= len(one ^ other)
+    assert parity_distance(parity[16], parity[20]) > 300  # unlike texts of 700 words
