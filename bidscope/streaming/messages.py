@@ -28,6 +28,7 @@ from bidscope.sources.log_text import lines_to_log
 TOPICS = ("ad-log", "ad-log.retry")
 BATCH_INTERVAL = "3 seconds"
 RECORDS_PER_SECOND_PER_PARTITION = 100
+BYTES_PER_BATCH = 256 << 20
 EARLIEST = -2  # Kafka's number for a partition's first offset
 
 # Ledger snapshots also record which rows this consumer has advanced itself.
@@ -42,7 +43,9 @@ class MessageSource:
     rate x interval x partitions), read from ``starting`` on unless the query
     has a checkpoint: "earliest", or offsets from ``starting_offsets``. Otherwise
     ``folder`` is read as a Parquet replay, optionally narrowed by a file-name
-    ``glob``, ``files_per_batch`` files per micro-batch.
+    ``glob``. A micro-batch takes files up to ``bytes_per_batch`` together, so that
+    many small ones don't each pay for a batch of their own, or ``files_per_batch``
+    files if that is given.
     """
 
     brokers: str | None = None
@@ -50,7 +53,8 @@ class MessageSource:
     glob: str | None = None
     topics: Sequence[str] = TOPICS
     partitions: int = 1
-    files_per_batch: int = 1
+    files_per_batch: int | None = None
+    bytes_per_batch: int = BYTES_PER_BATCH
     starting: str = "earliest"
 
 
@@ -69,7 +73,11 @@ def message_stream(spark: SparkSession, source: MessageSource) -> DataFrame:
         )
     if not source.folder:
         raise ValueError("a message source needs brokers or a folder")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", source.files_per_batch)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if source.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", source.files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", source.bytes_per_batch)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     return reader.parquet(source.folder).where(F.col("topic").isin(*source.topics))

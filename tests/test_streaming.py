@@ -57,6 +57,21 @@ def test_resume_from_stored_offsets(spark):
     assert got == [(0, o, f"v{o}") for o in range(6, 10)] + [(1, o, f"v{o}") for o in range(4)]
 
 
+@pytest.mark.parametrize("files_together,batches", [(100, 1), (2.5, 3)])
+def test_batches_are_limited_by_size_not_by_files(spark, files_together, batches):
+    folder, out, ckpt = (fresh_path(spark, n) for n in ("test-messages", "out", "ckpt"))
+    for part in range(6):
+        _records(spark, "ad-log", 0, range(5 * part, 5 * part + 5)).coalesce(1).write.parquet(f"{folder}/{part}")
+    size = spark.read.format("binaryFile").load(folder + "/*").agg({"length": "max"}).first()[0]
+    source = M.MessageSource(folder=folder + "/*")
+    if files_together < 6:
+        source.bytes_per_batch = int(files_together * size)
+    query = M.start(M.decoded_values(M.message_stream(spark, source)), ckpt, sink_path=out)
+    M.run_to_end(query)
+    assert sum(p.numInputRows > 0 for p in query.recentProgress) == batches
+    assert sorted(r.offset for r in spark.read.parquet(out).collect()) == list(range(30))
+
+
 def test_stream_funnel_matches_batch(spark, sf001):
     from bidscope.operators.reports import region_funnel
     from bidscope.plans import streams
