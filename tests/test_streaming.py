@@ -85,6 +85,18 @@ def test_stream_funnel_matches_batch(spark, sf001):
     assert rows_of(got) == rows_of(want)
 
 
+def test_funnel_of_many_small_files_is_written_once(spark, tmp_path, monkeypatch):
+    from bidscope.plans import streams
+
+    for part in range(5):
+        _records(spark, "ad-log", 0, [part]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/ad_messages.parquet")
+    written = []
+    write = M.SnapshotWriter.__call__
+    monkeypatch.setattr(M.SnapshotWriter, "__call__", lambda self, batch, batch_id: (written.append(batch_id), write(self, batch, batch_id)))
+    streams.stream_region_funnel(spark, str(tmp_path)).collect()
+    assert written == [0]
+
+
 def test_kafka_starts_at_the_stored_offsets(spark):
     ledger = spark.createDataFrame(
         [("g", "ad-log", 0, 6), ("g", "ad-log", 2, 40), ("other", "ad-log", 1, 3), ("g", "gone", 0, 99)], LEDGER_SCHEMA)
