@@ -97,6 +97,19 @@ def test_funnel_of_many_small_files_is_written_once(spark, tmp_path, monkeypatch
     assert written == [0]
 
 
+def test_typed_log_of_many_small_files_is_one_batch(spark, tmp_path, monkeypatch):
+    from bidscope.plans import streams
+
+    for part in range(5):
+        rows = [(None, line, "ad-log", 0, 300 * part + i, datetime(2026, 3, 1, tzinfo=timezone.utc), 0) for i, line in enumerate(_spend_lines(part))]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/ad_messages.parquet")
+    run, batches = M.run_to_end, []
+    monkeypatch.setattr(M, "run_to_end", lambda query: (run(query), batches.extend(p.numInputRows for p in query.recentProgress)))
+    typed = streams.stream_log_to_parquet(spark, str(tmp_path)).count()
+    assert [n for n in batches if n] == [1500]
+    assert typed == sum(line.count(b",") == 84 for part in range(5) for line in _spend_lines(part))
+
+
 def test_kafka_starts_at_the_stored_offsets(spark):
     ledger = spark.createDataFrame(
         [("g", "ad-log", 0, 6), ("g", "ad-log", 2, 40), ("other", "ad-log", 1, 3), ("g", "gone", 0, 99)], LEDGER_SCHEMA)
