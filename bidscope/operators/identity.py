@@ -126,10 +126,21 @@ def id_components(log: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
 
     The log is scanned once: every id of a row is the end of an edge from the
     row's first id (itself included), so the distinct edge list, written once
-    to the checkpoint folder, also names every vertex. The result is
-    checkpointed too: joins on its ids can then split a hub id.
+    to the checkpoint folder, also names every vertex. Most ids are only ever
+    seen with one first id and follow it wherever it goes; only first ids that
+    share an id, each linked to the smallest of them, take part in the rounds.
+    The result is checkpointed too: joins on its ids can then split a hub id.
     """
-    return connected_components(None, identity_edges(log, ignore), edges_distinct=True).checkpoint()
+    ensure_checkpoint_dir(log.sparkSession)
+    edges = identity_edges(log, ignore).checkpoint()
+    owned = edges.groupBy(F.col("dst").alias("id")).agg(
+        F.min("src").alias("owner"), (F.min("src") != F.max("src")).alias("shared")).checkpoint()
+    shared = owned.where("shared").select(F.col("id").alias("dst"), "owner")
+    links = edges.join(shared, "dst").where("src != owner").select("src", F.col("owner").alias("dst"))
+    merged = connected_components(None, links).select(F.col("id").alias("owner"), F.col("component").alias("root")).checkpoint()
+    rooted = owned.join(merged, "owner", "left").select("id", F.coalesce("root", "owner").alias("root")).checkpoint()
+    names = rooted.groupBy("root").agg(F.min("id").alias("component")).checkpoint()
+    return rooted.join(names, "root").select("id", "component").checkpoint()
 
 
 def component_members(components: DataFrame) -> DataFrame:

@@ -167,3 +167,25 @@ def test_identity_vertices_of_a_repartitioned_log(spark, sf0001):
     log, lookups = plan._tag_id_log(spark, sf0001), common.lookups(spark, sf0001)
     rows = lambda df: sorted(str(r) for r in df.collect())
     assert rows(I.identity_vertices(log.repartition(7), lookups)) == rows(I.identity_vertices(log, lookups))
+
+
+def test_only_first_ids_that_share_an_id_take_part_in_the_rounds(spark, monkeypatch):
+    pick = random.Random(5)
+    rows = [{"imei": f"i{n}", "mac": f"m{n}", "idfa": f"a{n}"} for n in range(40)]
+    rows += [{"imei": pick.choice(["", f"i{pick.randrange(40)}"]), "mac": f"m{pick.randrange(40)}", "openudid": f"{pick.randrange(60)}"}
+             for _ in range(12)]
+    log, seen, rounds = log_rows(spark, rows), [], I.connected_components
+
+    def watched(vertices, edges, **options):
+        seen.extend(tuple(e) for e in edges.distinct().collect())
+        return rounds(vertices, edges, **options)
+
+    monkeypatch.setattr(I, "connected_components", watched)
+    got = {r.id: r.component for r in I.id_components(log).collect()}
+    edges = [tuple(e) for e in I.identity_edges(log).collect()]
+    want = {r.id: r.component for r in rounds(None, spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == want
+    firsts = {}
+    for src, dst in edges:
+        firsts.setdefault(dst, set()).add(src)
+    assert set(seen) == {(src, min(group)) for group in firsts.values() for src in group if src != min(group)}
