@@ -166,6 +166,7 @@ def _encode(model: bytes, end: bool) -> Callable[[Iterator[pa.RecordBatch]], Ite
                 known.learn(agenda.checked([w for w in new if w[0] == SPACE]))
                 known.learn(agenda.encode_words([w for w in new if w[0] != SPACE]))
                 yield id_lists(keys, [b"".join(chain(map(known.__getitem__, p), last)) for p in parts])
+        pa.default_memory_pool().release_unused()  # a worker lives on and would keep it during the next task
     return run
 
 

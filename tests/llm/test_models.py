@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,18 @@ def test_toxic_phrases_of_harmless_words(spark, docs, rng):
     model = toxicity.fit(frame.selectExpr("doc_id AS key", "text").join(labels, "key"))
     got = {r.doc_id: r.toxic_score >= toxicity.THRESHOLD for r in toxicity.score_texts(frame, model).collect()}
     assert [got[300 + i] for i in range(4)] == [False, False, False, True]
+
+
+def test_toxicity_of_large_batches_needs_little_memory():
+    import tracemalloc
+
+    # Made-up words; 8 MB of text in one batch.
+    texts = [" ".join(f"w{(i * 7919 + j * 31) % 5000}" for j in range(1500)) for i in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    none, zero = np.zeros(0, np.uint64), np.zeros(0)
+    score = toxicity._score(toxicity.Model(none, zero, none, zero, none, zero, np.array([-1.0, 1.0, 1.0])), 0)
+    tracemalloc.start()
+    assert sum(out.num_rows for out in score(iter([batch]))) == 1000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
