@@ -116,7 +116,9 @@ def stream_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region funnel over the whole stream: the last complete-mode snapshot."""
     out, ckpt = fresh_path(spark, "stream-funnel"), fresh_path(spark, "stream-funnel-ckpt")
     report = M.stream_region_funnel(M.message_stream(spark, _source(spark, data_dir)))
-    M.run_to_end(M.start(report, ckpt, output_mode="complete", foreach_batch=M.SnapshotWriter(out)))
+    with M.small_state(spark):  # one row for each region
+        query = M.start(report, ckpt, output_mode="complete", foreach_batch=M.SnapshotWriter(out))
+    M.run_to_end(query)
     return read_latest(spark, out, report.schema)
 
 

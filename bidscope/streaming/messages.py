@@ -11,7 +11,8 @@ ledger is a queryable copy of it, written after each batch's output.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,23 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in no more partitions than there are cores.
+
+    Every batch writes files for each partition of the state, however few rows
+    it holds, so a state of few groups is best kept in few. A query takes the
+    number when it first starts and its checkpoint keeps it.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start(df: DataFrame, checkpoint: str, *, sink_path: str | None = None, fmt: str = "parquet",
           output_mode: str = "append", foreach_batch=None, available_now: bool = True) -> StreamingQuery:
     """Start a query with a checkpoint, in 3-second batches or draining what is available."""

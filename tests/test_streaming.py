@@ -97,6 +97,18 @@ def test_funnel_of_many_small_files_is_written_once(spark, tmp_path, monkeypatch
     assert written == [0]
 
 
+def test_funnel_state_has_no_more_partitions_than_cores(spark, sf0001, monkeypatch):
+    from bidscope.plans import streams
+
+    run, partitions = M.run_to_end, []
+    monkeypatch.setattr(M, "run_to_end", lambda query: (run(query), partitions.extend(
+        s.numShufflePartitions for p in query.recentProgress for s in p.stateOperators)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    streams.stream_region_funnel(spark, sf0001)
+    assert set(partitions) == {spark.sparkContext.defaultParallelism}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_typed_log_of_many_small_files_is_one_batch(spark, tmp_path, monkeypatch):
     from bidscope.plans import streams
 
