@@ -8,7 +8,8 @@ Components are found with the alternating large-star / small-star rounds of
 Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 each round is a few grouped aggregations and joins over the edge list, the
 number of rounds grows with the logarithm of the component size rather than
-its diameter, and every round's edges are checkpointed to the shared
+its diameter. Ids with a single link left drop out after each round and later
+take the component of the id they point to, and every round's edges are checkpointed to the shared
 checkpoint folder, which cuts the lineage and survives lost executors. Hub
 ids (placeholders shared by many devices) make one key large in joins. Adaptive
 execution splits such a key only where both sides of the join are plain
@@ -78,17 +79,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).where(F.col("src") != F.col("dst")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when small-star output (every edge points to a smaller id) is a forest of stars.
+def _without_leaves(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Small-star output (every edge points to a smaller id) as (leaves, rest).
 
-    Then every id has at most one edge out, to a centre that has none of its
-    own, and the centre is the smallest id of its component. One grouped pass
-    over the edges' two ends answers both conditions.
+    A leaf has one edge out and none in, so it is in the component of the id
+    it points to, whatever becomes of that. Both results have the edges' columns.
     """
-    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn")).unionByName(
-        edges.select(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inn")))
-    degrees = ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("inn").alias("inn"))
-    return degrees.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0))).isEmpty()
+    ends = edges.select(F.col("src").alias("node"), F.col("dst").alias("to"), F.lit(0).alias("inn")).unionByName(
+        edges.select(F.col("dst").alias("node"), F.lit(None).alias("to"), F.lit(1).alias("inn")))
+    nodes = ends.groupBy("node").agg(F.count("to").alias("out"), F.max("inn").alias("inn"), F.min("to").alias("to")).checkpoint()
+    leaf = (F.col("out") == 1) & (F.col("inn") == 0)
+    inner = nodes.where((F.col("out") > 0) & ~leaf).select(F.col("node").alias("src"))
+    return nodes.where(leaf).select(F.col("node").alias("src"), F.col("to").alias("dst")), edges.join(inner, "src").checkpoint()
 
 
 def connected_components(vertices: DataFrame | None, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
@@ -108,15 +110,20 @@ def connected_components(vertices: DataFrame | None, edges: DataFrame, max_round
     start = (start if edges_distinct else start.distinct()).checkpoint()
     if vertices is None:
         vertices = start.select(F.col("src").alias("id")).unionByName(start.select(F.col("dst").alias("id")))
-    current = start.where(F.col("src") != F.col("dst"))
+    current, followers = start.where(F.col("src") != F.col("dst")), []
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current).checkpoint()).checkpoint()
-        if _is_star_forest(current):
+        leaves, current = _without_leaves(_small_star(_large_star(current).checkpoint()).checkpoint())
+        followers.append(leaves)
+        if current.isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = _both_ways(current).groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("component")) \
-        .select(F.col("src").alias("id"), "component")
+    # The last leaves point to the smallest ids of their components, earlier ones to such an id or a later leaf.
+    labels = followers.pop().select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    for leaves in reversed(followers):
+        found = leaves.join(labels.withColumnRenamed("id", "dst"), "dst", "left") \
+            .select(F.col("src").alias("id"), F.coalesce("component", "dst").alias("component"))
+        labels = labels.unionByName(found).checkpoint()
     return vertices.select("id").distinct().join(labels, "id", "left") \
         .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
 
@@ -164,13 +171,12 @@ def unified_profiles(log: DataFrame, lookups: Lookups, components: DataFrame,
                      ignore: Sequence[str] = ()) -> DataFrame:
     """(user, tag, weight): every row's tags summed over its identity component, and the user's ids at weight 0.
 
-    ``components`` are those of the same log. Tags are summed per (first id,
-    tag) before they meet it, so the join sees one row per id and tag; the
-    ids come from the table itself.
+    ``components`` are those of the same log. Rows meet them before they are
+    taken apart into tags, so a row moves once for the join and not once for
+    each of its tags; the ids come from the table itself.
     """
-    per_id = tag_stream(rows_with_ids(log, keep=log.columns, ignore=ignore), lookups, keys=["first_id"]) \
-        .groupBy("first_id", "tag").agg(F.sum("weight").alias("weight"))
-    tags = per_id.join(components.withColumnRenamed("id", "first_id"), "first_id").select("component", "tag", "weight")
+    rows = rows_with_ids(log, keep=log.columns, ignore=ignore).join(components.withColumnRenamed("id", "first_id"), "first_id")
+    tags = tag_stream(rows, lookups, keys=["component"])
     ids = components.select("component", F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight"))
     return tags.unionByName(ids).groupBy(F.col("component").alias("user"), "tag").agg(F.sum("weight").cast("long").alias("weight"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -76,6 +77,21 @@ def test_random_graphs(spark):
         assert _components(spark, vs, edges) == union_find(vs, edges)
 
 
+def test_ids_with_one_link_left_drop_out_of_the_rounds(spark, monkeypatch):
+    vs = [f"n{i:03d}" for i in range(400)]
+    # A hub with 300 ids, and a chain that takes several rounds.
+    edges = [(vs[0], v) for v in vs[1:301]] + [(vs[300 + (7 * i) % 97], vs[300 + (7 * i + 7) % 97]) for i in range(96)]
+    large_star, sizes = I._large_star, []
+    monkeypatch.setattr(I, "_large_star", lambda current: (sizes.append(current.count()), large_star(current))[1])
+    assert _components(spark, vs, edges) == union_find(vs, edges)
+    assert sizes[0] == 396 and len(sizes) > 1 and max(sizes[1:]) < 100
+
+
+def test_log_rows_meet_their_users_before_they_become_tags(spark, sf0001):
+    profiles = plan.unified_profiles(spark, sf0001)
+    assert not re.search(r"hashpartitioning\(first_id#\d+, tag#", str(profiles._jdf.queryExecution()))
+
+
 def test_log_components_match_union_find(spark, sf001):
     log = common.log(spark, sf001, id_columns())
     rows = I.rows_with_ids(log).select("ids").collect()
