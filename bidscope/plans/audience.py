@@ -29,16 +29,17 @@ def reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profiles_and_contacts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Unified profiles, written once, and every user's contacts with each advertiser."""
+    """Unified profiles and every user's contacts with each advertiser."""
     components, ignore = connected_components(spark, data_dir), ignored_ids(spark)
     log = common.log(spark, data_dir, [*TAG_COLUMNS, *id_columns()])
-    profiles = staged(unified_profiles(log, common.lookups(spark, data_dir), components, ignore), "profiles")
+    profiles = unified_profiles(log, common.lookups(spark, data_dir), components, ignore)
     return profiles, A.ad_contacts(_event_log(spark, data_dir), components, ignore)
 
 
 def audience_click_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every profile tag, how many users carry it and how much likelier than average they are to click."""
-    return A.audience_click_index(*_profiles_and_contacts(spark, data_dir))
+    profiles, contacts = _profiles_and_contacts(spark, data_dir)
+    return A.audience_click_index(staged(profiles, "profiles"), contacts)
 
 
 def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
