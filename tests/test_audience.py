@@ -151,8 +151,6 @@ def test_lookalikes_without_clickers_or_profiles(spark):
 
 
 def test_lookalike_profiles_are_not_written_as_a_whole(spark, sf0001, monkeypatch):
-    from bidscope.plans import audience as plan
-
     staged, written = plan.staged, []
     monkeypatch.setattr(plan, "staged", lambda df, name: (written.append(name), staged(df, name))[1])
     plan.lookalike_audience(spark, sf0001)
