@@ -13,7 +13,11 @@
    Vertices between 0.6 and 0.8 are compared with the pivot's whole
    neighbourhood in blocks of bounded size, of which only a spanning forest of
    links leaves the task.
-4. When few pairs are left they are compared directly. The links' connected
+4. Copies with so many edits that they are near no pivot still share parts with
+   their whole family. If the first round leaves many pairs, its vertices are
+   signed anew by the fifth of their shingles that fewest others have: alike
+   sets share one of these, and mere relatives hardly ever do.
+5. When few pairs are left they are compared directly. The links' connected
    components are the result; no link is left out.
 
 Most pairs that meet in a signature do so by chance. Parity sketches, about a
@@ -38,6 +42,7 @@ from pyspark.sql.window import Window
 
 from bidscope.llm.shingles import parity_distance, set_slices, signatures
 from bidscope.llm.staging import small_side, stage
+from bidscope.llm.words import mix
 from bidscope.operators.identity import connected_components
 
 COMMON_SHINGLES = 1 << 17
@@ -77,6 +82,19 @@ def _sign(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, named apart for each band of sizes that its set is in; ``digest`` tells sets and bands apart."""
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        for at, sets in set_slices(batch.column(1).to_pylist()):
+            for band, named in sets.by_band():
+                owner = sets.owner[named]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[at + owner]), pa.array((sets.digests() + band)[owner].view(np.int64)),
+                     pa.array(sets.size[owner], pa.int64()), pa.array(mix(sets.values[named] + band).view(np.int64))],
+                    ["id", "digest", "n_shingles", "signature"])
+
+
 def _hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose sketches leave room for a similarity of 0.6: sets that alike differ in a quarter of their sizes' sum."""
     for batch in batches:
@@ -176,6 +194,44 @@ def _with_weights(shared: DataFrame) -> DataFrame:
     return shared.join(weights, "id").select("signature", "id", "weight")
 
 
+def _open(rows: DataFrame) -> DataFrame:
+    """The ``rows`` with pairs still to compare: ``open`` counts them. One of a pair has to hold the signature ``early``."""
+    holders = lambda *by: F.when(F.col("early"), F.count("*").over(Window.partitionBy(*by))).otherwise(
+        F.count_if("early").over(Window.partitionBy(*by)))
+    met = F.when(F.col("near").isNull(), F.col("early").cast("long")).otherwise(holders("signature", "near"))
+    return rows.withColumn("met", met).withColumn("open", holders("signature") - F.col("met")).where("open > 0").drop("met")
+
+
+def _few_pairs(left: DataFrame) -> bool:
+    """Whether the open pairs are few for the rows, or no vertex is left that could be a pivot."""
+    rows, alone, pairs = left.agg(F.count("*"), F.count_if(F.col("near").isNull()), F.sum("open")).first()
+    return not alone or pairs <= 16 * rows
+
+
+def _signed_by_rarest(left: DataFrame, close: DataFrame, texts: DataFrame) -> DataFrame:
+    """The vertices of ``left``, as (signature, id, weight, near, early), signed by their rarest shingles.
+
+    Alike sets have four fifths of the larger and eight ninths of the smaller
+    in common. So in any order of all shingles, the first that they share is
+    in the first fifth (and one more) of the larger, and ``early``, in the
+    first ninth (and one more), of the smaller. ``close`` has the vertices b
+    near each pivot a so far; ``near`` is the one of them with most others near it.
+    """
+    families = close.groupBy("a").agg(F.count("*").alias("family"))
+    near = close.join(families, "a").groupBy(F.col("b").alias("id")).agg(
+        F.max_by("a", F.struct("family", "a")).alias("near"))
+    vertices = stage(left.select("id").distinct().join(near, "id", "left"), "vertices")
+    shingles = stage(texts.join(small_side(vertices.select("id")), "id", "left_semi").select("id", "text").mapInArrow(
+        _shingles, "id long, digest long, n_shingles long, signature long").distinct(), "shingles")
+    holders = shingles.groupBy("signature").agg(F.count("*").alias("holders"))
+    rank = F.row_number().over(Window.partitionBy("id", "digest").orderBy("holders", "signature"))
+    rarest = stage(shingles.join(holders, "signature").withColumn("rank", rank).where(
+        "rank <= n_shingles div 5 + 1 AND holders > 1").groupBy("signature", "id").agg(
+        F.bool_or(F.expr("rank <= n_shingles div 9 + 1")).alias("early")), "rarest")
+    return _with_weights(rarest.select("signature", "id")).join(rarest, ["signature", "id"]).join(vertices, "id").select(
+        "signature", "id", "weight", "near", "early")
+
+
 def _links(shared: DataFrame, sketches: DataFrame, texts: DataFrame) -> list[DataFrame]:
     """All links among vertices that share a signature, up to those implied by others.
 
@@ -183,8 +239,8 @@ def _links(shared: DataFrame, sketches: DataFrame, texts: DataFrame) -> list[Dat
     vertex: vertices near the same pivot have been compared with each other.
     """
     found = []
-    left = shared.withColumn("near", F.lit(None).cast("long"))
-    for _ in range(PIVOT_ROUNDS):
+    left = shared.withColumns({"near": F.lit(None).cast("long"), "early": F.lit(True)})
+    for done in range(PIVOT_ROUNDS):
         pivots = left.where("near IS NULL").groupBy("signature").agg(F.max_by("id", F.struct("weight", "id")).alias("a"))
         against = left.join(pivots, "signature", "left").where("a IS NULL OR id != a")
         pairs = against.where("a IS NOT NULL").select("a", F.col("id").alias("b")).distinct()
@@ -197,17 +253,19 @@ def _links(shared: DataFrame, sketches: DataFrame, texts: DataFrame) -> list[Dat
         found.append(stage(_neighbourhood_links(close, near_texts), "links"))
         rest = against.join(compared.withColumnRenamed("b", "id"), ["a", "id"], "left").where(
             "shared IS NULL OR 5 * shared < 4 * either").select(
-            "signature", "id", "weight", F.coalesce("near", F.when(F.expr("5 * shared >= 3 * either"), F.col("a"))).alias("near"))
-        by_pivot = F.when(F.col("near").isNull(), 1).otherwise(F.count("*").over(Window.partitionBy("signature", "near")))
-        left = stage(rest.withColumn("done", by_pivot).withColumn(
-            "open", F.count("*").over(Window.partitionBy("signature")) - F.col("done")).where("open > 0").drop("done"), "left")
-        rows, alone, open_pairs = left.agg(F.count("*"), F.count_if(F.col("near").isNull()), F.sum("open")).first()
-        left = left.drop("open")
-        if not alone or open_pairs <= 16 * rows:
+            "signature", "id", "weight", "early",
+            F.coalesce("near", F.when(F.expr("5 * shared >= 3 * either"), F.col("a"))).alias("near"))
+        left = stage(_open(rest), "left")
+        if _few_pairs(left):
             break
-    first, second = (left.select("signature", F.col("id").alias(c), F.col("near").alias(f"near_{c}")) for c in "ab")
-    pairs = first.join(second, "signature").where(
-        "a < b AND (near_a IS NULL OR near_b IS NULL OR near_a != near_b)").select("a", "b").distinct()
+        if not done:
+            left = stage(_open(_signed_by_rarest(left, close, texts)), "left")
+            if _few_pairs(left):
+                break
+    first, second = (left.select("signature", *(F.col(n).alias(f"{n}_{c}") for n in ("id", "near", "early"))) for c in "ab")
+    pairs = first.where("early_a").join(second, "signature").where(
+        "(id_a < id_b OR NOT early_b) AND (near_a IS NULL OR near_b IS NULL OR near_a != near_b)").select(
+        F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     pairs = stage(_hopeful_pairs(pairs, sketches), "pairs")
     found.append(_similarity(pairs, _texts_of(pairs, texts)).where("5 * shared >= 4 * either").select(
         F.col("a").alias("src"), F.col("b").alias("dst")))

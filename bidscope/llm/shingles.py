@@ -65,6 +65,13 @@ class Sets:
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(self.values), dtype=np.uint64)])
         return mix(total[self.first[1:]] - total[self.first[:-1]] + self.size.astype(np.uint64))
 
+    def by_band(self) -> Iterator[tuple[np.uint64, np.ndarray]]:
+        """Each band of sizes with the places in ``values`` of its sets' shingles; sets below the first band are left out."""
+        for band in range(int(np.searchsorted(HIGH, self.size.max(initial=0))) + 2):
+            within = np.flatnonzero(((self.size >= LOW[band]) & (self.size <= HIGH[band]))[self.owner])
+            if len(within):
+                yield np.uint64(band), within
+
     def parities(self) -> list[bytes]:
         """A sketch of each set: whether an even or odd number of its shingles falls on each of 2 to 4 bits per shingle."""
         length = 64 << np.ceil(np.log2(np.maximum(self.size, 32) / 32)).astype(np.int64)

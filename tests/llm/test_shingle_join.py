@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from bidscope.llm import shingle_join
 from bidscope.llm.shingle_join import near_duplicates
 from bidscope.llm.shingles import Sets, parity_distance
 from corpus_fixtures import docs, rng
@@ -59,6 +60,19 @@ def test_borderline_copies_and_a_passage_many_texts_quote(docs, rng):
     assert found(near_duplicates(docs(rows))) == brute_force(rows)
 
 
+def test_pairs_of_much_edited_copies_grow_with_their_number(docs, rng, monkeypatch):
+    """Copies far from their family's centre, cut ones among them, and a few that are alike to one another."""
+    base = [f"w{rng.randrange(900)}" for _ in range(150)]
+    texts = [edited(rng, base if i % 4 else base[:90], 4 + i % 11) for i in range(400)]
+    texts += [edited(rng, t, 1) for t in texts[::20]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    compared = []
+    hopeful = shingle_join._hopeful_pairs
+    monkeypatch.setattr(shingle_join, "_hopeful_pairs", lambda pairs, s: compared.append(pairs.count()) or hopeful(pairs, s))
+    assert found(near_duplicates(docs(rows))) == brute_force(rows)
+    assert sum(compared) < 8 * len(rows)
+
+
 def test_odd_rows(docs, spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one  TWO"), (6, "one two three"), (7, "a b c d e f g"),
             (8, "A b c d e f g"), (9, " "), (9, " "), (10, "x " * 50_000), (11, "y" * 200_000), (-3, "x " * 40_000)]
