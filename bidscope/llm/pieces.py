@@ -18,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ SPACE = "▁"  # stands for a space in pieces
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 SHORT = 24
 REMEMBERED_CHARS = 1 << 22
-SLICE_CHARS = 1 << 21
+SLICE_CHARS = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -170,14 +171,58 @@ def _encode(model: bytes, end: bool) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+class Surfaces:
+    """The text that each token adds to what it stands in, and the text of a whole list of tokens.
+
+    Tokens of single bytes are joined as bytes, which may only make up whole
+    characters. Lists with others, with an unknown token, with a control token
+    before the end or with a start that is a mere space are left to the library.
+    """
+
+    def __init__(self, model: bytes):
+        self.library = library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        every = range(library.get_piece_size())
+        alone = library.decode([[i] for i in every], num_threads=1)
+        inner = [b"" if library.is_control(i) else bytes([int(library.id_to_piece(i)[3:-1], 16)]) if library.is_byte(i)
+                 else library.id_to_piece(i).replace(SPACE, " ").encode() for i in every]
+        self.control = np.array([library.is_control(i) for i in every])
+        unknown = np.array([library.is_unknown(i) for i in every])
+        # A token that starts a text may lose its space.
+        plain = [library.is_byte(i) or bool(s.strip()) and s.encode() in (t, t[1:]) for i, s, t in zip(every, alone, inner)]
+        self.odd = np.concatenate([unknown, ~np.array(plain) | unknown | self.control])
+        self.text = pa.array(inner + [t if library.is_byte(i) else s.encode() for i, s, t in zip(every, alone, inner)], pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of tokens; a null list counts as empty."""
+        ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0).to_numpy()))
+        at = lists.flatten().to_numpy().astype(np.int64)
+        if len(at) and not 0 <= at.min() <= at.max() < len(self.control):
+            raise IndexError("token id is out of range")
+        filled = ends[1:] > ends[:-1]
+        early = self.control[at]
+        early[ends[1:][filled] - 1] = False
+        at[ends[:-1][filled]] += len(self.control)
+        odd = np.append(0, np.cumsum(self.odd[at] | early))
+        left = np.flatnonzero(odd[ends[1:]] > odd[ends[:-1]]).tolist()
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.text.take(pa.array(at))), b"")
+        try:
+            texts = joined.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts, left = [""] * len(lists), np.flatnonzero(filled).tolist()
+        if left:
+            texts = texts if isinstance(texts, list) else texts.to_pylist()
+            for i in left:
+                texts[i] = self.library.decode(lists[i].as_py())
+        return pa.array(texts, pa.string())
+
+
 def _decode(model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        surfaces = Surfaces(model)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [library.decode(ids) if ids else "" for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, surfaces.decode(part.column(1))], ["id", "ids", "text"])
     return run
 
 

@@ -6,10 +6,11 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
-from bidscope.llm.pieces import Agenda, decode_tokens, encode_texts
+from bidscope.llm.pieces import Agenda, Surfaces, decode_tokens, encode_texts
 from bidscope.llm.queries import piece_model
 from bidscope.llm.secrets import find_secrets
 from bidscope.llm.vector_search import search
@@ -30,6 +31,23 @@ def test_tokens_equal_the_library(docs, rng):
     assert [np.frombuffer(found[w], np.int32).tolist() for w in words] == [library.encode(w[1:]) for w in words]
 
 
+def test_only_odd_lists_of_tokens_are_left_to_the_library(rng):
+    surfaces = Surfaces(piece_model())
+    library = surfaces.library
+    size = library.get_piece_size()
+    single = [i for i in range(size) if library.is_byte(i)]
+    spaces = [i for i in range(size) if not library.id_to_piece(i).strip("▁")]
+    lists = [[rng.choice(pool) for _ in range(rng.randrange(6))] for pool in (
+        range(size), single, [*spaces, library.eos_id(), library.unk_id(), size // 2]) for _ in range(500)]
+    lists += [None, library.encode("é 🙂\n", add_eos=True)]
+    for some in (lists[i:i + 7] for i in range(0, len(lists), 7)):
+        assert surfaces.decode(pa.array(some, pa.list_(pa.int32()))).to_pylist() == [library.decode(x) if x else "" for x in some]
+    texts = ["The thin line, again and again.", "one\ntwo é🙂"]
+    tokens = pa.array(library.encode(texts, add_eos=True), pa.list_(pa.int32()))
+    surfaces.library = None
+    assert surfaces.decode(tokens).to_pylist() == texts
+
+
 def test_secrets(docs):
     # All credentials here are made up for this test.
     key, access = "aB3/" * 10, "AKIA" + "Q7" * 8
