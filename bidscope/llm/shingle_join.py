@@ -82,17 +82,36 @@ def _sign(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each text, named apart for each band of sizes that its set is in; ``digest`` tells sets and bands apart."""
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each slice of texts and how many of its texts have them."""
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for at, sets in set_slices(batch.column(1).to_pylist()):
-            for band, named in sets.by_band():
-                owner = sets.owner[named]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[at + owner]), pa.array((sets.digests() + band)[owner].view(np.int64)),
-                     pa.array(sets.size[owner], pa.int64()), pa.array(mix(sets.values[named] + band).view(np.int64))],
-                    ["id", "digest", "n_shingles", "signature"])
+        for _, sets in set_slices(batch.column(1).to_pylist()):
+            values, count = np.unique(sets.values, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(count, pa.int64())], ["shingle", "texts"])
+
+
+def _rarest(usual: np.ndarray, held: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The fifth of each text's shingles that fewest texts have, by ``held`` for those in ``usual`` (sorted), and else one.
+
+    They are named apart for each band of sizes that the set is in.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for at, sets in set_slices(batch.column(1).to_pylist()):
+                texts = np.ones(len(sets.values), dtype=np.int64)
+                if len(usual):
+                    place = np.minimum(np.searchsorted(usual, sets.values), len(usual) - 1)
+                    texts = np.where(usual[place] == sets.values, held[place], texts)
+                rank = np.empty(len(texts), dtype=np.int64)
+                rank[np.lexsort((sets.values, texts, sets.owner))] = np.arange(len(texts)) - sets.first[sets.owner]
+                size = sets.size[sets.owner]
+                for band, named in sets.by_band():
+                    named = named[rank[named] <= size[named] // 5]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(mix(sets.values[named] + band).view(np.int64)), pa.array(ids[at + sets.owner[named]]),
+                         pa.array(rank[named] <= size[named] // 9)], ["signature", "id", "early"])
+    return run
 
 
 def _hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,26 +227,37 @@ def _few_pairs(left: DataFrame) -> bool:
     return not alone or pairs <= 16 * rows
 
 
+def _most_held(counts: DataFrame, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the shingles in ``counts`` (shingle, texts) that ``least`` texts have, those of most texts, sorted, and their texts."""
+    rows = counts.groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).orderBy(
+        F.desc("texts"), "shingle").limit(COMMON_SHINGLES).collect()
+    shingles = np.array([r[0] for r in rows], dtype=np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], np.array([r[1] for r in rows], dtype=np.int64)[order]
+
+
 def _signed_by_rarest(left: DataFrame, close: DataFrame, texts: DataFrame) -> DataFrame:
     """The vertices of ``left``, as (signature, id, weight, near, early), signed by their rarest shingles.
 
     Alike sets have four fifths of the larger and eight ninths of the smaller
     in common. So in any order of all shingles, the first that they share is
     in the first fifth (and one more) of the larger, and ``early``, in the
-    first ninth (and one more), of the smaller. ``close`` has the vertices b
-    near each pivot a so far; ``near`` is the one of them with most others near it.
+    first ninth (and one more), of the smaller. The order is by the number of
+    texts, as far as a table of bounded size tells it: that of the shingles
+    which most texts have, so that large families are told apart first.
+    ``close`` has the vertices b near each pivot a so far; ``near`` is the one
+    of them with most others near it.
     """
     families = close.groupBy("a").agg(F.count("*").alias("family"))
     near = close.join(families, "a").groupBy(F.col("b").alias("id")).agg(
         F.max_by("a", F.struct("family", "a")).alias("near"))
     vertices = stage(left.select("id").distinct().join(near, "id", "left"), "vertices")
-    shingles = stage(texts.join(small_side(vertices.select("id")), "id", "left_semi").select("id", "text").mapInArrow(
-        _shingles, "id long, digest long, n_shingles long, signature long").distinct(), "shingles")
-    holders = shingles.groupBy("signature").agg(F.count("*").alias("holders"))
-    rank = F.row_number().over(Window.partitionBy("id", "digest").orderBy("holders", "signature"))
-    rarest = stage(shingles.join(holders, "signature").withColumn("rank", rank).where(
-        "rank <= n_shingles div 5 + 1 AND holders > 1").groupBy("signature", "id").agg(
-        F.bool_or(F.expr("rank <= n_shingles div 9 + 1")).alias("early")), "rarest")
+    own = stage(texts.join(small_side(vertices.select("id")), "id", "left_semi").select("id", "text"), "own-texts")
+    usual, held = _most_held(own.mapInArrow(_held, "shingle long, texts long"), 2)
+    per = Window.partitionBy("signature")
+    rarest = stage(own.mapInArrow(_rarest(usual, held), "signature long, id long, early boolean").withColumns({
+        "low": F.min("id").over(per), "high": F.max("id").over(per),
+    }).where("low < high").groupBy("signature", "id").agg(F.bool_or("early").alias("early")), "rarest")
     return _with_weights(rarest.select("signature", "id")).join(rarest, ["signature", "id"]).join(vertices, "id").select(
         "signature", "id", "weight", "near", "early")
 
@@ -286,9 +316,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = stage(texts.mapInArrow(
         _describe, "id long, n_shingles long, digest long, parity binary, usual array<struct<shingle:long,texts:long>>"), "sets")
-    usual = described.select(F.explode("usual").alias("u")).groupBy("u.shingle").agg(F.sum("u.texts").alias("texts"))
-    common = np.sort(np.array([r[0] for r in usual.where("texts >= 4").orderBy(
-        F.desc("texts"), "shingle").limit(COMMON_SHINGLES).collect()], dtype=np.int64).view(np.uint64))
+    common, _ = _most_held(described.select(F.explode("usual").alias("u")).select("u.*"), 4)
 
     known = described.where("id IS NOT NULL AND n_shingles > 0").select("id", "n_shingles", "digest")
     groups = stage(known.groupBy("digest", "n_shingles").agg(

@@ -73,6 +73,23 @@ def test_pairs_of_much_edited_copies_grow_with_their_number(docs, rng, monkeypat
     assert sum(compared) < 8 * len(rows)
 
 
+def test_no_table_of_all_shingles_of_much_edited_copies(docs, rng, monkeypatch):
+    base = [f"w{rng.randrange(900)}" for _ in range(150)]
+    rows = [(i, " ".join(edited(rng, base, 4 + i % 11))) for i in range(300)]
+    written = {}
+    stage = shingle_join.stage
+
+    def counted(df, name):
+        table = stage(df, name)
+        written[name] = max(written.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "stage", counted)
+    assert found(near_duplicates(docs(rows))) == brute_force(rows)
+    assert "rarest" in written
+    assert max(written.values()) < 60 * len(rows)
+
+
 def test_odd_rows(docs, spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one  TWO"), (6, "one two three"), (7, "a b c d e f g"),
             (8, "A b c d e f g"), (9, " "), (9, " "), (10, "x " * 50_000), (11, "y" * 200_000), (-3, "x " * 40_000)]
