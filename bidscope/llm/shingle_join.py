@@ -42,7 +42,7 @@ from pyspark.sql.window import Window
 
 from bidscope.llm.shingles import parity_distance, set_slices, signatures
 from bidscope.llm.staging import small_side, stage
-from bidscope.llm.words import mix
+from bidscope.llm.words import mix, texts_in
 from bidscope.operators.identity import connected_components
 
 COMMON_SHINGLES = 1 << 17
@@ -55,7 +55,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, digest and sketch of each text; a slice's first row also lists the shingles several of its texts have."""
     for batch in batches:
         ids = batch.column(0)
-        for at, sets in set_slices(batch.column(1).to_pylist()):
+        for at, sets in set_slices(texts_in(batch.column(1))):
             n = len(sets.size)
             values, count = np.unique(sets.values, return_counts=True)
             usual = [{"shingle": v, "texts": c} for v, c in
@@ -74,7 +74,7 @@ def _sign(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
         seen: set[int] = set()
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for at, sets in set_slices(batch.column(1).to_pylist()):
+            for at, sets in set_slices(texts_in(batch.column(1))):
                 first = np.array([not (d in seen or seen.add(d)) for d in sets.digests().tolist()], dtype=bool)
                 owner, signed = signatures(sets, first, common)
                 yield pa.RecordBatch.from_arrays(
@@ -85,7 +85,7 @@ def _sign(common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each slice of texts and how many of its texts have them."""
     for batch in batches:
-        for _, sets in set_slices(batch.column(1).to_pylist()):
+        for _, sets in set_slices(texts_in(batch.column(1))):
             values, count = np.unique(sets.values, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(count, pa.int64())], ["shingle", "texts"])
 
@@ -98,7 +98,7 @@ def _rarest(usual: np.ndarray, held: np.ndarray) -> Callable[[Iterator[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for at, sets in set_slices(batch.column(1).to_pylist()):
+            for at, sets in set_slices(texts_in(batch.column(1))):
                 texts = np.ones(len(sets.values), dtype=np.int64)
                 if len(usual):
                     place = np.minimum(np.searchsorted(usual, sets.values), len(usual) - 1)

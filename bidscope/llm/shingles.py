@@ -13,7 +13,7 @@ choice of the remaining parts of a group is a signature.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -21,6 +21,7 @@ import numpy as np
 from bidscope.llm.words import mix, slices, words_of
 
 WORDS = 5
+SLICE_BYTES = 1 << 20  # the sets and signatures of a slice take some sixty times its size
 
 
 def _bands(largest: int = 1 << 40) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +93,8 @@ def parity_distance(a: bytes, b: bytes) -> int:
     return (short ^ long).bit_count()
 
 
-def set_slices(texts: list[str | None]) -> Iterator[tuple[int, Sets]]:
-    for at, part in slices(texts):
+def set_slices(texts: Iterable[str | None]) -> Iterator[tuple[int, Sets]]:
+    for at, part in slices(texts, SLICE_BYTES):
         yield at, Sets(part)
 
 

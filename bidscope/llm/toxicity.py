@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidscope.llm.words import Words, mix, slices, stems_of, words_of
+from bidscope.llm.words import Words, mix, slices, stems_of, texts_in, words_of
 
 SAMPLE_TEXTS = 4000
 SLICE_BYTES = 1 << 19  # working out a slice takes some hundred times its size
@@ -70,7 +70,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(first, before, word, toxic) for each distinct run of three words in a slice."""
     for batch in batches:
         toxic = np.array(batch.column(0).to_pylist())
-        for at, part in slices(batch.column(1).to_pylist(), SLICE_BYTES):
+        for at, part in slices(texts_in(batch.column(1)), SLICE_BYTES):
             words, before = _words(part)
             word = words.hashes
             label = np.repeat(toxic[at:at + len(part)], np.diff(words.first)).astype(np.uint64)
@@ -85,7 +85,7 @@ def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(toxic, word, its stems) for each distinct word in a slice; stem 0 if the word is not longer."""
     for batch in batches:
         toxic = np.array(batch.column(0).to_pylist())
-        for at, part in slices(batch.column(1).to_pylist(), SLICE_BYTES):
+        for at, part in slices(texts_in(batch.column(1)), SLICE_BYTES):
             words, _ = _words(part)
             label = np.repeat(toxic[at:at + len(part)], np.diff(words.first)).astype(np.uint64)
             _, one = np.unique(_pair(words.hashes, label), return_index=True)
@@ -232,7 +232,7 @@ def fit(labelled: DataFrame) -> Model:
 def _with_evidence(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in slices(batch.column(1).to_pylist(), SLICE_BYTES):
+            for at, part in slices(texts_in(batch.column(1)), SLICE_BYTES):
                 found = evidence(part, model)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(part)).cast(pa.int32()), *map(pa.array, found.T)], ["toxic", "whole", "passage"])
@@ -242,7 +242,7 @@ def _with_evidence(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 def _score(model: Model, text_at: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in slices(batch.column(text_at).to_pylist(), SLICE_BYTES):
+            for at, part in slices(texts_in(batch.column(text_at)), SLICE_BYTES):
                 log_odds = model.curve[0] + evidence(part, model) @ model.curve[1:]
                 score = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
                 own = batch.slice(at, len(part))

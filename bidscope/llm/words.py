@@ -7,10 +7,11 @@ size of an Arrow batch. Words are maximal runs of bytes other than space and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
 
@@ -40,8 +41,11 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of values[start:end] for each span, equal for equal contents wherever they stand."""
     n = len(values)
+    weighted = powers(n)
+    weighted *= values
     total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(values * powers(n), out=total[1:])
+    np.cumsum(weighted, out=total[1:])
+    del weighted  # as large as all that follows
     return mix((total[ends] - total[starts]) * powers(n + 1, _INVERSE)[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -82,7 +86,12 @@ def stems_of(words: Words, which: np.ndarray, letters: tuple[int, ...]) -> np.nd
     return np.where(upto < ends, hashes, np.uint64(0)).reshape(len(letters), -1)
 
 
-def slices(texts: list[str | None], limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+def texts_in(column: pa.Array) -> Iterator[str | None]:
+    """The texts of an Arrow column one by one, so that no more of them are held than a slice needs."""
+    return (text.as_py() for text in column)
+
+
+def slices(texts: Iterable[str | None], limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of texts in UTF-8 (null: empty) with the position of their first; over the limit only if one text is."""
     at, held, size = 0, [], 0
     for i, text in enumerate(texts):

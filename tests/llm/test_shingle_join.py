@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 
 from bidscope.llm import shingle_join
 from bidscope.llm.shingle_join import near_duplicates
@@ -90,6 +94,19 @@ def test_no_table_of_all_shingles_of_much_edited_copies(docs, rng, monkeypatch):
     assert max(written.values()) < 60 * len(rows)
 
 
+def test_memory_of_a_task_does_not_follow_its_batch(rng):
+    words = [f"word{k}" for k in range(5000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(4000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    for step in (shingle_join._describe, shingle_join._sign(np.zeros(0, np.uint64))):
+        tracemalloc.start()
+        for _ in step(iter([batch])):
+            pass
+        _, most = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert most < 64 << 20
+
+
 def test_odd_rows(docs, spark):
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one  TWO"), (6, "one two three"), (7, "a b c d e f g"),
             (8, "A b c d e f g"), (9, " "), (9, " "), (10, "x " * 50_000), (11, "y" * 200_000), (-3, "x " * 40_000)]
